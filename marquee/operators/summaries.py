@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.session import checkpoint_root
+
 
 def _cols(cols: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -86,3 +88,30 @@ def rows_at_minimum(df: DataFrame, value: str) -> DataFrame:
     low = df.agg(F.min(value).alias("_min"))
     return (df.join(F.broadcast(low), F.col(value) == F.col("_min"), "inner")
             .drop("_min"))
+
+
+def ordered_positions(df: DataFrame, order: Sequence[Column], name: str = "pos") -> DataFrame:
+    """``df`` plus 1-based positions under ``order``, without a single-task window.
+
+    The rows are range-partitioned and sorted, then checkpointed so both
+    passes below see the same partitions. The row count of each partition
+    (one small row per partition) gives its starting offset; within a
+    partition, ``monotonically_increasing_id`` follows the sorted order.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    ranked = (df.orderBy(*order)
+              .withColumn("_part", F.spark_partition_id())
+              .withColumn("_row", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    sizes = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect()
+    offsets, start = [], 0
+    for row in sorted(sizes, key=lambda r: r["_part"]):
+        offsets.append((row["_part"], start))
+        start += row["_n"]
+    offset_df = spark.createDataFrame(offsets or [(0, 0)], "_part int, _offset long")
+    # One row per partition: small by construction.
+    local = F.col("_row") - F.shiftleft(F.col("_part").cast("long"), 33)
+    return (ranked.join(F.broadcast(offset_df), "_part")
+            .withColumn(name, F.col("_offset") + local + 1)
+            .drop("_part", "_row", "_offset"))
