@@ -26,13 +26,18 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 
 def attach_names(df: DataFrame, catalog: DataFrame, on: str = "movie_id",
                  name: str = "title", how: str = "left",
-                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                 small_left: bool = False) -> DataFrame:
     """Add the catalog's ``name`` column to ``df`` by id.
 
     ``how="left"`` keeps rows whose id is absent (NULL name). The catalog
-    must hold each id once, otherwise rows would multiply.
+    must hold each id once, otherwise rows would multiply. With
+    ``small_left`` (``df`` is a short ranked list) the catalog is scanned
+    once against a broadcast of ``df`` instead of the other way round.
     """
     names = catalog.select(on, name)
+    if small_left and how == "left":
+        return names.join(F.broadcast(df), on, "right").select(*df.columns, name)
     return df.join(bounded_broadcast(names, max_broadcast_rows), on, how)
 
 
