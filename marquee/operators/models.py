@@ -129,15 +129,16 @@ def fit_linear(train: DataFrame, features: Sequence[str], label: str = "label",
                tol: float = 1e-6) -> LinearRegressionModel:
     """Elastic-net ``LinearRegression`` over several feature columns.
 
-    The normal-equation solver aggregates the Gram matrix in one distributed
-    pass and solves the small system on the driver, so its cost does not
-    grow with iterations over the data.
+    Uses the L-BFGS/OWL-QN solver, which standardises with sample deviations
+    and agrees with :func:`elastic_net_line` on one feature; each iteration is
+    one tree-aggregated pass over the data. (The normal-equation solver
+    standardises differently and lands on a slightly different optimum.)
     """
     complete = train.dropna(subset=[label, *features])
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(complete)
     lr = LinearRegression(featuresCol="features", labelCol=label, regParam=reg,
                           elasticNetParam=l1_ratio, maxIter=max_iter, tol=tol,
-                          fitIntercept=True, standardization=True, solver="normal")
+                          fitIntercept=True, standardization=True, solver="l-bfgs")
     return lr.fit(assembled)
 
 
