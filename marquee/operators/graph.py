@@ -11,16 +11,15 @@ a small frontier against it without reshuffling the edges.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.parsing import adjacency_tokens, name_line_id, name_line_name
 from marquee.operators.joins import bounded_broadcast
 from marquee.session import checkpoint_root, fresh_dir
+from marquee.sources.rounds import Round, RoundStore
 
 # Frontiers up to this many vertices are broadcast to the edge scan.
 FRONTIER_BROADCAST_ROWS = 2_000_000
@@ -100,49 +99,6 @@ def missing_reverse(edges: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- rounds
 
-@dataclass
-class Round:
-    number: int
-    attempt: str
-    rows: int
-    path: str
-
-
-class RoundStore:
-    """Round tables of one iterative run, kept below ``state_dir``.
-
-    A round is complete once its marker row exists; tables of unfinished
-    attempts are ignored (and left in place).
-    """
-
-    def __init__(self, spark: SparkSession, state_dir: str):
-        self.spark = spark
-        self.state_dir = state_dir.rstrip("/")
-
-    def completed(self) -> list[Round]:
-        try:
-            rows = self.spark.read.parquet(f"{self.state_dir}/rounds/*").collect()
-        except AnalysisException:
-            return []
-        found = sorted((Round(r["round"], r["attempt"], r["rows"], r["path"]) for r in rows),
-                       key=lambda r: r.number)
-        return found
-
-    def write(self, number: int, df: DataFrame) -> Round:
-        attempt = uuid.uuid4().hex
-        path = f"{self.state_dir}/tables/r{number:05d}_{attempt}"
-        df.write.mode("errorifexists").parquet(path)
-        rows = self.spark.read.parquet(path).count()
-        marker = self.spark.createDataFrame(
-            [(number, attempt, rows, path)], "round int, attempt string, rows long, path string")
-        marker.coalesce(1).write.mode("errorifexists").parquet(
-            f"{self.state_dir}/rounds/r{number:05d}_{attempt}")
-        return Round(number, attempt, rows, path)
-
-    def read(self, rounds: list[Round]) -> DataFrame:
-        return self.spark.read.parquet(*[r.path for r in rounds])
-
-
 def partitioned_edges(edges: DataFrame) -> DataFrame:
     """Distinct ``(src, dst)`` hash-partitioned on ``src`` and checkpointed.
 
