@@ -34,15 +34,18 @@ class RoundStore:
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
+        self._done: list[Round] | None = None
 
     def completed(self) -> list[Round]:
-        try:
-            rows = self.spark.read.parquet(f"{self.state_dir}/rounds/*").collect()
-        except AnalysisException:
-            return []
-        found = sorted((Round(r["round"], r["attempt"], r["rows"], r["path"]) for r in rows),
-                       key=lambda r: r.number)
-        return found
+        """Committed steps in order. Markers are read once; a store has one writer."""
+        if self._done is None:
+            try:
+                rows = self.spark.read.parquet(f"{self.state_dir}/rounds/*").collect()
+            except AnalysisException:
+                rows = []
+            self._done = sorted((Round(r["round"], r["attempt"], r["rows"], r["path"])
+                                 for r in rows), key=lambda r: r.number)
+        return list(self._done)
 
     def write(self, number: int, df: DataFrame) -> Round:
         attempt = uuid.uuid4().hex
@@ -53,7 +56,9 @@ class RoundStore:
             [(number, attempt, rows, path)], "round int, attempt string, rows long, path string")
         marker.coalesce(1).write.mode("errorifexists").parquet(
             f"{self.state_dir}/rounds/r{number:05d}_{attempt}")
-        return Round(number, attempt, rows, path)
+        done = Round(number, attempt, rows, path)
+        self._done = sorted([*self.completed(), done], key=lambda r: r.number)
+        return done
 
     def read(self, rounds: list[Round], schema=None) -> DataFrame:
         """Union of the given committed steps (with ``schema``, also when empty)."""

@@ -31,8 +31,12 @@ class BatchLog:
         if not self.committed(batch_id):
             self.store.write(batch_id, df.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
-    def read(self) -> DataFrame:
-        return self.store.read(self.store.completed(), f"{self.schema}, batch_id long")
+    def read(self, batch_id: int | None = None) -> DataFrame:
+        """All committed batches, or only ``batch_id``."""
+        done = self.store.completed()
+        if batch_id is not None:
+            done = [r for r in done if r.number == batch_id]
+        return self.store.read(done, f"{self.schema}, batch_id long")
 
 
 def run_stream(df: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str,

@@ -37,24 +37,41 @@ def pane_start(ts: Column, pane_seconds: int) -> Column:
 
 
 def windows_from_panes(panes: DataFrame, key: str, window_seconds: int, slide_seconds: int,
-                       end_after: int | None, end_upto: int | None) -> DataFrame:
-    """``(window_start, window_end, key, n)`` for windows ending in ``(end_after, end_upto]``.
-
-    ``panes`` holds ``(pane_start long micros, key, c)``. Each pane is
-    spread over the ``window / slide`` windows that contain it and summed.
+                       end_after: int | None, end_upto: int | None,
+                       order: Sequence[Column] | None = None, k: int | None = None,
+                       block_seconds: int | None = None) -> DataFrame:
+    """``(window_start, window_end, [rank,] key, n)`` for windows ending in ``(end_after, end_upto]``.
+
+    ``panes`` holds ``(pane_start long micros, key, c)``. Window starts are
+    cut into blocks (an hour, or one window if longer, by default) and each pane is routed to
+    the one or two blocks whose windows it feeds; one shuffle on the block
+    then lets every task spread its panes over their windows, sum them and
+    rank each window locally, because all contributions to a window share its
+    block. With ``k``, only the k best keys of each window are kept.
     """
     width, step = window_seconds * US, slide_seconds * US
-    starts = F.explode(F.sequence(F.col("pane_start") - F.lit(width - step), F.col("pane_start"),
-                                  F.lit(step)))
-    spread = panes.select(starts.alias("ws"), key, "c")
+    block = (block_seconds or max(3600, window_seconds) // slide_seconds * slide_seconds) * US
+    if block % step or block < width:
+        raise ValueError("a block must be a multiple of the slide and at least one window long")
+    parts = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first = F.col("pane_start") - F.lit(width - step)
+    routed = (panes.select(key, "c", "pane_start", F.explode(F.sequence(
+        F.floor(first / F.lit(block)), F.floor(F.col("pane_start") / F.lit(block)))).alias("block"))
+        .repartition(parts, "block"))
+    low = F.greatest(first, F.col("block") * F.lit(block))
+    high = F.least(F.col("pane_start"), (F.col("block") + 1) * F.lit(block) - F.lit(step))
+    spread = routed.select("block", key, "c", F.explode(F.sequence(low, high, F.lit(step))).alias("ws"))
     if end_after is not None:
         spread = spread.where(F.col("ws") + F.lit(width) > F.lit(end_after))
     if end_upto is not None:
         spread = spread.where(F.col("ws") + F.lit(width) <= F.lit(end_upto))
-    return (spread.groupBy("ws", key).agg(F.sum("c").alias("n"))
-            .select(F.timestamp_micros("ws").alias("window_start"),
-                    F.timestamp_micros(F.col("ws") + F.lit(width)).alias("window_end"),
-                    key, F.col("n").cast("bigint").alias("n")))
+    counts = spread.groupBy("block", "ws", key).agg(F.sum("c").cast("bigint").alias("n"))
+    cols = [F.timestamp_micros("ws").alias("window_start"),
+            F.timestamp_micros(F.col("ws") + F.lit(width)).alias("window_end")]
+    if k:
+        ranked = top_k_per_group(counts, ["block", "ws"], order, k)
+        return ranked.select(*cols, F.col("rank").cast("int"), key, "n")
+    return counts.select(*cols, key, "n")
 
 
 @dataclass
@@ -95,23 +112,25 @@ class PaneWindows:
                                 f"{cols}{ranked}, {self.key} {key_type}, n long")
         self.frontiers = BatchLog(self.spark, f"{self.state_dir}/frontiers", "frontier long")
 
-    def _finish(self, counts: DataFrame) -> DataFrame:
-        if not self.k:
-            return counts
-        ranked = top_k_per_group(counts, ["window_start"], self.order, self.k)
-        return ranked.select("window_start", "window_end", F.col("rank").cast("int"),
-                             self.key, "n")
+    def _windows(self, panes: DataFrame, end_after: int | None,
+                 end_upto: int | None) -> DataFrame:
+        return windows_from_panes(panes, self.key, self.window_seconds, self.slide_seconds,
+                                  end_after, end_upto, self.order, self.k)
 
     def _pane_rows(self, events: DataFrame) -> DataFrame:
         return (events.groupBy(pane_start(F.col(self.time_col), self.slide_seconds)
                                .alias("pane_start"), self.key)
                 .agg(F.count(F.lit(1)).alias("c")))
 
+    def _frontiers(self) -> dict[int, int]:
+        """Frontier after each committed batch (read once, then kept up to date)."""
+        if not hasattr(self, "_known"):
+            self._known = {r["batch_id"]: r["frontier"] for r in self.frontiers.read().collect()}
+        return self._known
+
     def _frontier_before(self, batch_id: int | None) -> int | None:
-        seen = self.frontiers.read()
-        if batch_id is not None:
-            seen = seen.where(F.col("batch_id") < batch_id)
-        return seen.agg(F.max("frontier")).first()[0]
+        seen = [f for b, f in self._frontiers().items() if batch_id is None or b < batch_id]
+        return max(seen) if seen else None
 
     # ------------------------------------------------------------ stream
 
@@ -120,21 +139,20 @@ class PaneWindows:
                              F.col("c"))
         self.panes.append(panes, batch_id)
         before = self._frontier_before(batch_id)
-        newest = (self.panes.read().where(F.col("batch_id") <= batch_id)
-                  .agg(F.max("pane_start")).first()[0])
-        frontier = None if newest is None else newest + self.slide_seconds * US
-        if before is not None and (frontier is None or frontier < before):
-            frontier = before
+        newest = self.panes.read(batch_id).agg(F.max("pane_start")).first()[0]
+        frontier = before
+        if newest is not None:
+            reached = newest + self.slide_seconds * US
+            frontier = reached if before is None else max(before, reached)
         if frontier is not None and frontier != before:
             width = self.window_seconds * US
             lo = -(2**62) if before is None else before - width
             needed = self.panes.read().where((F.col("pane_start") >= F.lit(lo))
                                              & (F.col("pane_start") < F.lit(frontier)))
-            counts = windows_from_panes(needed, self.key, self.window_seconds, self.slide_seconds,
-                                        before, frontier)
-            self.windows.append(self._finish(counts), batch_id)
-        if frontier is not None:
+            self.windows.append(self._windows(needed, before, frontier), batch_id)
+        if frontier is not None and not self.frontiers.committed(batch_id):
             self.frontiers.append(self.spark.createDataFrame([(frontier,)], "frontier long"), batch_id)
+            self._frontiers()[batch_id] = frontier
 
     def run(self, source: DataFrame) -> None:
         """Consume what ``source`` (a stream) holds now, resuming from the checkpoint."""
@@ -160,7 +178,5 @@ class PaneWindows:
         written = self.panes.read().drop("batch_id")
         if frontier is not None:
             written = written.where(F.col("pane_start") >= F.lit(frontier - width))
-        counts = windows_from_panes(written.unionByName(open_panes), self.key,
-                                    self.window_seconds, self.slide_seconds, frontier, None)
-        tail = self._finish(counts)
+        tail = self._windows(written.unionByName(open_panes), frontier, None)
         return self.windows.read().drop("batch_id").unionByName(tail)
