@@ -99,17 +99,54 @@ def missing_reverse(edges: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- rounds
 
-def partitioned_edges(edges: DataFrame) -> DataFrame:
-    """Distinct ``(src, dst)`` hash-partitioned on ``src`` and checkpointed.
+# Sources with more out-edges than this are spread over several partitions.
+HOT_SOURCE_EDGES = 200_000
 
-    Later joins on ``src`` reuse this partitioning, so the edges are
-    shuffled once per run, not once per round.
+
+@dataclass
+class EdgeIndex:
+    """Distinct edges partitioned on ``(src, salt)``, and the salt count of hot sources."""
+    edges: DataFrame   # (src, salt, dst), checkpointed
+    salts: DataFrame   # (src, salts) for sources with more than the hot threshold
+
+    def expand(self, frontier: DataFrame) -> DataFrame:
+        """Frontier ``(src)`` rows, one per salt of their source, ready to join the edges."""
+        hot = F.broadcast(self.salts)
+        return (frontier.join(hot, "src", "left")
+                .select("src", F.explode(F.sequence(F.lit(0), F.coalesce("salts", F.lit(1)) - 1))
+                        .alias("salt")))
+
+
+def partitioned_edges(edges: DataFrame, hot_source_edges: int = HOT_SOURCE_EDGES) -> EdgeIndex:
+    """Distinct ``(src, dst)`` hash-partitioned on the source and checkpointed.
+
+    Later joins on the source reuse this partitioning, so the edges are
+    shuffled once per run, not once per round. A hub's edges are split over
+    ``ceil(out-degree / hot_source_edges)`` salts by destination hash so that
+    no partition holds a hub whole. Hot sources number at most
+    ``edges / hot_source_edges``, which bounds the broadcast salt table.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (edges.select("src", "dst").repartition(parts, "src")
-            .dropDuplicates(["src", "dst"]).checkpoint(eager=True))
+    pairs = edges.select("src", "dst")
+    salts = (pairs.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
+             .where(F.col("out") > hot_source_edges)
+             .select("src", F.ceil(F.col("out") / F.lit(hot_source_edges)).cast("int").alias("salts"))
+             .checkpoint(eager=True))
+    salted = (pairs.join(F.broadcast(salts), "src", "left")
+              .select("src", F.pmod(F.xxhash64("dst"), F.coalesce("salts", F.lit(1))).cast("int")
+                      .alias("salt"), "dst"))
+    # An adaptive plan hides its output partitioning from the checkpoint, so
+    # this one checkpoint runs unadaptive and keeps the hash partitioning.
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        index = (salted.repartition(parts, "src", "salt")
+                 .dropDuplicates(["src", "salt", "dst"]).checkpoint(eager=True))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    return EdgeIndex(index, salts)
 
 
 @dataclass
@@ -150,11 +187,11 @@ def breadth_first(edges: DataFrame, source: int, max_hops: int = 10,
         if adjacency is None:
             adjacency = partitioned_edges(edges)
         last = done[-1]
-        frontier = store.read([last]).select(F.col("id").alias("src"))
+        frontier = adjacency.expand(store.read([last]).select(F.col("id").alias("src")))
         if last.rows <= FRONTIER_BROADCAST_ROWS:
             frontier = F.broadcast(frontier)
-        candidates = (adjacency.join(frontier, "src").select(F.col("dst").alias("id"))
-                      .distinct())
+        candidates = (adjacency.edges.join(frontier, ["src", "salt"])
+                      .select(F.col("dst").alias("id")).distinct())
         visited = store.read(done).select("id")
         new = (candidates.join(visited, "id", "left_anti")
                .select("id", F.lit(last.number + 1).cast("int").alias("distance")))
@@ -194,37 +231,61 @@ def separation(edges: DataFrame, source: int, target: int, max_hops: int = 10,
                     F.count(F.lit(1)).alias("directions"))
 
 
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    """``(u, v)`` for every undirected pair ``(a, b)``, in both directions."""
+    return (pairs.select(F.col("a").alias("u"), F.col("b").alias("v"))
+            .unionByName(pairs.select(F.col("b").alias("u"), F.col("a").alias("v"))))
+
+
+def _large_star(pairs: DataFrame) -> DataFrame:
+    """Link every strictly larger neighbour of each vertex to that vertex's smallest neighbour."""
+    both = _both_ways(pairs)
+    low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return (both.where(F.col("v") > F.col("u")).join(low, "u")
+            .select(F.col("v").alias("a"), F.col("m").alias("b")).distinct())
+
+
+def _small_star(pairs: DataFrame) -> DataFrame:
+    """Link each vertex and its smaller neighbours to the smallest of them."""
+    smaller = _both_ways(pairs).where(F.col("v") < F.col("u"))
+    low = smaller.groupBy("u").agg(F.min("v").alias("m"))
+    spokes = (smaller.join(low, "u").where(F.col("v") != F.col("m"))
+              .select(F.col("v").alias("a"), F.col("m").alias("b")))
+    return spokes.unionByName(low.select(F.col("u").alias("a"), F.col("m").alias("b"))).distinct()
+
+
+def _is_star_forest(pairs: DataFrame) -> bool:
+    """True when every leaf ``a`` has one centre ``b < a`` and no centre is a leaf."""
+    two_centres = pairs.groupBy("a").count().where(F.col("count") > 1).limit(1).count()
+    if two_centres:
+        return False
+    return pairs.select(F.col("b").alias("a")).join(pairs.select("a"), "a").limit(1).count() == 0
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame,
                          state_dir: str | None = None, max_rounds: int | None = None) -> DataFrame:
     """``(id, component)``: the smallest vertex id reachable ignoring edge direction.
 
-    Minimum-label propagation: each round every vertex takes the smallest
-    label among itself and its neighbours; the run ends when a round changes
-    no label. Rounds are written and resumable like :func:`breadth_first`.
+    Alternating large-star and small-star steps (Kiveris et al., "Connected
+    Components in MapReduce and Beyond", 2014) contract each component into
+    a star around its smallest vertex in O(log^2 n) rounds, whatever the
+    diameter. Every step keeps connectivity; the run ends when the pairs form
+    a star forest, which is checked exactly. Each round's pairs are written
+    and the run resumes from the last completed round.
     """
     spark = edges.sparkSession
     store = RoundStore(spark, state_dir or fresh_dir(spark, "components"))
     done = store.completed()
     if not done:
-        seed = vertices.select("id", F.col("id").alias("component"),
-                               F.lit(True).alias("changed"))
+        seed = (edges.where(F.col("src") != F.col("dst"))
+                .select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
+                .distinct())
         done = [store.write(0, seed)]
-    links = None
-    while True:
-        last = done[-1]
-        labels = store.read([last])
-        changed = labels.where("changed").limit(1).count() > 0 if last.number > 0 else True
-        if not changed or (max_rounds is not None and last.number >= max_rounds):
+    while max_rounds is None or done[-1].number < max_rounds:
+        pairs = store.read([done[-1]], "a long, b long")
+        if _is_star_forest(pairs):
             break
-        if links is None:
-            both = edges.select("src", "dst").unionByName(
-                edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            links = partitioned_edges(both.where(F.col("src") != F.col("dst")))
-        offers = (links.join(labels.select(F.col("id").alias("src"), "component"), "src")
-                  .groupBy(F.col("dst").alias("id")).agg(F.min("component").alias("offer")))
-        nxt = (labels.select("id", "component").join(offers, "id", "left")
-               .select("id",
-                       F.least("component", F.coalesce("offer", "component")).alias("component"),
-                       (F.coalesce("offer", "component") < F.col("component")).alias("changed")))
-        done.append(store.write(last.number + 1, nxt))
-    return store.read([done[-1]]).select("id", "component")
+        done.append(store.write(done[-1].number + 1, _small_star(_large_star(pairs))))
+    centres = store.read([done[-1]], "a long, b long")
+    return (vertices.select("id").join(centres.select(F.col("a").alias("id"), "b"), "id", "left")
+            .select("id", F.coalesce("b", "id").alias("component")))

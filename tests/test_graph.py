@@ -97,3 +97,44 @@ def test_vertex_names(spark):
         "line_no long, line string")
     got = {r["id"]: r["name"] for r in G.vertex_names(lines).collect()}
     assert got == {1: "ALPHA, ONE", 3: "A/B. C"}
+
+
+def _union_find(pairs, ids):
+    parent = {i: i for i in ids}
+
+    def root(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in pairs:
+        ra, rb = root(a), root(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    return {i: root(i) for i in ids}
+
+
+def test_components_on_long_chain_and_random_graph(spark):
+    import random
+
+    rng = random.Random(7)
+    # A 300-vertex path (diameter 299), a random sparse graph and isolated vertices.
+    pairs = [(i, i + 1) for i in range(1000, 1299)]
+    pairs += [(rng.randrange(2000, 2400), rng.randrange(2000, 2400)) for _ in range(300)]
+    ids = {x for p in pairs for x in p} | {5000, 5001}
+    edges = spark.createDataFrame(pairs, "src long, dst long")
+    vertices = spark.createDataFrame([(i,) for i in sorted(ids)], "id long")
+    got = {r["id"]: r["component"] for r in G.connected_components(vertices, edges).collect()}
+    assert got == _union_find(pairs, ids)
+
+
+def test_salted_hub_keeps_distances(spark, diamond):
+    edges = G.edges_from_adjacency(diamond)
+    index = G.partitioned_edges(edges, hot_source_edges=1)
+    assert index.salts.count() > 0
+    spread = {(r["src"], r["dst"]) for r in index.edges.collect()}
+    assert spread == {(r["src"], r["dst"]) for r in edges.collect()}
+    frontier = spark.createDataFrame([(4,)], "src long")
+    reached = {r["dst"] for r in index.edges.join(index.expand(frontier), ["src", "salt"]).collect()}
+    assert reached == {2, 3, 5}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from marquee.plans import books, graph, posts, purchases, ratings, similarity, weather
@@ -16,6 +18,12 @@ LAZY_JOBS = [
 ]
 
 
+def shuffles(plan: str) -> int:
+    """Number of shuffle exchanges in the tree part of a formatted plan."""
+    tree = plan.split("\n\n")[0]
+    return len(re.findall(r"(?<![A-Za-z])Exchange \(", tree))
+
+
 def plan_of(df, capsys) -> str:
     capsys.readouterr()
     df.explain("formatted")
@@ -65,4 +73,16 @@ def test_per_group_top_k_limits_before_the_shuffle(spark, folder, capsys):
 
 def test_station_rollup_shuffles_once(spark, folder, capsys):
     plan = plan_of(weather.station_monthly_summary(spark, folder), capsys)
-    assert plan.count("Exchange hashpartitioning") == 1 or plan.count("Exchange (") == 1
+    assert shuffles(plan) == 1
+
+
+def test_rounds_do_not_reshuffle_edges(spark, folder, capsys):
+    from pyspark.sql import functions as F
+
+    from marquee.operators import graph as G
+
+    edges = G.edges_from_adjacency(G.parse_adjacency(spark.read.parquet(f"{folder}/graph_lines.parquet")))
+    index = G.partitioned_edges(edges)
+    frontier = index.expand(spark.range(50).select(F.col("id").alias("src")))
+    plan = plan_of(index.edges.join(frontier.hint("shuffle_merge"), ["src", "salt"]), capsys)
+    assert shuffles(plan) == 1
