@@ -10,16 +10,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.session import checkpoint_root
+
 # Row bound under which a dimension table is broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                      materialize: bool = False) -> DataFrame:
     """``df`` with a broadcast hint if it has at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows (a limit, not a full
-    count), so it stays cheap however large ``df`` turns out to be.
+    count), so it stays cheap however large ``df`` turns out to be. With
+    ``materialize`` (for a side derived by an aggregate over a large input)
+    ``df`` is first checkpointed, so the check and the join share one
+    computation instead of scanning the input twice.
     """
+    if materialize:
+        checkpoint_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
     fits = df.limit(max_rows + 1).count() <= max_rows
     return F.broadcast(df) if fits else df
 

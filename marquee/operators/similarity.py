@@ -44,7 +44,8 @@ def co_ratings(ratings: DataFrame, user: str = "user_id", item: str = "movie_id"
            .where(F.col("rows") > hot_user_rows)
            .select("user_id",
                    F.ceil(F.col("rows") / F.lit(hot_user_rows)).cast("int").alias("salts")))
-    marked = (rated.join(bounded_broadcast(hot, max_broadcast_rows), "user_id", "left")
+    hot = bounded_broadcast(hot, max_broadcast_rows, materialize=True)
+    marked = (rated.join(hot, "user_id", "left")
               .withColumn("salts", F.coalesce("salts", F.lit(1))))
     left = marked.select(
         "user_id",
@@ -106,7 +107,8 @@ def target_co_ratings(ratings: DataFrame, target: int, user: str = "user_id",
                    .select("user_id", F.col("rating").alias("x")))
     others = (rated.where(F.col("item") != F.lit(target))
               .select("user_id", "item", F.col("rating").alias("y")))
-    return others.join(bounded_broadcast(target_rows, max_broadcast_rows), "user_id")
+    return others.join(bounded_broadcast(target_rows, max_broadcast_rows, materialize=True),
+                       "user_id")
 
 
 def strong_matches(scores: DataFrame, min_score: float, min_strength: int) -> DataFrame:
