@@ -69,6 +69,16 @@ def graph_vertices(adjacency: DataFrame, names: DataFrame, default: str = "Nobod
                     F.col("name").isNotNull().alias("named")))
 
 
+def valid_vertices(names: DataFrame, id_below: int) -> DataFrame:
+    """Named vertices whose id is strictly below ``id_below`` (edges are never filtered)."""
+    return names.where(F.col("id") < F.lit(id_below))
+
+
+def distance_to(distances: DataFrame, target: int) -> DataFrame:
+    """The ``(id, distance)`` row of one vertex in a traversal result."""
+    return distances.where(F.col("id") == F.lit(target)).select("id", "distance")
+
+
 # ---------------------------------------------------------------- degrees
 
 def connection_counts(adjacency: DataFrame) -> DataFrame:

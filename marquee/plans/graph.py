@@ -248,7 +248,7 @@ def network_profile(spark: SparkSession, data_dir: str, source: int = DEFAULT_SO
     edges = G.edges_from_adjacency(adjacency)
     names = _names(spark, data_dir)
     if id_below is not None:
-        names = names.where(F.col("id") < id_below)
+        names = G.valid_vertices(names, id_below)
     levels = G.breadth_first(edges, source, max_hops, state_dir).levels
     profile = (names.join(G.degrees(edges), "id", "left").join(levels, "id", "left")
                .select("id", "name", "degree", "distance"))
@@ -258,8 +258,7 @@ def network_profile(spark: SparkSession, data_dir: str, source: int = DEFAULT_SO
                       [F.col("degree").desc(), F.col("id").asc()], 10), f"{folder}/top_degree")
     write_table(top_k(table.where(F.col("distance").isNotNull()),
                       [F.col("distance").asc(), F.col("id").asc()], 100), f"{folder}/distances")
-    write_table(table.where(F.col("id") == F.lit(chosen)).select("id", "distance"),
-                f"{folder}/chosen")
+    write_table(G.distance_to(table, chosen), f"{folder}/chosen")
     return table
 
 

@@ -8,6 +8,7 @@ the cluster names in ``spark.checkpoint.dir`` (or that was set with
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,10 +47,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     The configured ``spark.checkpoint.dir`` is preferred because it is stable
     across sessions, which resumable jobs need; the context's own checkpoint
-    folder (a per-context subfolder) is the fallback.
+    folder (a per-context subfolder) is the fallback. A local-mode session
+    without either gets a fresh temporary folder; a cluster session must name
+    a shared one.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        # One machine: its local disk is the folder every executor reaches.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="marquee-checkpoints-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: set it to a folder that every "

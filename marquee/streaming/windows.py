@@ -74,6 +74,19 @@ def windows_from_panes(panes: DataFrame, key: str, window_seconds: int, slide_se
     return counts.select(*cols, key, "n")
 
 
+def sliding_counts(events: DataFrame, time_col: str, key: str, window_seconds: int,
+                   slide_seconds: int, k: int | None = None,
+                   order: Sequence[Column] | None = None) -> DataFrame:
+    """Counts per key in every sliding window of a batch of events, optionally top k.
+
+    The batch counterpart of :class:`PaneWindows`: events are summed into
+    panes one slide long, then spread over their windows.
+    """
+    panes = (events.groupBy(pane_start(F.col(time_col), slide_seconds).alias("pane_start"), key)
+             .agg(F.count(F.lit(1)).alias("c")))
+    return windows_from_panes(panes, key, window_seconds, slide_seconds, None, None, order, k)
+
+
 @dataclass
 class PaneWindows:
     """A windowed count (optionally top-k per window) maintained from a stream.

@@ -72,3 +72,17 @@ def duck_for_split(folder: str):
         pattern = os.path.join(path, "*.parquet") if os.path.isdir(path) else path
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{pattern}')")
     return con
+
+
+def test_sliding_counts_fixture(spark):
+    from pyspark.sql import functions as F
+
+    from marquee.functions.text import hashtags
+    from marquee.streaming.windows import sliding_counts
+
+    posts = spark.createDataFrame([(0, "#a #A #a"), (200, "x#a #a, #"), (300, "#a")], "s long, text string")
+    events = posts.select(F.timestamp_seconds("s").alias("ts"), F.explode(hashtags("text")).alias("tag"))
+    counts = sliding_counts(events, "ts", "tag", 300, 100)
+    got = {(r["window_start"].timestamp(), r["tag"]): r["n"] for r in counts.collect()}
+    assert {t: n for (s, t), n in got.items() if s == 0} == {"#a": 2, "#A": 1, "#a,": 1, "#": 1}
+    assert {t: n for (s, t), n in got.items() if s == 100} == {"#a": 1, "#a,": 1, "#": 1}
