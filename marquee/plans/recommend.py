@@ -21,8 +21,8 @@ def user_recommendations(spark: SparkSession, data_dir: str, user_id: int = 1, k
                          seed: int = 0, out_dir: str | None = None) -> DataFrame:
     """``(rank, movie_id, title, score)``: a user's k best predicted movies.
 
-    Like the source job, the user's own ratings are listed first: they are
-    written with titles next to the recommendations. Rated movies are not
+    The user's own ratings are listed too: they are written with titles
+    next to the recommendations, so suggestions can be read against them. Rated movies are not
     excluded from the suggestions and scores are not clipped.
     """
     folder = run_dir(spark, "user_recommendations", out_dir)

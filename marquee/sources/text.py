@@ -1,4 +1,5 @@
-"""Distributed readers for the raw text formats of the source programs.
+"""Distributed readers for raw text formats: delimited files, quoted catalogs,
+adjacency and name files, labelled points and word lists.
 
 Each reader is one scan plus column expressions, so it splits across files
 and blocks like any Spark read; nothing is loaded on the driver.

@@ -92,6 +92,7 @@ def test_bad_lines_rejected(spark):
 
 
 def test_vertex_names(spark):
+    # Made-up name lines: a non-numeric id, an id without a name, a repeated id.
     lines = spark.createDataFrame(
         list(enumerate(['1 "ALPHA, ONE"', 'x "BAD"', '2', '1 "LATER"', ' 3  "A/B. C"'])),
         "line_no long, line string")

@@ -69,6 +69,7 @@ def test_catalog_quotes_blanks_and_bad_bytes(spark, tmp_path):
 
 
 def test_piped_catalog(spark, tmp_path):
+    # Made-up catalog lines; the second has too few fields.
     path = write_text(tmp_path / "u.item", ["1|Toy Story (1995)|01-Jan-1995", "2", "3|GoldenEye (1995)"])
     got = [tuple(r) for r in S.read_piped_catalog(spark, path).orderBy("movie_id").collect()]
     assert got == [(1, "Toy Story (1995)"), (3, "GoldenEye (1995)")]
@@ -81,6 +82,7 @@ def test_ratings_csv(spark, tmp_path):
 
 
 def test_adjacency_and_names(spark, tmp_path):
+    # Made-up graph and name lines, some deliberately malformed.
     adj = write_text(tmp_path / "g.txt", ["1 2 ", "1 3", "2 1  4", "x 5", "", "6"])
     got = sorted((r["id"], list(r["neighbors"])) for r in S.read_adjacency(spark, adj).collect())
     assert got == [(1, [2]), (1, [3]), (2, [1, 4]), (6, [])]
