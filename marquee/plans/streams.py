@@ -205,6 +205,8 @@ def ingest_posts_stream(spark: SparkSession, data_dir: str, state_dir: str | Non
     folder = run_dir(spark, "ingest_posts_stream", state_dir)
     schema = "post_id long, author_id long, created_at timestamp, received_at timestamp, text string"
     sink = BatchLog(spark, f"{folder}/posts", schema)
+    spans = BatchLog(spark, f"{folder}/spans", "low timestamp, high timestamp")
+    known = {r["batch_id"]: (r["low"], r["high"]) for r in spans.read().collect()}
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if sink.committed(batch_id):
@@ -212,8 +214,15 @@ def ingest_posts_stream(spark: SparkSession, data_dir: str, state_dir: str | Non
         fresh = batch.dropDuplicates(["post_id"]).persist()
         low, high = fresh.agg(F.min("created_at"), F.max("created_at")).first()
         if low is not None:
-            stored = sink.read().where(F.col("created_at").between(low, high)).select("post_id")
+            # Only stored batches whose creation-time span overlaps this one can hold copies.
+            overlapping = [b for b, (lo, hi) in known.items() if lo <= high and hi >= low]
+            stored = (sink.read(batches=overlapping)
+                      .where(F.col("created_at").between(low, high)).select("post_id"))
             sink.append(fresh.join(stored, "post_id", "left_anti"), batch_id)
+            if not spans.committed(batch_id):
+                spans.append(spark.createDataFrame([(low, high)], "low timestamp, high timestamp"),
+                             batch_id)
+            known[batch_id] = (low, high)
         fresh.unpersist()
 
     stream = read_table_stream(spark, data_dir, "posts", max_files_per_trigger)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,11 +31,15 @@ class BatchLog:
         if not self.committed(batch_id):
             self.store.write(batch_id, df.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
-    def read(self, batch_id: int | None = None) -> DataFrame:
-        """All committed batches, or only ``batch_id``."""
+    def read(self, batch_id: int | None = None,
+             batches: Iterable[int] | None = None) -> DataFrame:
+        """All committed batches, only ``batch_id``, or only the ids in ``batches``."""
         done = self.store.completed()
         if batch_id is not None:
             done = [r for r in done if r.number == batch_id]
+        if batches is not None:
+            wanted = set(batches)
+            done = [r for r in done if r.number in wanted]
         return self.store.read(done, f"{self.schema}, batch_id long")
 
 

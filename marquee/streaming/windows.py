@@ -141,6 +141,19 @@ class PaneWindows:
             self._known = {r["batch_id"]: r["frontier"] for r in self.frontiers.read().collect()}
         return self._known
 
+    def _panes_from(self, low: int, batch_id: int | None = None) -> DataFrame:
+        """Written panes starting at or after ``low`` (microseconds).
+
+        Panes emitted by one batch end after the previous frontier and no
+        later than that batch's frontier, so only batches whose frontier is
+        past ``low`` are read: the read stays bounded as the stream runs on.
+        """
+        recent = [b for b, f in self._frontiers().items() if f > low]
+        if batch_id is not None:
+            recent.append(batch_id)
+        return (self.panes.read(batches=recent).drop("batch_id")
+                .where(F.col("pane_start") >= F.lit(low)))
+
     def _frontier_before(self, batch_id: int | None) -> int | None:
         seen = [f for b, f in self._frontiers().items() if batch_id is None or b < batch_id]
         return max(seen) if seen else None
@@ -160,8 +173,8 @@ class PaneWindows:
         if frontier is not None and frontier != before:
             width = self.window_seconds * US
             lo = -(2**62) if before is None else before - width
-            needed = self.panes.read().where((F.col("pane_start") >= F.lit(lo))
-                                             & (F.col("pane_start") < F.lit(frontier)))
+            needed = (self._panes_from(lo, batch_id)
+                      .where(F.col("pane_start") < F.lit(frontier)))
             self.windows.append(self._windows(needed, before, frontier), batch_id)
         if frontier is not None and not self.frontiers.committed(batch_id):
             self.frontiers.append(self.spark.createDataFrame([(frontier,)], "frontier long"), batch_id)
@@ -188,8 +201,6 @@ class PaneWindows:
         if frontier is not None:
             open_rows = rows.where(F.unix_micros(self.time_col) >= F.lit(frontier))
         open_panes = self._pane_rows(self.prepare(open_rows, False))
-        written = self.panes.read().drop("batch_id")
-        if frontier is not None:
-            written = written.where(F.col("pane_start") >= F.lit(frontier - width))
+        written = self._panes_from(-(2**62) if frontier is None else frontier - width)
         tail = self._windows(written.unionByName(open_panes), frontier, None)
         return self.windows.read().drop("batch_id").unionByName(tail)
