@@ -89,3 +89,23 @@ def test_holdout_error_beats_mean(spark, data_dir):
     row = RC.als_holdout_error(spark, data_dir).first()
     assert row["train_rows"] > row["test_rows"] > 0
     assert row["rmse"] < row["baseline_rmse"] * 1.2
+
+
+def test_recommendation_scores_are_factor_products(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from marquee.operators.models import recommend, train_recommender
+
+    ratings = spark.read.parquet(f"{data_dir}/ratings.parquet")
+    model = train_recommender(ratings, rank=4, iterations=5)
+    users = ratings.select("user_id").distinct().orderBy("user_id").limit(5)
+    recs = recommend(model, users, k=7)
+    uf = model.userFactors.select(F.col("id").cast("bigint").alias("user_id"), F.col("features").alias("u"))
+    itf = model.itemFactors.select(F.col("id").cast("bigint").alias("movie_id"), F.col("features").alias("v"))
+    dot = F.aggregate(F.zip_with("u", "v", lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
+    rows = recs.join(uf, "user_id").join(itf, "movie_id").select("user_id", "rank", "score", dot.alias("d")).collect()
+    assert rows and all(abs(r["score"] - r["d"]) < 1e-4 for r in rows)
+    per_user = {}
+    for r in sorted(rows, key=lambda r: (r["user_id"], r["rank"])):
+        per_user.setdefault(r["user_id"], []).append(r["score"])
+    assert all(len(s) == 7 and s == sorted(s, reverse=True) for s in per_user.values())
