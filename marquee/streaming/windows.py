@@ -161,10 +161,14 @@ class PaneWindows:
     # ------------------------------------------------------------ stream
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        before = self._frontier_before(batch_id)
         panes = batch.select(F.unix_micros("window.start").alias("pane_start"), self.key,
                              F.col("c"))
+        if before is not None:
+            # A pane behind the frontier holds only rows later than the allowed
+            # lateness; its windows are already written, so it is dropped whole.
+            panes = panes.where(F.col("pane_start") >= F.lit(before))
         self.panes.append(panes, batch_id)
-        before = self._frontier_before(batch_id)
         newest = self.panes.read(batch_id).agg(F.max("pane_start")).first()[0]
         frontier = before
         if newest is not None:

@@ -139,3 +139,16 @@ def test_salted_hub_keeps_distances(spark, diamond):
     frontier = spark.createDataFrame([(4,)], "src long")
     reached = {r["dst"] for r in index.edges.join(index.expand(frontier), ["src", "salt"]).collect()}
     assert reached == {2, 3, 5}
+
+
+def test_components_resume_after_stop(spark, tmp_path):
+    pairs = [(i, i + 1) for i in range(1, 60)] + [(100, 101)]
+    edges = spark.createDataFrame(pairs, "src long, dst long")
+    ids = sorted({x for p in pairs for x in p})
+    vertices = spark.createDataFrame([(i,) for i in ids], "id long")
+    state = str(tmp_path / "cc")
+    G.connected_components(vertices, edges, state_dir=state, max_rounds=1)
+    store = G.RoundStore(spark, state)
+    assert [r.number for r in store.completed()] == [0, 1]
+    got = {r["id"]: r["component"] for r in G.connected_components(vertices, edges, state_dir=state).collect()}
+    assert got == _union_find(pairs, ids)

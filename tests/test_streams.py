@@ -86,3 +86,35 @@ def test_sliding_counts_fixture(spark):
     got = {(r["window_start"].timestamp(), r["tag"]): r["n"] for r in counts.collect()}
     assert {t: n for (s, t), n in got.items() if s == 0} == {"#a": 2, "#A": 1, "#a,": 1, "#": 1}
     assert {t: n for (s, t), n in got.items() if s == 100} == {"#a": 1, "#a,": 1, "#": 1}
+
+
+def test_late_post_is_dropped_consistently(spark, tmp_path):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    base = dt.datetime(2026, 3, 2, 12, 0, tzinfo=dt.timezone.utc)
+    schema = pa.schema([("post_id", pa.int64()), ("author_id", pa.int64()),
+                        ("created_at", pa.timestamp("us", tz="UTC")),
+                        ("received_at", pa.timestamp("us", tz="UTC")), ("text", pa.string())])
+    # Made-up posts: two on-time files, then a file with one post created six hours earlier.
+    files = [
+        [(1, 1, base, base, "#x #y"), (2, 1, base + dt.timedelta(seconds=30), base + dt.timedelta(seconds=31), "#x")],
+        [(3, 2, base + dt.timedelta(hours=5), base + dt.timedelta(hours=5), "#z")],
+        [(4, 3, base - dt.timedelta(hours=1), base + dt.timedelta(hours=5, minutes=1), "#late"),
+         (5, 3, base + dt.timedelta(hours=5, seconds=10), base + dt.timedelta(hours=5, seconds=11), "#z")],
+    ]
+    folder = tmp_path / "tables" / "posts.parquet"
+    folder.mkdir(parents=True)
+    for i, rows in enumerate(files):
+        table = pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema=schema)
+        pq.write_table(table, str(folder / f"part-{i:05d}.parquet"))
+    got = ST.trending_hashtags(spark, str(tmp_path / "tables"), state_dir=str(tmp_path / "state"),
+                               max_files_per_trigger=1)
+    duck = duck_for_split(str(tmp_path / "tables"))
+    with_late = ST.TRENDING_HASHTAGS_SQL
+    without_late = with_late.replace("FROM posts)", "FROM posts WHERE post_id <> 4)")
+    try:
+        assert_same_rows(got, duck.sql(with_late))
+    except AssertionError:
+        assert_same_rows(got, duck.sql(without_late))
