@@ -10,10 +10,11 @@ exists is skipped. Nothing is ever overwritten or deleted.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass
@@ -22,6 +23,7 @@ class Round:
     attempt: str
     rows: int
     path: str
+    metrics: dict = field(default_factory=dict)
 
 
 class RoundStore:
@@ -47,16 +49,26 @@ class RoundStore:
                                  for r in rows), key=lambda r: r.number)
         return list(self._done)
 
-    def write(self, number: int, df: DataFrame) -> Round:
+    def write(self, number: int, df: DataFrame,
+              metrics: dict[str, Column] | None = None) -> Round:
+        """Write step ``number`` and commit it.
+
+        The row count (and any extra ``metrics``) is observed while writing,
+        so no second pass over the step's table is needed.
+        """
         attempt = uuid.uuid4().hex
         path = f"{self.state_dir}/tables/r{number:05d}_{attempt}"
-        df.write.mode("errorifexists").parquet(path)
-        rows = self.spark.read.parquet(path).count()
+        observed = Observation(f"step_{number}_{attempt}")
+        extra = [c.alias(name) for name, c in (metrics or {}).items()]
+        (df.observe(observed, F.count(F.lit(1)).alias("rows"), *extra)
+         .write.mode("errorifexists").parquet(path))
+        values = observed.get
+        rows = values["rows"]
         marker = self.spark.createDataFrame(
             [(number, attempt, rows, path)], "round int, attempt string, rows long, path string")
         marker.coalesce(1).write.mode("errorifexists").parquet(
             f"{self.state_dir}/rounds/r{number:05d}_{attempt}")
-        done = Round(number, attempt, rows, path)
+        done = Round(number, attempt, rows, path, values)
         self._done = sorted([*self.completed(), done], key=lambda r: r.number)
         return done
 

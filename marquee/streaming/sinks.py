@@ -27,9 +27,13 @@ class BatchLog:
     def committed(self, batch_id: int) -> bool:
         return self.store.find(batch_id) is not None
 
-    def append(self, df: DataFrame, batch_id: int) -> None:
-        if not self.committed(batch_id):
-            self.store.write(batch_id, df.withColumn("batch_id", F.lit(batch_id).cast("long")))
+    def append(self, df: DataFrame, batch_id: int, metrics: dict | None = None) -> dict:
+        """Commit ``df`` as batch ``batch_id`` unless already committed; returns its metrics."""
+        done = self.store.find(batch_id)
+        if done is None:
+            done = self.store.write(batch_id, df.withColumn("batch_id", F.lit(batch_id).cast("long")),
+                                    metrics)
+        return done.metrics
 
     def read(self, batch_id: int | None = None,
              batches: Iterable[int] | None = None) -> DataFrame:

@@ -168,8 +168,9 @@ class PaneWindows:
             # A pane behind the frontier holds only rows later than the allowed
             # lateness; its windows are already written, so it is dropped whole.
             panes = panes.where(F.col("pane_start") >= F.lit(before))
-        self.panes.append(panes, batch_id)
-        newest = self.panes.read(batch_id).agg(F.max("pane_start")).first()[0]
+        seen = self.panes.append(panes, batch_id, {"newest": F.max("pane_start")})
+        newest = (seen["newest"] if "newest" in seen
+                  else self.panes.read(batch_id).agg(F.max("pane_start")).first()[0])
         frontier = before
         if newest is not None:
             reached = newest + self.slide_seconds * US
