@@ -43,11 +43,15 @@ def windows_from_panes(panes: DataFrame, key: str, window_seconds: int, slide_se
     """``(window_start, window_end, [rank,] key, n)`` for windows ending in ``(end_after, end_upto]``.
 
     ``panes`` holds ``(pane_start long micros, key, c)``. Window starts are
-    cut into blocks (an hour, or one window if longer, by default) and each pane is routed to
-    the one or two blocks whose windows it feeds; one shuffle on the block
-    then lets every task spread its panes over their windows, sum them and
-    rank each window locally, because all contributions to a window share its
-    block. With ``k``, only the k best keys of each window are kept.
+    cut into blocks (an hour, or one window if longer, by default) and each
+    pane is routed to the one or two blocks whose windows it feeds. One
+    shuffle on ``(block, key)`` lets every task spread its panes over their
+    windows and sum them locally: all contributions to a ``(window, key)``
+    share its block and key, and one key has at most one pane per slide in a
+    block, so no task holds more than ``block / slide`` panes of one key even
+    when a burst puts most rows in one hour. With ``k``, each task keeps its
+    k best keys per window before the rows are shuffled by window for the
+    final ranking.
     """
     width, step = window_seconds * US, slide_seconds * US
     block = (block_seconds or max(3600, window_seconds) // slide_seconds * slide_seconds) * US
@@ -57,7 +61,7 @@ def windows_from_panes(panes: DataFrame, key: str, window_seconds: int, slide_se
     first = F.col("pane_start") - F.lit(width - step)
     routed = (panes.select(key, "c", "pane_start", F.explode(F.sequence(
         F.floor(first / F.lit(block)), F.floor(F.col("pane_start") / F.lit(block)))).alias("block"))
-        .repartition(parts, "block"))
+        .repartition(parts, "block", key))
     low = F.greatest(first, F.col("block") * F.lit(block))
     high = F.least(F.col("pane_start"), (F.col("block") + 1) * F.lit(block) - F.lit(step))
     spread = routed.select("block", key, "c", F.explode(F.sequence(low, high, F.lit(step))).alias("ws"))
