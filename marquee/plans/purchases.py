@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.formatting import plain_decimal
@@ -23,12 +23,13 @@ def spend_totals(purchases: DataFrame) -> DataFrame:
 def customer_spend(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Total per customer, smallest first; writes the totals and a null-amount report."""
     folder = run_dir(spark, "customer_spend", out_dir)
-    purchases = _purchases(spark, data_dir, "customer_id", "amount")
-    nulls = purchases.agg(F.count(F.when(F.col("amount").isNull(), 1)).alias("null_amounts"))
-    write_table(nulls, f"{folder}/report")
-    log.info("customer_spend: %s rows with a null amount",
-             spark.read.parquet(f"{folder}/report").first()["null_amounts"])
+    nulls = Observation("null_amounts")
+    purchases = (_purchases(spark, data_dir, "customer_id", "amount")
+                 .observe(nulls, F.count(F.when(F.col("amount").isNull(), 1)).alias("null_amounts")))
     write_table(spend_totals(purchases).orderBy("total"), f"{folder}/totals")
+    count = nulls.get["null_amounts"]
+    write_table(spark.createDataFrame([(count,)], "null_amounts long"), f"{folder}/report")
+    log.info("customer_spend: %s rows with a null amount", count)
     return spark.read.parquet(f"{folder}/totals").orderBy("total")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.parsing import genre_list, release_year, trimmed_title
@@ -418,16 +418,19 @@ def load_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None)
               .when((r < 0.5) | (r > 5.0), F.lit("rating out of range"))
               .when(F.floor(r * 2) != r * 2, F.lit("rating not a half star")))
     tagged = ratings.withColumn("reason", reason)
-    write_table(tagged.where(F.col("reason").isNotNull()), f"{folder}/quarantine")
-    write_table(tagged.where(F.col("reason").isNull()).drop("reason").distinct(), f"{folder}/clean")
-    clean = spark.read.parquet(f"{folder}/clean")
-    quarantine = spark.read.parquet(f"{folder}/quarantine")
-    report = spark.range(1).select(
-        F.lit(ratings.count()).alias("read"), F.lit(clean.count()).alias("written"),
-        F.lit(quarantine.count()).alias("quarantined"))
+    # Counts are observed while the two tables are written: no extra scans.
+    seen, kept = Observation("ratings_read"), Observation("ratings_written")
+    read = tagged.observe(seen, F.count(F.lit(1)).alias("read"),
+                          F.count("reason").alias("quarantined"))
+    write_table(read.where(F.col("reason").isNotNull()), f"{folder}/quarantine")
+    clean = tagged.where(F.col("reason").isNull()).drop("reason").distinct()
+    write_table(clean.observe(kept, F.count(F.lit(1)).alias("written")), f"{folder}/clean")
+    counts = {**seen.get, **kept.get}
+    report = spark.createDataFrame([(counts["read"], counts["written"], counts["quarantined"])],
+                                   "read long, written long, quarantined long")
     write_table(report, f"{folder}/report")
-    log.info("load_ratings: %s", report.first().asDict())
-    return clean
+    log.info("load_ratings: %s", counts)
+    return spark.read.parquet(f"{folder}/clean")
 
 
 LOAD_RATINGS_SQL = """
