@@ -95,3 +95,9 @@ def test_approx_distinct_hashtags_per_hour(spark, data_dir, duck):
            for r in P.approx_distinct_hashtags_per_hour(spark, data_dir).collect()}
     assert set(got) == set(exact)
     assert all(abs(got[h] - exact[h]) <= 0.05 * exact[h] for h in exact)
+
+
+def test_customer_spend_reports_null_amounts(spark, data_dir, duck, tmp_path):
+    U.customer_spend(spark, data_dir, out_dir=str(tmp_path / "run"))
+    reported = spark.read.parquet(str(tmp_path / "run" / "report")).first()["null_amounts"]
+    assert reported == duck.sql("SELECT count(*) FROM purchases WHERE amount IS NULL").fetchone()[0]
