@@ -75,7 +75,7 @@ def test_approx_median_within_rank_bound(spark, data_dir, duck):
 def test_load_ratings_report_covers_input(spark, data_dir, duck, tmp_path):
     clean = R.load_ratings(spark, data_dir, out_dir=str(tmp_path / "run"))
     report = spark.read.parquet(str(tmp_path / "run" / "report")).first()
-    assert report["read"] == duck.sql("SELECT count(*) FROM ratings").fetchone()[0]
+    assert report["read"] == duck.sql("SELECT count(*) FROM ratings").fetchall()[0][0]
     assert report["written"] == clean.count()
     quarantined = spark.read.parquet(str(tmp_path / "run" / "quarantine")).count()
     assert report["quarantined"] == quarantined

@@ -100,4 +100,4 @@ def test_approx_distinct_hashtags_per_hour(spark, data_dir, duck):
 def test_customer_spend_reports_null_amounts(spark, data_dir, duck, tmp_path):
     U.customer_spend(spark, data_dir, out_dir=str(tmp_path / "run"))
     reported = spark.read.parquet(str(tmp_path / "run" / "report")).first()["null_amounts"]
-    assert reported == duck.sql("SELECT count(*) FROM purchases WHERE amount IS NULL").fetchone()[0]
+    assert reported == duck.sql("SELECT count(*) FROM purchases WHERE amount IS NULL").fetchall()[0][0]
