@@ -69,3 +69,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, not yet existing folder for one run of ``job``."""
     return f"{checkpoint_root(spark)}/marquee/{job}/{uuid.uuid4().hex}"
+
+
+def sizing_conf(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024,
+                min_partitions: int = 8) -> dict[str, str]:
+    """Partition settings for jobs reading about ``input_bytes``.
+
+    Shuffle partitions are sized so that each holds about ``partition_bytes``
+    of input (AQE then coalesces small ones and splits skewed ones), and scan
+    splits are capped at the same size so a task's input fits in executor
+    memory without spilling.
+    """
+    partitions = max(min_partitions, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+    }

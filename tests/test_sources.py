@@ -135,3 +135,11 @@ def test_report_formatting(spark):
                                             F.lit(" spent "), plain_decimal("total"))).collect()]
     assert got == ["Customer 45 spent 3309.38", "Customer 7 spent -0.50"]
     assert df.select(format_rows("%d:%.1f", "customer_id", F.col("total").cast("double"))).first()[0] == "45:3309.4"
+
+
+def test_sizing_conf():
+    from marquee.session import sizing_conf
+
+    conf = sizing_conf(100 * 2**40)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert sizing_conf(1)["spark.sql.shuffle.partitions"] == "8"
