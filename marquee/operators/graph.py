@@ -204,9 +204,11 @@ def breadth_first(edges: DataFrame, source: int, max_hops: int = 10,
         visited = store.read(done).select("id")
         new = (candidates.join(visited, "id", "left_anti")
                .select("id", F.lit(last.number + 1).cast("int").alias("distance")))
-        done.append(store.write(last.number + 1, new))
-        if target is not None and done[-1].rows > 0:
-            found = reached([done[-1]])
+        hit = {} if target is None else {
+            "hit": F.max((F.col("id") == F.lit(target)).cast("int"))}
+        done.append(store.write(last.number + 1, new, hit))
+        if target is not None and done[-1].metrics.get("hit") == 1:
+            found = done[-1].number
     return Traversal(store.read(done), done, store, found)
 
 
