@@ -42,11 +42,18 @@ def attach_names(df: DataFrame, catalog: DataFrame, on: str = "movie_id",
     ``how="left"`` keeps rows whose id is absent (NULL name). The catalog
     must hold each id once, otherwise rows would multiply. With
     ``small_left`` (``df`` is a short ranked list) the catalog is scanned
-    once against a broadcast of ``df`` instead of the other way round.
+    once against a broadcast of ``df``'s keys instead of the other way round.
     """
     names = catalog.select(on, name)
     if small_left and how == "left":
-        return names.join(F.broadcast(df), on, "right").select(*df.columns, name)
+        # The short list is materialised once (it feeds two joins), the catalog
+        # is streamed once against its broadcast keys, and the matches (at
+        # most one per key) are broadcast back.
+        checkpoint_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
+        keys = F.broadcast(df.select(on).distinct())
+        matched = names.join(keys, on, "left_semi")
+        return df.join(F.broadcast(matched), on, "left")
     return df.join(bounded_broadcast(names, max_broadcast_rows), on, how)
 
 
