@@ -86,3 +86,9 @@ def test_rounds_do_not_reshuffle_edges(spark, folder, capsys):
     frontier = index.expand(spark.range(50).select(F.col("id").alias("src")))
     plan = plan_of(index.edges.join(frontier.hint("shuffle_merge"), ["src", "salt"]), capsys)
     assert shuffles(plan) == 1
+
+
+def test_short_list_naming_streams_the_catalog_once(spark, folder, capsys):
+    plan = plan_of(graph.most_connected(spark, folder), capsys)
+    assert "SortMergeJoin" not in plan
+    assert "LeftSemi" in plan
