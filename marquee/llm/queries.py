@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontaminate, language, lines, packing, rules, simhash, trees, wavelet
+from marquee.llm import decontaminate, language, lines, packing, rules, simhash, suffixes, trees, wavelet
 from marquee.llm.common import table
 from marquee.llm.statistics import text_statistics
 from marquee.session import fresh_dir
@@ -116,3 +116,14 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & rejected.isNull()).alias("kept"),
         rejected.alias("rejected_by"))
+
+
+def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(doc_id, n_bytes, n_removed, n_spans, kept_sha256)``: texts without passages found elsewhere.
+
+    A passage is a string of 200 bytes; ``n_spans`` counts the stretches that went.
+    """
+    found = suffixes.without_repeats(table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
