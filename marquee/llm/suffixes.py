@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import functools
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ from marquee.llm.common import slices, text_key, written
 
 LENGTH = 200
 # Starts that a block holds at most, and blocks whose suffixes a task sorts and merges at a time.
-BLOCK_STARTS, RUN_BLOCKS, BUCKET_BLOCKS = 16, 4096, 50_000
+BLOCK_STARTS, RUN_BLOCKS, BUCKET_BLOCKS = 16, 16_384, 20_000
 _DOC = ["doc_id", "text_key"]
 _PART_BYTES = 1 << 20
 _PLACE = np.uint64((1 << 21) - 1)
@@ -110,10 +111,13 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def _repeated(rows: DataFrame, key: str) -> DataFrame:
-    """The ``rows`` whose ``key`` is found in more than one of them, with a single shuffle."""
-    dealt = rows.repartition(key)
-    return dealt.join(dealt.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1"), key,
-                      "left_semi")
+    """The stored ``rows`` whose ``key`` is found in more than one of them.
+
+    The keys are counted and stored first: a join of two stored tables is one
+    whose frequent keys Spark can split.
+    """
+    again = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(key)
+    return rows.join(written(again, f"repeated-{key}"), key, "left_semi")
 
 
 _BLOCK = "doc_id long, text_key long, start long, middle long, text binary"
@@ -186,22 +190,22 @@ class Run:
         entries = np.array([(b, i, n) for (_, b, i), n in zip(suffixes, shared)], dtype=np.int32)
         return cls(texts, entries.reshape(-1, 3), length)
 
-    def pop(self) -> tuple[int, bytes, int, int] | None:
-        """``(bytes shared with the last one, suffix, block, offset)``, or None at the end."""
+    def pop(self) -> tuple[int, bytes] | None:
+        """``(bytes shared with the last one, suffix)``, or None at the end."""
         head = next(self.waiting, None)
         if head is None:
             return None
         block, offset, shared = head
-        return shared, self.texts[block][offset:offset + self.length], block, offset
+        return shared, self.texts[block][offset:offset + self.length]
 
 
-def merge(runs: list[Run]):
-    """All suffixes in order: ``(bytes shared with the one before, run, block, offset)``.
+def merge(runs: list[Run]) -> Iterator[tuple[int, int]]:
+    """All suffixes in order: ``(bytes shared with the one before, run)``.
 
     A loser tree: each inner node keeps the loser of its match with the prefix it
     shares with the winner. The contestant that shares more with the last suffix
     given out comes first; only if both share as much are their bytes compared,
-    from there on.
+    from there on. One equal to the last suffix needs no match at all.
     """
     size = 1 << max(0, len(runs) - 1).bit_length()
     losers: list = [None] * size
@@ -213,11 +217,11 @@ def merge(runs: list[Run]):
             return (a, b) if a[0] > b[0] else (b, a)
         shared = common_prefix(a[1], b[1], a[0])
         first, second = (a, b) if a[1][shared:] <= b[1][shared:] else (b, a)
-        return first, (shared, *second[1:])
+        return first, (shared, second[1], second[2])
 
     def entry(i):
         head = runs[i].pop() if i < len(runs) else None
-        return head and (head[0], head[1], i, head[2], head[3])
+        return head and (*head, i)
 
     level = [entry(i) for i in range(size)]
     while len(level) > 1:
@@ -226,14 +230,35 @@ def merge(runs: list[Run]):
         level = [winner for winner, _ in matches]
     winner = level[0]
     while winner is not None:
-        yield winner[0], *winner[2:]
-        node = (size + winner[2]) // 2
-        winner = entry(winner[2])
+        shared, suffix, run = winner
+        yield shared, run
+        winner = entry(run)
+        while winner is not None and winner[0] == len(suffix):
+            yield winner[0], run
+            winner = entry(run)
+        node = (size + run) // 2
         while node:
-            winner, losers[node] = match(winner, losers[node])
+            other = losers[node]
+            if winner is None or other is not None and other[0] >= winner[0]:
+                winner, losers[node] = match(winner, other)
             node //= 2
 
 
+def _marked(runs: list[Run], length: int) -> Iterator[np.ndarray]:
+    """For each run, the sorted ``(block, offset)`` of suffixes that equal a neighbour in the merge."""
+    marks = [bytearray(len(run.entries)) for run in runs]
+    at, last = [0] * len(runs), None
+    for shared, run in merge(runs):
+        place = at[run]
+        at[run] = place + 1
+        if shared == length:
+            marks[run][place] = marks[last[0]][last[1]] = 1
+        last = run, place
+    for run, mark in zip(runs, marks):
+        found = run.entries[np.frombuffer(mark, dtype=bool), :2]
+        yield found[np.lexsort((found[:, 1], found[:, 0]))]
+
+
 _RUN = ("bucket long, entries binary, "
         "blocks array<struct<doc_id:long,text_key:long,start:long,text:binary>>")
 _ARROW_RUN = pa.schema([
@@ -266,19 +291,13 @@ def _merged(runs: DataFrame, length: int) -> DataFrame:
         rows = table.select(["blocks", "entries"]).to_pylist()
         tree = [Run([b["text"] for b in r["blocks"]],
                     np.frombuffer(r["entries"], dtype=np.int32).reshape(-1, 3), length) for r in rows]
-        found, last = set(), None
-        for shared, *place in merge(tree):
-            if shared == length:
-                found.update((last, tuple(place)))
-            last = tuple(place)
-        stretches = []
-        for run, block, offset in sorted(found):
-            if stretches and stretches[-1][:2] == [run, block] and sum(stretches[-1][2:]) == offset:
-                stretches[-1][3] += 1
-            else:
-                stretches.append([run, block, offset, 1])
-        out = [(b["doc_id"], b["text_key"], b["start"] + offset, n) for run, block, offset, n in stretches
-               for b in [rows[run]["blocks"][block]]]
+        out = []
+        for row, found in zip(rows, _marked(tree, length)):
+            apart = np.any(np.diff(found, axis=0, prepend=-2) != [0, 1], axis=1)
+            first = np.flatnonzero(apart)
+            for (place, offset), n in zip(found[first].tolist(), np.diff(first, append=len(found)).tolist()):
+                block = row["blocks"][place]
+                out.append((block["doc_id"], block["text_key"], block["start"] + offset, n))
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32()]
         return pa.table([pa.array([row[i] for row in out], kind) for i, kind in enumerate(kinds)],
                         names=[*_DOC, "start", "n"])
@@ -288,13 +307,13 @@ def _merged(runs: DataFrame, length: int) -> DataFrame:
 
 def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``(doc_id, text_key, start, n)``: stretches of starts whose ``length`` bytes are found elsewhere."""
-    strips = written(_repeated(_all_strips(docs, length), "core"), "strips")
+    strips = written(_repeated(written(_all_strips(docs, length), "all-strips"), "core"), "strips")
     kinds = written(strips.groupBy("core", "strip").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct(*_DOC, "start", "n", "ahead")).alias("first")),
         "strip-kinds")
     whole = strips.join(kinds.where("copies > 1"), ["core", "strip"], "left_semi")
     unlike = _repeated(kinds.select("core", "first"), "core").select("first.*")
-    blocks = written(_repeated(_blocks(docs, unlike, length), "middle"), "blocks")
+    blocks = written(_repeated(written(_blocks(docs, unlike, length), "all-blocks"), "middle"), "blocks")
     buckets = -(-blocks.count() // BUCKET_BLOCKS) or 1
     parts = _merged(_sorted_runs(blocks, buckets, length), length)
     return whole.select(*_DOC, "start", "n").unionByName(parts)

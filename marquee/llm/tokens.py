@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import functools
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,12 +17,25 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 # Distinct words that a task keeps the ids of; beyond it, it starts anew.
-CACHE_WORDS = 400_000
+CACHE_WORDS = 300_000
 BLOCK_CHARS = 1 << 20
 _CUT = re.compile(r"(?= \S)")
+# One word of letters that have a single form, and marks after it that cannot begin a contraction.
+_PLAIN = re.compile(r"( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 _LOOSE_SPACE = re.compile(r" (?:\s|$)")
 
 
+def _byte_chars() -> dict[int, int]:
+    """The character that byte-level tokenizers write for each byte: itself if visible, else 256 and up."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: 256 + i for i, b in enumerate(hidden)}
+
+
+_BYTE_CHARS = _byte_chars()
+_SPACE = chr(_BYTE_CHARS[32])
+
+
 class WordEncoder:
     """Encodes texts word by word, exactly as the tokenizer encodes them whole.
 
@@ -35,6 +49,47 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.known: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+        self.lowers = self._library(["A"]) == self._library(["a"])
+        self.drops_space = self._library([" a"]) == self._library(["a"])
+        samples = ["a", " a", "Word", " word,", " Ünïted.)", "strengthen", " straße!", " À", "Wörd.\nWord"]
+        self.takes_plain = True
+        self.takes_plain = list(map(self._new, samples)) == self._library(samples)
+        self.words.clear()
+
+    def _library(self, pieces: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch(pieces, add_special_tokens=False)
+        return [array("I", x.ids).tobytes() for x in found]
+
+    def _plain(self, piece: re.Match) -> bytes:
+        """The ids of a plain word, from the tokenizer's model alone, which is several times faster.
+
+        Byte-level models take a word as one character for each of its bytes.
+        Whether a tokenizer is of that kind is tried on samples first.
+        """
+        space, word, marks = piece.groups()
+        if self.lowers:
+            word = word.lower()
+        key = space + word if space and not self.drops_space else word
+        ids = self.words.get(key)
+        if ids is None:
+            chars = key if key.isascii() else key.encode().decode("latin-1").translate(_BYTE_CHARS)
+            tokens = self.tokenizer.model.tokenize(chars.replace(" ", _SPACE))
+            ids = self.words[key] = array("I", [t.id for t in tokens]).tobytes()
+        return ids + self._other(marks) if marks else ids
+
+    def _other(self, piece: str) -> bytes:
+        if piece not in self.words:
+            self.words[piece] = self._library([piece])[0]
+        return self.words[piece]
+
+    def _new(self, piece: str) -> bytes:
+        """The ids of a piece seen for the first time; a line feed between visible characters stands alone."""
+        if self.takes_plain:
+            lines = [_PLAIN.fullmatch(line) for line in piece.split("\n")]
+            if all(lines):
+                return self._other("\n").join(map(self._plain, lines))
+        return self._library([piece])[0]
 
     def _pieces(self, text: str) -> list[str]:
         if _LOOSE_SPACE.search(text):
@@ -54,10 +109,16 @@ class WordEncoder:
     def _encode(self, pieces: list[str]) -> bytes:
         if len(self.known) > CACHE_WORDS:
             self.known.clear()
-        new = list({p for p in pieces if p not in self.known})
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return b"".join([self.known[p] for p in pieces])
+        if len(self.words) > CACHE_WORDS:
+            self.words.clear()
+        found = list(map(self.known.get, pieces))
+        if None in found:
+            for i, ids in enumerate(found):
+                if ids is None:
+                    piece = pieces[i]
+                    ids = self.known.get(piece)
+                    found[i] = self.known[piece] = self._new(piece) if ids is None else ids
+        return b"".join(found)
 
     def encode(self, text: str | None, end_id: int | None = None) -> np.ndarray:
         """All ids of a text (none for null), then ``end_id`` if there is one."""
