@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 # Distinct words that a task keeps the ids of; beyond it, it starts anew.
-CACHE_WORDS = 300_000
+CACHE_WORDS = 500_000
 BLOCK_CHARS = 1 << 20
 _CUT = re.compile(r"(?= \S)")
 # One word of letters that have a single form, and marks after it that cannot begin a contraction.
@@ -91,11 +91,13 @@ class WordEncoder:
                 return self._other("\n").join(map(self._plain, lines))
         return self._library([piece])[0]
 
-    def _pieces(self, text: str) -> list[str]:
+    def _pieces(self, text: str) -> tuple[str, list[str]]:
+        """The text up to its first cut, and the pieces after it without their leading space."""
         if _LOOSE_SPACE.search(text):
-            return _CUT.split(text)
+            first, *rest = _CUT.split(text)
+            return first, [piece[1:] for piece in rest]
         first, *rest = text.split(" ")
-        return [first, *[" " + word for word in rest]]
+        return first, rest
 
     def blocks(self, text: str) -> Iterator[np.ndarray]:
         """The text's ids as unsigned 32-bit integers, in blocks of bounded size."""
@@ -103,22 +105,24 @@ class WordEncoder:
         while start < len(text):
             cut = _CUT.search(text, start + BLOCK_CHARS) if len(text) > start + BLOCK_CHARS else None
             end = cut.start() if cut else len(text)
-            yield np.frombuffer(self._encode(self._pieces(text[start:end])), dtype="<u4")
+            yield np.frombuffer(self._encode(*self._pieces(text[start:end])), dtype="<u4")
             start = end
 
-    def _encode(self, pieces: list[str]) -> bytes:
+    def _encode(self, first: str, rest: list[str]) -> bytes:
         if len(self.known) > CACHE_WORDS:
             self.known.clear()
         if len(self.words) > CACHE_WORDS:
             self.words.clear()
-        found = list(map(self.known.get, pieces))
-        if None in found:
-            for i, ids in enumerate(found):
-                if ids is None:
-                    piece = pieces[i]
-                    ids = self.known.get(piece)
-                    found[i] = self.known[piece] = self._new(piece) if ids is None else ids
-        return b"".join(found)
+        found = [self._new(first), *map(self.known.get, rest)]
+        try:
+            return b"".join(found)
+        except TypeError:  # some pieces are new
+            for i, piece in enumerate(rest, 1):
+                if found[i] is None:
+                    if piece not in self.known:
+                        self.known[piece] = self._new(" " + piece)
+                    found[i] = self.known[piece]
+            return b"".join(found)
 
     def encode(self, text: str | None, end_id: int | None = None) -> np.ndarray:
         """All ids of a text (none for null), then ``end_id`` if there is one."""

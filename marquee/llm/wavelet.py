@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from marquee.llm.common import slices, text_key
 from marquee.llm.tokens import encoder, tokenizer_text
 
-SHARD_TOKENS = 1 << 21
+SHARD_TOKENS = 1 << 20
 _SHARD = "part int, shard int, n_tokens long, doc_ids array<long>, lengths array<long>, ids binary"
 
 
@@ -37,12 +37,13 @@ class WaveletMatrix:
     @classmethod
     def of(cls, ids: np.ndarray) -> WaveletMatrix:
         digits = int(ids.max(initial=0)).bit_length() or 1
+        ids = ids.astype(np.uint16 if digits <= 16 else np.uint32)
         planes = np.zeros((digits, len(ids) // 64 + 1), dtype="<u8")
         for i in range(digits):
-            ones = (ids >> np.uint32(digits - 1 - i) & np.uint32(1)).astype(bool)
+            ones = (ids & ids.dtype.type(1 << digits - 1 - i)) != 0
             packed = np.packbits(ones, bitorder="little")
             planes[i].view(np.uint8)[:len(packed)] = packed
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            ids = np.concatenate([np.compress(~ones, ids), np.compress(ones, ids)])
         return cls(planes, len(ids))
 
     def to_bytes(self) -> bytes:
@@ -106,13 +107,14 @@ class WaveletMatrix:
 
     def decode(self) -> np.ndarray:
         """All ids in order: the planes' reorderings undone from the last to the first."""
-        ids = np.zeros(self.size, dtype="<u4")
+        ids = np.zeros(self.size, dtype=np.uint16 if len(self.planes) <= 16 else np.uint32)
         for i in reversed(range(len(self.planes))):
             ones = np.unpackbits(self.planes[i].view(np.uint8), bitorder="little")[:self.size].astype(bool)
             back = np.empty_like(ids)
-            back[~ones], back[ones] = ids[:self.zeros[i]], ids[self.zeros[i]:]
-            ids = back | ones.astype("<u4") << np.uint32(len(self.planes) - 1 - i)
-        return ids
+            back[np.flatnonzero(~ones)] = ids[:self.zeros[i]]
+            back[np.flatnonzero(ones)] = ids[self.zeros[i]:] | ids.dtype.type(1 << len(self.planes) - 1 - i)
+            ids = back
+        return ids.astype("<u4")
 
 
 def write_shards(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0,
