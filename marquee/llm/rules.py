@@ -62,7 +62,7 @@ def _best_condition(rows: pd.DataFrame, bad: np.ndarray, cuts: int) -> Condition
 def learn_rules(rows: pd.DataFrame, bad: np.ndarray, max_rules: int = 12, max_conditions: int = 4,
                 cuts: int = 40) -> list[list[Condition]]:
     """Rules that cover ``bad`` rows, in the order they were learned; none without bad rows."""
-    rules, growing = [], np.arange(len(rows)) % 3 != 0
+    rules, growing = [], np.random.default_rng(0).random(len(rows)) < 2 / 3
     left = np.ones(len(rows), dtype=bool)
     while len(rules) < max_rules and (left & growing & bad).any():
         grow, rule = left & growing, []
