@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal integer token: optional sign, then digits.
-INTEGER_TOKEN = r"^[+-]?[0-9]+$"
+INTEGER_TOKEN = r"^[+-]?[0-9]+\z"
 # Blanks are spaces and tabs.
 BLANKS = "[ \t]+"
 # A vertex-name line: optional blanks, integer id, blanks, then a quoted name.

@@ -6,17 +6,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def ascii_words(text: Column | str) -> Column:
+def ascii_words(text: Column | str, newline_splits: bool = True) -> Column:
     """Words of one line of text, as an array.
 
     Every character that is not an ASCII letter or a space is deleted (not
     replaced), so ``well-known`` becomes ``wellknown``, ``café`` becomes
     ``caf`` and a tab joins its neighbours. The rest is lower-cased and split
     on single spaces; empty tokens are dropped. A newline is treated as a
-    space so that a multi-line text splits into the words of its lines.
+    space so that a multi-line text splits into the words of its lines, unless
+    ``newline_splits`` is off: then it is deleted like any other character.
     """
     col = F.col(text) if isinstance(text, str) else text
-    kept = F.regexp_replace(F.regexp_replace(col, "\n", " "), "[^A-Za-z ]", "")
+    if newline_splits:
+        col = F.regexp_replace(col, "\n", " ")
+    kept = F.regexp_replace(col, "[^A-Za-z ]", "")
     return F.filter(F.split(F.lower(kept), " "), lambda t: t != "")
 
 

@@ -174,7 +174,8 @@ def breadth_first(edges: DataFrame, source: int, max_hops: int = 10,
     One round per level: the frontier is joined to the edges, new vertices are
     those not yet visited (anti-join), and the level is written. The search
     stops after ``max_hops`` levels, when a level is empty, or when ``target``
-    (if given) has been reached.
+    (if given) has been reached. A ``state_dir`` belongs to one source; levels
+    that an earlier run stored beyond ``max_hops`` are left out.
     """
     spark = edges.sparkSession
     store = RoundStore(spark, state_dir or fresh_dir(spark, "traversal"))
@@ -183,6 +184,10 @@ def breadth_first(edges: DataFrame, source: int, max_hops: int = 10,
         seed = spark.range(1).select(F.lit(source).cast("bigint").alias("id"),
                                      F.lit(0).cast("int").alias("distance"))
         done = [store.write(0, seed)]
+    start = store.read(done[:1]).first()["id"]
+    if start != source:
+        raise ValueError(f"{state_dir} holds a search from vertex {start}, not {source}")
+    done = [r for r in done if r.number <= max_hops]
 
     def reached(rounds: list[Round]) -> int | None:
         if target is None:
@@ -237,7 +242,7 @@ def separation(edges: DataFrame, source: int, target: int, max_hops: int = 10,
     d = run.target_round
     previous = run.store.read([r for r in run.rounds if r.number == d - 1])
     into = (edges.where(F.col("dst") == F.lit(target))
-            .join(F.broadcast(previous.select(F.col("id").alias("src"))), "src"))
+            .join(previous.select(F.col("id").alias("src")), "src"))
     return into.agg(F.lit(d).cast("int").alias("distance"),
                     F.count(F.lit(1)).alias("directions"))
 
@@ -251,7 +256,8 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
 def _large_star(pairs: DataFrame) -> DataFrame:
     """Link every strictly larger neighbour of each vertex to that vertex's smallest neighbour."""
     both = _both_ways(pairs)
-    low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    # Stored first: Spark splits a frequent centre only in a join of plain tables.
+    low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint(eager=True)
     return (both.where(F.col("v") > F.col("u")).join(low, "u")
             .select(F.col("v").alias("a"), F.col("m").alias("b")).distinct())
 
@@ -259,7 +265,7 @@ def _large_star(pairs: DataFrame) -> DataFrame:
 def _small_star(pairs: DataFrame) -> DataFrame:
     """Link each vertex and its smaller neighbours to the smallest of them."""
     smaller = _both_ways(pairs).where(F.col("v") < F.col("u"))
-    low = smaller.groupBy("u").agg(F.min("v").alias("m"))
+    low = smaller.groupBy("u").agg(F.min("v").alias("m")).checkpoint(eager=True)
     spokes = (smaller.join(low, "u").where(F.col("v") != F.col("m"))
               .select(F.col("v").alias("a"), F.col("m").alias("b")))
     return spokes.unionByName(low.select(F.col("u").alias("a"), F.col("m").alias("b"))).distinct()
@@ -270,7 +276,8 @@ def _is_star_forest(pairs: DataFrame) -> bool:
     two_centres = pairs.groupBy("a").count().where(F.col("count") > 1).limit(1).count()
     if two_centres:
         return False
-    return pairs.select(F.col("b").alias("a")).join(pairs.select("a"), "a").limit(1).count() == 0
+    centres = pairs.select(F.col("b").alias("a")).distinct()
+    return centres.join(pairs.select("a"), "a", "left_semi").isEmpty()
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame,
@@ -285,6 +292,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame,
     and the run resumes from the last completed round.
     """
     spark = edges.sparkSession
+    checkpoint_root(spark)
     store = RoundStore(spark, state_dir or fresh_dir(spark, "components"))
     done = store.completed()
     if not done:

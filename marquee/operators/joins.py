@@ -20,8 +20,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
                       materialize: bool = False) -> DataFrame:
     """``df`` with a broadcast hint if it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows (a limit, not a full
-    count), so it stays cheap however large ``df`` turns out to be. With
+    The check counts the rows where they are and sends one number per task. With
     ``materialize`` (for a side derived by an aggregate over a large input)
     ``df`` is first checkpointed, so the check and the join share one
     computation instead of scanning the input twice.
@@ -29,7 +28,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
     if materialize:
         checkpoint_root(df.sparkSession)
         df = df.checkpoint(eager=True)
-    fits = df.limit(max_rows + 1).count() <= max_rows
+    fits = df.count() <= max_rows
     return F.broadcast(df) if fits else df
 
 

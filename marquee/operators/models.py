@@ -116,10 +116,11 @@ def elastic_net_line(points: DataFrame, x: str = "x", label: str = "label",
                          F.avg(label).alias("my"), F.stddev_samp(x).alias("sx"),
                          F.stddev_samp(label).alias("sy"), F.corr(x, label).alias("r"))
     c = (F.col("n") - 1) / F.col("n")
-    e = F.lit(reg) / F.col("sy")
-    b = (F.signum("r") * F.greatest(c * F.abs("r") - e * F.lit(l1_ratio), F.lit(0.0))
-         / (c + e * F.lit(1.0 - l1_ratio)))
-    slope = b * F.col("sy") / F.col("sx")
+    e = F.try_divide(F.lit(reg), F.col("sy"))
+    b = F.try_divide(F.signum("r") * F.greatest(c * F.abs("r") - e * F.lit(l1_ratio), F.lit(0.0)),
+                     c + e * F.lit(1.0 - l1_ratio))
+    # A constant feature or label explains nothing: its line is flat.
+    slope = F.when((F.col("sx") > 0) & (F.col("sy") > 0), b * F.col("sy") / F.col("sx")).otherwise(0.0)
     return (stats.select("n", "mx", "my", slope.alias("slope"))
             .select("n", (F.col("my") - F.col("slope") * F.col("mx")).alias("intercept"), "slope"))
 

@@ -27,7 +27,7 @@ def book_words(spark: SparkSession, data_dir: str, start: int = 0,
     """
     lines = trim_lines(load(spark, data_dir, "book_lines", "book_id", "line_no", "text"),
                        start, stop)
-    tokens = lines.select("book_id", F.explode(ascii_words("text")).alias("word"))
+    tokens = lines.select("book_id", F.explode(ascii_words("text", newline_splits=False)).alias("word"))
     return remove_stop_words(tokens, load(spark, data_dir, "stop_words"))
 
 

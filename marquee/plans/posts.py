@@ -1,5 +1,5 @@
 """Hashtag jobs over the post table (batch). Stream versions live in
-``marquee.streaming.jobs``.
+``marquee.plans.streams``.
 
 Redelivered posts are identical copies sharing a ``post_id``. Deduplicating
 whole posts would shuffle their text; instead each post is reduced to its

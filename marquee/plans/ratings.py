@@ -12,6 +12,7 @@ from marquee.functions.parsing import genre_list, release_year, trimmed_title
 from marquee.operators.joins import attach_names, bounded_broadcast
 from marquee.operators.summaries import count_by_key, top_k, top_k_per_group
 from marquee.plans.common import load, log, run_dir, utc_date
+from marquee.sources.rounds import RoundStore
 from marquee.sources.sinks import write_table
 
 
@@ -372,34 +373,86 @@ FROM ratings WHERE rating IS NOT NULL GROUP BY user_id, movie_id
 """
 
 
-def merge_ratings(current: DataFrame, increment: DataFrame) -> DataFrame:
-    """Upsert ``increment`` into ``current`` under the latest-rating rule.
+class StoredRatings:
+    """A table of current ratings in ``folder`` that later ratings are merged into.
 
-    New keys are inserted; an existing key takes the incoming row only when it
-    wins (later time, then larger rating). Merging the same rows twice gives
-    the same table.
+    Rows are filed in buckets by a hash of the user. A merge writes a new
+    version of the buckets that it touches and of no others; the table is each
+    bucket's newest version. A merge that dies leaves the table as it was.
     """
-    cols = ["user_id", "movie_id", "rating", "rated_at"]
-    return latest_per_pair(current.select(*cols).unionByName(increment.select(*cols)))
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 256):
+        self.store, self.buckets = RoundStore(spark, folder), buckets
+
+    def _current(self) -> DataFrame:
+        schema = "user_id long, movie_id long, rating double, rated_at timestamp, bucket int"
+        table, seen = self.store.read([], schema), set()
+        for version in reversed(self.store.completed()):
+            rows = self.store.read([version], schema)
+            own = {r["bucket"] for r in rows.select("bucket").distinct().collect()} - seen
+            if own:
+                table = table.unionByName(rows.where(F.col("bucket").isin(own)))
+            seen |= own
+        return table
+
+    def read(self) -> DataFrame:
+        return self._current().drop("bucket")
+
+    def merge(self, increment: DataFrame) -> None:
+        """Insert new pairs; an existing one takes the incoming row if that is later, then larger.
+
+        Merging the same rows again changes nothing.
+        """
+        bucket = F.pmod(F.xxhash64("user_id"), F.lit(self.buckets)).cast("int")
+        increment = increment.where(F.col("rating").isNotNull())
+        touched = [r[0] for r in increment.select(bucket).distinct().collect()]
+        stored = self._current().where(F.col("bucket").isin(touched)).drop("bucket")
+        merged = latest_per_pair(stored.unionByName(increment.select(stored.columns)))
+        done = self.store.completed()
+        self.store.write(done[-1].number + 1 if done else 0,
+                         merged.withColumn("bucket", bucket).repartition("bucket").sortWithinPartitions("bucket"))
 
 
 def upsert_ratings(spark: SparkSession, data_dir: str,
                    cutoff: dt.datetime = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc),
                    out_dir: str | None = None) -> DataFrame:
-    """Write a snapshot of current ratings before ``cutoff``, then merge the later rows.
-
-    Each merge writes a new version of the table next to the previous one
-    (copy-on-write), so a failed merge never damages the stored snapshot and
-    a repeated merge yields the same content.
-    """
-    folder = run_dir(spark, "upsert_ratings", out_dir)
+    """Store current ratings before ``cutoff`` unless stored already, then merge the later rows."""
+    table = StoredRatings(spark, run_dir(spark, "upsert_ratings", out_dir))
     ratings = _ratings(spark, data_dir)
     at = F.lit(cutoff).cast("timestamp")
-    write_table(latest_per_pair(ratings.where(F.col("rated_at") < at)), f"{folder}/v0")
-    increment = ratings.where(F.col("rated_at") >= at)
-    merged = merge_ratings(spark.read.parquet(f"{folder}/v0"), increment)
-    write_table(merged, f"{folder}/v1")
-    return spark.read.parquet(f"{folder}/v1")
+    if not table.store.completed():
+        table.merge(ratings.where(F.col("rated_at") < at))
+    table.merge(ratings.where(F.col("rated_at") >= at))
+    return table.read()
+
+
+def rating_sessions(spark: SparkSession, data_dir: str, gap_hours: int = 24) -> DataFrame:
+    """Each user's ratings in sessions that a gap of ``gap_hours`` or more parts.
+
+    ``(user_id, started_at, ended_at, n_ratings, n_movies)``. Exact repeated
+    rows count once. ``session_window`` merges sessions in partial aggregates,
+    so a user's rows are not sorted in one task before they are summed.
+    """
+    # Ratings exactly session_window's gap apart stay together, hence the microsecond less.
+    gap = f"{gap_hours * 3_600_000_000 - 1} microseconds"
+    rows = _ratings(spark, data_dir).distinct()
+    return (rows.groupBy("user_id", F.session_window("rated_at", gap))
+            .agg(F.min("rated_at").alias("started_at"), F.max("rated_at").alias("ended_at"),
+                 F.count(F.lit(1)).alias("n_ratings"),
+                 F.size(F.collect_set("movie_id")).cast("bigint").alias("n_movies"))
+            .drop("session_window"))
+
+
+RATING_SESSIONS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM ratings),
+m AS (SELECT *, CASE WHEN rated_at - lag(rated_at) OVER w < INTERVAL 24 HOURS THEN 0 ELSE 1 END AS opens
+      FROM r WINDOW w AS (PARTITION BY user_id ORDER BY rated_at)),
+s AS (SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY rated_at
+                                 RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session FROM m)
+SELECT user_id, min(rated_at) AS started_at, max(rated_at) AS ended_at, count(*)::BIGINT AS n_ratings,
+       count(DISTINCT movie_id)::BIGINT AS n_movies
+FROM s GROUP BY user_id, session
+"""
 
 
 # ---------------------------------------------------------------- loaders

@@ -50,18 +50,20 @@ def recommendations_all_users(spark: SparkSession, data_dir: str, k: int = 10, r
 
 def als_holdout_error(spark: SparkSession, data_dir: str, train_percent: int = 80, rank: int = 8,
                       iterations: int = 10, reg: float = 0.1, seed: int = 0) -> DataFrame:
-    """One row: training and test sizes, the model's test RMSE and the mean baseline's.
+    """One row: training and test sizes, the model's test RMSE and the mean baseline's on the same rows.
 
     Ratings are split by a stable hash of ``(user_id, movie_id)``, so every
     rating of a pair (re-ratings too) falls on the same side. Test rows whose
-    user or movie has no training rating are not scored.
+    user or movie has no training rating are not scored and count in neither error.
     """
     rated = _rated(spark, data_dir)
     train, test = split_by_hash(rated, ["user_id", "movie_id"], train_percent)
     model = train_recommender(train, rank, iterations, reg, seed)
     scored = rmse(model, test).first()
     fit = train.agg(F.count(F.lit(1)).alias("rows"), F.avg("rating").alias("mu")).first()
-    baseline = test.agg(F.sqrt(F.avg((F.col("rating") - F.lit(fit["mu"])) ** 2))).first()[0]
+    scorable = test.join(train.select("user_id").distinct(), "user_id", "left_semi").join(
+        train.select("movie_id").distinct(), "movie_id", "left_semi")
+    baseline = scorable.agg(F.sqrt(F.avg((F.col("rating") - F.lit(fit["mu"])) ** 2))).first()[0]
     return spark.createDataFrame(
         [(fit["rows"], scored["n"], scored["rmse"], baseline)],
         "train_rows long, test_rows long, rmse double, baseline_rmse double")

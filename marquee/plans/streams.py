@@ -3,9 +3,9 @@
 Each job reads an input table as a file stream, keeps its state in a
 checkpoint below ``state_dir`` and writes its output once per micro-batch
 id, so stopping and rerunning a job with the same ``state_dir`` resumes
-where it stopped with nothing repeated or lost. Run as here, a job consumes
-what is available now and returns its output table; the same code runs
-continuously with a processing-time trigger.
+where it stopped with nothing repeated or lost. A job consumes what is available
+now and returns its output table. With ``processing_time``, the time between
+micro-batches, it keeps running until its query is stopped.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ DAY = 86400
 def _tag_events(time_col: str):
     """Distinct posts (copies share post_id and time) exploded into ``(time_col, tag)``."""
 
-    def prepare(posts: DataFrame, streaming: bool) -> DataFrame:
+    def prepare(posts: DataFrame) -> DataFrame:
         distinct = posts.dropDuplicates(["post_id", time_col])
         return distinct.select(time_col, F.explode(hashtags("text")).alias("tag"))
 
@@ -39,37 +39,51 @@ def _tag_events(time_col: str):
 
 def _tag_windows(spark: SparkSession, data_dir: str, job: str, time_col: str, window: int,
                  slide: int, lateness: int | None, k: int | None, state_dir: str | None,
-                 max_files_per_trigger: int | None) -> DataFrame:
+                 max_files_per_trigger: int | None, processing_time: str | None) -> DataFrame:
     order = [F.col("n").desc(), F.col("tag").asc()]
     panes = PaneWindows(spark, run_dir(spark, job, state_dir), time_col, "tag", window, slide,
                         lateness, _tag_events(time_col), order if k else None, k)
-    panes.run(read_table_stream(spark, data_dir, "posts", max_files_per_trigger))
-    return panes.drain(load(spark, data_dir, "posts"))
+    panes.run(read_table_stream(spark, data_dir, "posts", max_files_per_trigger), processing_time)
+    return panes.all_windows()
 
 
 def trending_hashtags(spark: SparkSession, data_dir: str, window_seconds: int = 300,
                       slide_seconds: int = 1, k: int = 10, lateness_seconds: int = 3 * HOUR,
                       state_dir: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None,
+                      processing_time: str | None = None) -> DataFrame:
     """Top k tags of every sliding window of post creation time, from the post stream."""
     return _tag_windows(spark, data_dir, "trending_hashtags", "created_at", window_seconds,
-                        slide_seconds, lateness_seconds, k, state_dir, max_files_per_trigger)
+                        slide_seconds, lateness_seconds, k, state_dir, max_files_per_trigger, processing_time)
 
 
 def trending_hashtags_arrival(spark: SparkSession, data_dir: str, window_seconds: int = 300,
                               slide_seconds: int = 1, k: int = 10, state_dir: str | None = None,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = None,
+                              processing_time: str | None = None) -> DataFrame:
     """Top k tags of every sliding window of arrival time (no row is ever late)."""
     return _tag_windows(spark, data_dir, "trending_hashtags_arrival", "received_at",
-                        window_seconds, slide_seconds, 0, k, state_dir, max_files_per_trigger)
+                        window_seconds, slide_seconds, 0, k, state_dir, max_files_per_trigger, processing_time)
 
 
 def hashtag_counts_per_minute(spark: SparkSession, data_dir: str, lateness_seconds: int = 3 * HOUR,
                               state_dir: str | None = None,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = None,
+                              processing_time: str | None = None) -> DataFrame:
     """Tag counts in one-minute tumbling windows of creation time, from the post stream."""
     return _tag_windows(spark, data_dir, "hashtag_counts_per_minute", "created_at", 60, 60,
-                        lateness_seconds, None, state_dir, max_files_per_trigger)
+                        lateness_seconds, None, state_dir, max_files_per_trigger, processing_time)
+
+
+def trending_hashtags_panes(spark: SparkSession, data_dir: str, lateness_seconds: int = 3 * HOUR,
+                            state_dir: str | None = None, max_files_per_trigger: int | None = None,
+                            processing_time: str | None = None) -> DataFrame:
+    """Tag counts of every second of creation time, from which longer windows can be added up."""
+    panes = PaneWindows(spark, run_dir(spark, "trending_hashtags_panes", state_dir), "created_at",
+                        "tag", 1, 1, lateness_seconds, _tag_events("created_at"))
+    panes.run(read_table_stream(spark, data_dir, "posts", max_files_per_trigger), processing_time)
+    return panes.current_panes().select(F.timestamp_micros("pane_start").alias("pane_start"), "tag",
+                                        F.col("c").alias("n"))
 
 
 _WINDOW_TAGS_SQL = """
@@ -90,13 +104,16 @@ WHERE rank <= 10
 
 TRENDING_HASHTAGS_SQL = _WINDOW_TAGS_SQL.format(t="created_at", w=300, s=1) + _RANKED_SQL
 TRENDING_HASHTAGS_ARRIVAL_SQL = _WINDOW_TAGS_SQL.format(t="received_at", w=300, s=1) + _RANKED_SQL
+TRENDING_HASHTAGS_PANES_SQL = (_WINDOW_TAGS_SQL.format(t="created_at", w=1, s=1)
+                               + "SELECT window_start AS pane_start, tag, n FROM c")
 HASHTAG_COUNTS_PER_MINUTE_SQL = _WINDOW_TAGS_SQL.format(t="created_at", w=60, s=60) + "SELECT * FROM c"
 
 
 def trending_movies_stream(spark: SparkSession, data_dir: str, window_days: int = 7,
                            slide_days: int = 1, k: int = 10, lateness_seconds: int | None = None,
                            state_dir: str | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None,
+                           processing_time: str | None = None) -> DataFrame:
     """Most-rated movies of every sliding window of rating time, with titles.
 
     Windows start at UTC midnights. Ratings arrive in user order, not time
@@ -106,11 +123,10 @@ def trending_movies_stream(spark: SparkSession, data_dir: str, window_days: int
     order = [F.col("n").desc(), F.col("movie_id").desc()]
     panes = PaneWindows(spark, run_dir(spark, "trending_movies_stream", state_dir), "rated_at",
                         "movie_id", window_days * DAY, slide_days * DAY, lateness_seconds,
-                        lambda df, streaming: df.select("rated_at", "movie_id"), order, k,
+                        lambda df: df.select("rated_at", "movie_id"), order, k,
                         key_type="long")
-    panes.run(read_table_stream(spark, data_dir, "ratings", max_files_per_trigger))
-    ranked = panes.drain(load(spark, data_dir, "ratings", "rated_at", "movie_id"))
-    named = attach_names(ranked, load(spark, data_dir, "movies", "movie_id", "title"))
+    panes.run(read_table_stream(spark, data_dir, "ratings", max_files_per_trigger), processing_time)
+    named = attach_names(panes.all_windows(), load(spark, data_dir, "movies", "movie_id", "title"))
     return named.select("window_start", "window_end", "rank", "movie_id", "title", "n")
 
 
@@ -128,44 +144,67 @@ FROM r LEFT JOIN movies m USING (movie_id) WHERE r.rank <= 10
 
 # ---------------------------------------------------------------- running tables
 
+# Micro-batches between snapshots of a running table.
+SNAPSHOT_BATCHES = 20
+
+
 def _running_table(spark: SparkSession, folder: str, stream: DataFrame, keys: Sequence[str],
-                   aggs: Sequence[Column], schema: str) -> DataFrame:
+                   aggs: Sequence[Column], schema: str, processing_time: str | None = None,
+                   snapshot_batches: int = SNAPSHOT_BATCHES) -> DataFrame:
     """Maintain per-key aggregates from ``stream`` and return the current table.
 
     The aggregate runs in update mode: the state store holds the running
     value of every key and each micro-batch emits the keys it changed. Those
     rows are logged once per batch id; the current table is each key's row
-    from its latest batch.
+    from its latest batch. A snapshot of it every ``snapshot_batches`` batches
+    spares later reads all updates before it.
     """
-    log = BatchLog(spark, f"{folder}/updates", schema)
-    running = stream.groupBy(*keys).agg(*aggs)
-    run_stream(running, log.append, f"{folder}/checkpoint", output_mode="update")
-    values = [f.name for f in log.read().schema.fields if f.name not in (*keys, "batch_id")]
-    latest = F.max_by(F.struct(*values), "batch_id").alias("v")
-    return (log.read().groupBy(*keys).agg(latest)
-            .select(*keys, *[F.col(f"v.{v}").alias(v) for v in values]))
+    updates = BatchLog(spark, f"{folder}/updates", schema)
+    snapshots = BatchLog(spark, f"{folder}/snapshots", schema)
+
+    def current(upto: int | None = None) -> DataFrame:
+        past = [r.number for r in snapshots.store.completed() if upto is None or r.number < upto]
+        last = max(past, default=-1)
+        later = [r.number for r in updates.store.completed()
+                 if r.number > last and (upto is None or r.number <= upto)]
+        rows = updates.read(batches=later).unionByName(snapshots.read(batches=[last]))
+        values = [c for c in rows.columns if c not in (*keys, "batch_id")]
+        latest = F.max_by(F.struct(*values), "batch_id").alias("v")
+        return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        updates.append(batch, batch_id)
+        if batch_id % snapshot_batches == snapshot_batches - 1:
+            snapshots.append(current(batch_id), batch_id)
+
+    run_stream(stream.groupBy(*keys).agg(*aggs), on_batch, f"{folder}/checkpoint",
+               output_mode="update", processing_time=processing_time)
+    return current()
 
 
 def rating_counts_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None,
+                         processing_time: str | None = None) -> DataFrame:
     """Running number of rating rows per movie, maintained from the ratings stream."""
     folder = run_dir(spark, "rating_counts_stream", state_dir)
     stream = read_table_stream(spark, data_dir, "ratings", max_files_per_trigger)
     return _running_table(spark, folder, stream, ["movie_id"], [F.count(F.lit(1)).alias("n")],
-                          "movie_id long, n long")
+                          "movie_id long, n long", processing_time)
 
 
 RATING_COUNTS_STREAM_SQL = "SELECT movie_id, count(*)::BIGINT AS n FROM ratings GROUP BY movie_id"
 
 
 def purchase_totals_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None,
+                           processing_time: str | None = None) -> DataFrame:
     """Running exact spend per customer, maintained from the purchases stream."""
     folder = run_dir(spark, "purchase_totals_stream", state_dir)
     stream = (read_table_stream(spark, data_dir, "purchases", max_files_per_trigger)
               .where(F.col("amount").isNotNull()))
     return _running_table(spark, folder, stream, ["customer_id"],
-                          [F.sum("amount").alias("total")], "customer_id long, total decimal(28,2)")
+                          [F.sum("amount").alias("total")], "customer_id long, total decimal(28,2)",
+                          processing_time)
 
 
 PURCHASE_TOTALS_STREAM_SQL = """
@@ -176,13 +215,15 @@ FROM purchases WHERE amount IS NOT NULL GROUP BY customer_id
 
 def station_maximum_stream(spark: SparkSession, data_dir: str, kind: str = "PRCP",
                            state_dir: str | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None,
+                           processing_time: str | None = None) -> DataFrame:
     """Running maximum of one element kind per station, from the readings stream."""
     folder = run_dir(spark, "station_maximum_stream", state_dir)
     stream = (read_table_stream(spark, data_dir, "weather_readings", max_files_per_trigger)
               .where((F.col("kind") == F.lit(kind)) & F.col("value").isNotNull()))
     return _running_table(spark, folder, stream, ["station_id"],
-                          [F.max("value").alias("max_value")], "station_id string, max_value double")
+                          [F.max("value").alias("max_value")], "station_id string, max_value double",
+                          processing_time)
 
 
 STATION_MAXIMUM_STREAM_SQL = """
@@ -194,7 +235,8 @@ WHERE kind = 'PRCP' AND value IS NOT NULL GROUP BY station_id
 # ---------------------------------------------------------------- ingest
 
 def ingest_posts_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None,
+                        processing_time: str | None = None) -> DataFrame:
     """Land the post stream in a table holding one row per post_id.
 
     Each micro-batch drops copies within itself, then drops posts already
@@ -208,8 +250,17 @@ def ingest_posts_stream(spark: SparkSession, data_dir: str, state_dir: str | Non
     spans = BatchLog(spark, f"{folder}/spans", "low timestamp, high timestamp")
     known = {r["batch_id"]: (r["low"], r["high"]) for r in spans.read().collect()}
 
+    def record_span(posts: DataFrame, batch_id: int) -> None:
+        low, high = posts.agg(F.min("created_at"), F.max("created_at")).first()
+        if low is not None:
+            spans.append(spark.createDataFrame([(low, high)], "low timestamp, high timestamp"), batch_id)
+            known[batch_id] = (low, high)
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if sink.committed(batch_id):
+            # The last run may have stopped between storing the posts and storing their span.
+            if not spans.committed(batch_id):
+                record_span(sink.read(batch_id), batch_id)
             return
         fresh = batch.dropDuplicates(["post_id"]).persist()
         low, high = fresh.agg(F.min("created_at"), F.max("created_at")).first()
@@ -219,14 +270,12 @@ def ingest_posts_stream(spark: SparkSession, data_dir: str, state_dir: str | Non
             stored = (sink.read(batches=overlapping)
                       .where(F.col("created_at").between(low, high)).select("post_id"))
             sink.append(fresh.join(stored, "post_id", "left_anti"), batch_id)
-            if not spans.committed(batch_id):
-                spans.append(spark.createDataFrame([(low, high)], "low timestamp, high timestamp"),
-                             batch_id)
-            known[batch_id] = (low, high)
+            record_span(fresh, batch_id)
         fresh.unpersist()
 
     stream = read_table_stream(spark, data_dir, "posts", max_files_per_trigger)
-    run_stream(stream.select(*SCHEMAS["posts"].fieldNames()), on_batch, f"{folder}/checkpoint")
+    run_stream(stream.select(*SCHEMAS["posts"].fieldNames()), on_batch, f"{folder}/checkpoint",
+               processing_time=processing_time)
     return sink.read().drop("batch_id")
 
 

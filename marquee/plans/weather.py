@@ -27,10 +27,13 @@ def _day(col: str = "day"):
     return F.try_to_timestamp(F.col(col), F.lit("yyyyMMdd")).cast("date")
 
 
-def station_maximum(spark: SparkSession, data_dir: str, kind: str = "PRCP") -> DataFrame:
-    """Largest non-null value of one element kind per station, ordered by station."""
+def station_maximum(spark: SparkSession, data_dir: str, kind: str = "PRCP",
+                    out_dir: str | None = None) -> DataFrame:
+    """Write and return the largest non-null value of one element kind per station, by station."""
+    folder = run_dir(spark, "station_maximum", out_dir)
     readings = readings_of_kind(_readings(spark, data_dir, "station_id", "kind", "value"), kind)
-    return max_by_key(readings, "station_id", "value").orderBy("station_id")
+    write_table(max_by_key(readings, "station_id", "value").orderBy("station_id"), f"{folder}/maxima")
+    return spark.read.parquet(f"{folder}/maxima").orderBy("station_id")
 
 
 STATION_MAXIMUM_SQL = """

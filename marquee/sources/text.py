@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,12 +47,15 @@ def read_delimited(spark: SparkSession, path: str,
 
 
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:
-    """Ratings CSV with a header: user id, movie id, rating and epoch-second time."""
+    """Ratings CSV with a header: user id, movie id, rating and epoch-second time.
+
+    A missing or unparsable field fails the job.
+    """
     return read_delimited(
         spark, path,
         [(0, "user_id", "bigint"), (1, "movie_id", "bigint"), (2, "rating", "double"),
          (3, "epoch", "bigint")],
-        header=True, required=False,
+        header=True,
     ).select("user_id", "movie_id", "rating",
              F.timestamp_seconds("epoch").alias("rated_at"))
 
@@ -92,11 +96,16 @@ def read_vertex_names(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_labeled_points(spark: SparkSession, path: str) -> DataFrame:
-    """Comma file of ``label,x`` points (label first), as doubles."""
-    return read_delimited(spark, path, [(0, "label", "double"), (1, "x", "double")],
-                          required=False)
+    """Comma file of ``label,x`` points (label first), as doubles; a bad number fails the job."""
+    return read_delimited(spark, path, [(0, "label", "double"), (1, "x", "double")])
 
 
 def read_word_list(spark: SparkSession, path: str) -> DataFrame:
     """One word per line, as stored (no trimming), without repeats."""
     return spark.read.text(path).select(F.col("value").alias("word")).distinct()
+
+
+def default_stop_words(spark: SparkSession, language: str = "english") -> DataFrame:
+    """Spark's own stop words of a language, one ``word`` per row."""
+    words = StopWordsRemover.loadDefaultStopWords(language)
+    return spark.createDataFrame([(w,) for w in words], "word string")

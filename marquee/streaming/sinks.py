@@ -48,19 +48,18 @@ class BatchLog:
 
 
 def run_stream(df: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str,
-               output_mode: str = "append", once: bool = True,
-               processing_time: str | None = None) -> StreamingQuery:
-    """Start ``df`` with a ``foreachBatch`` handler and a checkpoint folder.
+               output_mode: str = "append", processing_time: str | None = None) -> StreamingQuery:
+    """Run ``df`` with a ``foreachBatch`` handler and a checkpoint folder until it ends.
 
-    ``once`` processes what is available and stops (``availableNow``);
-    otherwise the query keeps running with the given processing-time trigger.
-    A restart with the same checkpoint resumes from the last committed batch.
+    Without ``processing_time`` it processes what is available and stops
+    (``availableNow``); with it, it starts a micro-batch that often until the
+    query is stopped. A restart with the same checkpoint resumes from the last
+    committed batch.
     """
     writer = (df.writeStream.outputMode(output_mode).foreachBatch(on_batch)
               .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(
-        processingTime=processing_time or "1 second")
+    writer = (writer.trigger(processingTime=processing_time) if processing_time
+              else writer.trigger(availableNow=True))
     query = writer.start()
-    if once:
-        query.awaitTermination()
+    query.awaitTermination()
     return query

@@ -1,19 +1,14 @@
 """Sliding-window counts from panes.
 
 A sliding window of length ``window`` advancing by ``slide`` is the sum of
-``window / slide`` consecutive panes of length ``slide``. The stream keeps
-only pane counts as state (one row per pane and key, evicted by the
-watermark) and emits each pane once, when the watermark closes it. Each
-micro-batch then derives, from the written panes, exactly the windows that
-became complete in that batch: those ending after the previous frontier and
-no later than the new one, the frontier being the latest end of an emitted
-pane (every pane ending before it is closed). Compared with letting the
-stream aggregate every overlapping window, state and shuffled rows shrink by
-the factor ``window / slide`` (300 for five minutes sliding by a second).
-
-When a finite input has been consumed, :meth:`PaneWindows.drain` computes the
-windows that are still open from the written panes plus the input rows past
-the frontier, so the result covers every window.
+``window / slide`` consecutive panes of length ``slide``. The stream counts
+panes only and logs, with each micro-batch, the panes that changed; a pane's
+count never falls, so its largest logged count is the current one. Panes that
+lie further back than the allowed lateness are final. Each micro-batch writes
+the windows that became final with it, and windows still open are derived from
+the same log, so the input is never read a second time. Compared with letting
+the stream aggregate every overlapping window, state and shuffled rows shrink
+by the factor ``window / slide`` (300 for five minutes sliding by a second).
 """
 
 from __future__ import annotations
@@ -95,9 +90,9 @@ def sliding_counts(events: DataFrame, time_col: str, key: str, window_seconds: i
 class PaneWindows:
     """A windowed count (optionally top-k per window) maintained from a stream.
 
-    ``prepare(df, streaming)`` turns input rows into ``(time_col, key)``
-    events; on the stream it is applied after the watermark, so it may drop
-    duplicates with state bounded by that watermark.
+    ``prepare`` turns input rows into ``(time_col, key)`` events; it is applied
+    after the watermark, so it may drop duplicates with state bounded by it.
+    Without ``lateness_seconds`` no row is late and no window ever final.
     """
 
     spark: SparkSession
@@ -107,7 +102,7 @@ class PaneWindows:
     window_seconds: int
     slide_seconds: int
     lateness_seconds: int | None
-    prepare: Callable[[DataFrame, bool], DataFrame]
+    prepare: Callable[[DataFrame], DataFrame]
     order: Sequence[Column] | None = None
     k: int | None = None
 
@@ -127,89 +122,75 @@ class PaneWindows:
         ranked = ", rank int" if self.k else ""
         self.windows = BatchLog(self.spark, f"{self.state_dir}/windows",
                                 f"{cols}{ranked}, {self.key} {key_type}, n long")
-        self.frontiers = BatchLog(self.spark, f"{self.state_dir}/frontiers", "frontier long")
+        self.frontiers = BatchLog(self.spark, f"{self.state_dir}/frontiers", "newest long, frontier long")
 
     def _windows(self, panes: DataFrame, end_after: int | None,
                  end_upto: int | None) -> DataFrame:
         return windows_from_panes(panes, self.key, self.window_seconds, self.slide_seconds,
                                   end_after, end_upto, self.order, self.k)
 
-    def _pane_rows(self, events: DataFrame) -> DataFrame:
-        return (events.groupBy(pane_start(F.col(self.time_col), self.slide_seconds)
-                               .alias("pane_start"), self.key)
-                .agg(F.count(F.lit(1)).alias("c")))
-
-    def _frontiers(self) -> dict[int, int]:
-        """Frontier after each committed batch (read once, then kept up to date)."""
+    def _marks(self) -> dict[int, tuple[int, int | None]]:
+        """Newest pane and frontier of each committed batch (read once, then kept up to date)."""
         if not hasattr(self, "_known"):
-            self._known = {r["batch_id"]: r["frontier"] for r in self.frontiers.read().collect()}
+            self._known = {r["batch_id"]: (r["newest"], r["frontier"])
+                           for r in self.frontiers.read().collect()}
         return self._known
 
-    def _panes_from(self, low: int, batch_id: int | None = None) -> DataFrame:
-        """Written panes starting at or after ``low`` (microseconds).
+    def _frontier(self, before_batch: int | None = None) -> int | None:
+        seen = [f for b, (_, f) in self._marks().items()
+                if f is not None and (before_batch is None or b < before_batch)]
+        return max(seen, default=None)
 
-        Panes emitted by one batch end after the previous frontier and no
-        later than that batch's frontier, so only batches whose frontier is
-        past ``low`` are read: the read stays bounded as the stream runs on.
-        """
-        recent = [b for b, f in self._frontiers().items() if f > low]
-        if batch_id is not None:
-            recent.append(batch_id)
-        return (self.panes.read(batches=recent).drop("batch_id")
-                .where(F.col("pane_start") >= F.lit(low)))
+    def current_panes(self, low: int | None = None, batch_id: int | None = None) -> DataFrame:
+        """``(pane_start, key, c)``: the counts so far of panes from ``low`` (microseconds) on.
 
-    def _frontier_before(self, batch_id: int | None) -> int | None:
-        seen = [f for b, f in self._frontiers().items() if batch_id is None or b < batch_id]
-        return max(seen) if seen else None
+        Only batches that changed such a pane are read, so the read stays
+        bounded as the stream runs on.
+        """
+        batches = [b for b, (newest, _) in self._marks().items() if low is None or newest >= low]
+        rows = self.panes.read(batches={*batches, batch_id})
+        if low is not None:
+            rows = rows.where(F.col("pane_start") >= F.lit(low))
+        return rows.groupBy("pane_start", self.key).agg(F.max("c").alias("c"))
 
     # ------------------------------------------------------------ stream
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        before = self._frontier_before(batch_id)
-        panes = batch.select(F.unix_micros("window.start").alias("pane_start"), self.key,
-                             F.col("c"))
-        if before is not None:
-            # A pane behind the frontier holds only rows later than the allowed
-            # lateness; its windows are already written, so it is dropped whole.
-            panes = panes.where(F.col("pane_start") >= F.lit(before))
+        if self.frontiers.committed(batch_id):
+            return
+        panes = batch.select(F.unix_micros("window.start").alias("pane_start"), self.key, F.col("c"))
         seen = self.panes.append(panes, batch_id, {"newest": F.max("pane_start")})
         newest = (seen["newest"] if "newest" in seen
                   else self.panes.read(batch_id).agg(F.max("pane_start")).first()[0])
-        frontier = before
-        if newest is not None:
-            reached = newest + self.slide_seconds * US
-            frontier = reached if before is None else max(before, reached)
-        if frontier is not None and frontier != before:
-            width = self.window_seconds * US
-            lo = -(2**62) if before is None else before - width
-            needed = (self._panes_from(lo, batch_id)
-                      .where(F.col("pane_start") < F.lit(frontier)))
-            self.windows.append(self._windows(needed, before, frontier), batch_id)
-        if frontier is not None and not self.frontiers.committed(batch_id):
-            self.frontiers.append(self.spark.createDataFrame([(frontier,)], "frontier long"), batch_id)
-            self._frontiers()[batch_id] = frontier
-
-    def run(self, source: DataFrame) -> None:
-        """Consume what ``source`` (a stream) holds now, resuming from the checkpoint."""
+        if newest is None:
+            return
+        before = frontier = self._frontier(batch_id)
+        if self.lateness_seconds is not None:
+            final = newest - self.lateness_seconds * US
+            frontier = final if before is None else max(before, final)
+        if frontier != before:
+            low = None if before is None else before - self.window_seconds * US
+            self.windows.append(self._windows(self.current_panes(low, batch_id), before, frontier), batch_id)
+        self.frontiers.append(self.spark.createDataFrame(
+            [(newest, frontier)], "newest long, frontier long"), batch_id)
+        self._marks()[batch_id] = (newest, frontier)
+
+    def run(self, source: DataFrame, processing_time: str | None = None) -> None:
+        """Consume ``source``, resuming from the checkpoint.
+
+        Takes what is there now, or with ``processing_time`` (the time between
+        micro-batches) keeps running until the query is stopped.
+        """
         lateness = self.lateness_seconds if self.lateness_seconds is not None else 36500 * 86400
-        watermarked = source.withWatermark(self.time_col, f"{lateness} seconds")
-        events = self.prepare(watermarked, True)
+        events = self.prepare(source.withWatermark(self.time_col, f"{lateness} seconds"))
         panes = (events.groupBy(F.window(self.time_col, f"{self.slide_seconds} seconds"), self.key)
                  .agg(F.count(F.lit(1)).alias("c")))
-        run_stream(panes, self._on_batch, f"{self.state_dir}/checkpoint", output_mode="append")
-
-    def drain(self, rows: DataFrame) -> DataFrame:
-        """Every window: those the stream closed plus those still open.
-
-        ``rows`` is the input read as a batch; only rows at or after the
-        frontier are read from it (a pushed-down filter).
-        """
-        frontier = self._frontier_before(None)
-        width = self.window_seconds * US
-        open_rows = rows
-        if frontier is not None:
-            open_rows = rows.where(F.unix_micros(self.time_col) >= F.lit(frontier))
-        open_panes = self._pane_rows(self.prepare(open_rows, False))
-        written = self._panes_from(-(2**62) if frontier is None else frontier - width)
-        tail = self._windows(written.unionByName(open_panes), frontier, None)
-        return self.windows.read().drop("batch_id").unionByName(tail)
+        run_stream(panes, self._on_batch, f"{self.state_dir}/checkpoint", output_mode="update",
+                   processing_time=processing_time)
+
+    def all_windows(self) -> DataFrame:
+        """Every window so far: those written as final and, from the same panes, those still open."""
+        frontier = self._frontier()
+        low = None if frontier is None else frontier - self.window_seconds * US
+        still_open = self._windows(self.current_panes(low), frontier, None)
+        return self.windows.read().drop("batch_id").unionByName(still_open)

@@ -152,3 +152,16 @@ def test_components_resume_after_stop(spark, tmp_path):
     assert [r.number for r in store.completed()] == [0, 1]
     got = {r["id"]: r["component"] for r in G.connected_components(vertices, edges, state_dir=state).collect()}
     assert got == _union_find(pairs, ids)
+
+
+def test_a_state_folder_belongs_to_one_search(spark, tmp_path):
+    import pytest
+
+    from marquee.operators.graph import breadth_first
+
+    edges = spark.createDataFrame([(i, i + 1) for i in range(1, 5)], "src long, dst long")
+    folder = str(tmp_path / "search")
+    assert breadth_first(edges, 1, 4, folder).levels.count() == 5
+    assert breadth_first(edges, 1, 2, folder).levels.count() == 3
+    with pytest.raises(ValueError, match="from vertex 1"):
+        breadth_first(edges, 2, 4, folder)

@@ -80,3 +80,24 @@ def test_load_ratings_report_covers_input(spark, data_dir, duck, tmp_path):
     quarantined = spark.read.parquet(str(tmp_path / "run" / "quarantine")).count()
     assert report["quarantined"] == quarantined
     assert clean.count() == clean.distinct().count()
+
+
+def test_merging_twice_changes_nothing(spark, small_dir, tmp_path):
+    from marquee.plans import ratings as R
+
+    first = sorted(map(tuple, R.upsert_ratings(spark, small_dir, out_dir=str(tmp_path / "t")).collect()))
+    again = sorted(map(tuple, R.upsert_ratings(spark, small_dir, out_dir=str(tmp_path / "t")).collect()))
+    assert first == again and first
+
+
+def test_a_gap_of_a_day_opens_a_session(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from marquee.plans import ratings as R
+
+    rows = [(1, 5, 0), (1, 6, 86399), (1, 6, 86399 + 86400), (1, 7, 86399 + 86400), (2, 5, 7), (2, 5, 7)]
+    (spark.createDataFrame(rows, "user_id long, movie_id long, s long")
+     .select("user_id", "movie_id", F.lit(3.0).alias("rating"), F.timestamp_seconds("s").alias("rated_at"))
+     .write.parquet(str(tmp_path / "ratings.parquet")))
+    got = R.rating_sessions(spark, str(tmp_path)).select("user_id", "n_ratings", "n_movies").collect()
+    assert sorted(map(tuple, got)) == [(1, 2, 2), (1, 2, 2), (2, 1, 1)]

@@ -70,9 +70,9 @@ def test_catalog_quotes_blanks_and_bad_bytes(spark, tmp_path):
 
 def test_piped_catalog(spark, tmp_path):
     # Made-up catalog lines; the second has too few fields.
-    path = write_text(tmp_path / "u.item", ["1|Toy Story (1995)|01-Jan-1995", "2", "3|GoldenEye (1995)"])
+    path = write_text(tmp_path / "u.item", ["1|Paper Moons (1995)|01-Jan-1995", "2", "3|Quiet Harbour (1995)"])
     got = [tuple(r) for r in S.read_piped_catalog(spark, path).orderBy("movie_id").collect()]
-    assert got == [(1, "Toy Story (1995)"), (3, "GoldenEye (1995)")]
+    assert got == [(1, "Paper Moons (1995)"), (3, "Quiet Harbour (1995)")]
 
 
 def test_ratings_csv(spark, tmp_path):

@@ -38,6 +38,7 @@ def stage(tmp_path, data_dir, name, sort_by, parts, first):
 CASES = [
     ("trending_hashtags", "posts", "received_at"),
     ("hashtag_counts_per_minute", "posts", "received_at"),
+    ("trending_hashtags_panes", "posts", "received_at"),
     ("trending_hashtags_arrival", "posts", "received_at"),
     ("trending_movies_stream", "ratings", None),
     ("rating_counts_stream", "ratings", None),
@@ -114,7 +115,46 @@ def test_late_post_is_dropped_consistently(spark, tmp_path):
     duck = duck_for_split(str(tmp_path / "tables"))
     with_late = ST.TRENDING_HASHTAGS_SQL
     without_late = with_late.replace("FROM posts)", "FROM posts WHERE post_id <> 4)")
-    try:
-        assert_same_rows(got, duck.sql(with_late))
-    except AssertionError:
-        assert_same_rows(got, duck.sql(without_late))
+    assert_same_rows(got, duck.sql(without_late))
+
+
+def test_ingest_survives_a_stop_between_its_commits(spark, tmp_path, small_dir, monkeypatch):
+    target, state = stage(tmp_path, small_dir, "posts", "received_at", 2, 1), str(tmp_path / "state")
+    append = ST.BatchLog.append
+
+    def stopped(log, df, batch_id, metrics=None):
+        if "spans" in log.store.state_dir:
+            raise RuntimeError("made-up stop")
+        return append(log, df, batch_id, metrics)
+
+    monkeypatch.setattr(ST.BatchLog, "append", stopped)
+    with pytest.raises(Exception, match="made-up stop"):
+        ST.ingest_posts_stream(spark, target, state_dir=state, max_files_per_trigger=1)
+    monkeypatch.undo()
+    # Every post is delivered again.
+    first = os.path.join(target, "posts.parquet", "part-00000.parquet")
+    shutil.copy(first, first.replace("00000", "00009"))
+    posts = ST.ingest_posts_stream(spark, target, state_dir=state, max_files_per_trigger=1)
+    assert posts.count() == posts.select("post_id").distinct().count() > 0
+
+
+def test_running_table_reads_snapshots(spark, tmp_path, small_dir):
+    from pyspark.sql import functions as F
+
+    from marquee.streaming.sources import read_table_stream
+
+    target = stage(tmp_path, small_dir, "ratings", None, 5, None)
+    folder = str(tmp_path / "state")
+
+    def run():
+        stream = read_table_stream(spark, target, "ratings", 1)
+        return ST._running_table(spark, folder, stream, ["movie_id"], [F.count(F.lit(1)).alias("n")],
+                                 "movie_id long, n long", snapshot_batches=2)
+
+    table = run()
+    updates = ST.BatchLog(spark, f"{folder}/updates", "movie_id long, n long").store.completed()
+    read = {f for f in table.inputFiles()}
+    assert not any(r.path.split("/")[-1] in f for r in updates[:4] for f in read)
+    duck = duck_for_split(target)
+    assert_same_rows(table, duck.sql(ST.RATING_COUNTS_STREAM_SQL))
+    assert_same_rows(run(), duck.sql(ST.RATING_COUNTS_STREAM_SQL))
