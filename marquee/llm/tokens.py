@@ -21,8 +21,7 @@ CACHE_WORDS = 500_000
 BLOCK_CHARS = 1 << 20
 _CUT = re.compile(r"(?= \S)")
 # One word of letters that have a single form, and marks after it that cannot begin a contraction.
-_PLAIN = re.compile(r"( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
-_LOOSE_SPACE = re.compile(r" (?:\s|$)")
+_PLAIN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 def _byte_chars() -> dict[int, int]:
@@ -48,6 +47,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
         self.lowers = self._library(["A"]) == self._library(["a"])
@@ -67,16 +67,19 @@ class WordEncoder:
         Byte-level models take a word as one character for each of its bytes.
         Whether a tokenizer is of that kind is tried on samples first.
         """
-        space, word, marks = piece.groups()
+        key, marks = piece.groups()
         if self.lowers:
-            word = word.lower()
-        key = space + word if space and not self.drops_space else word
+            key = key.lower()
+        if self.drops_space:
+            key = key.lstrip(" ")
         ids = self.words.get(key)
         if ids is None:
             chars = key if key.isascii() else key.encode().decode("latin-1").translate(_BYTE_CHARS)
-            tokens = self.tokenizer.model.tokenize(chars.replace(" ", _SPACE))
+            tokens = self.model.tokenize(chars.replace(" ", _SPACE))
             ids = self.words[key] = array("I", [t.id for t in tokens]).tobytes()
-        return ids + self._other(marks) if marks else ids
+        if marks:
+            ids += self.words.get(marks) or self._other(marks)
+        return ids
 
     def _other(self, piece: str) -> bytes:
         if piece not in self.words:
@@ -86,43 +89,50 @@ class WordEncoder:
     def _new(self, piece: str) -> bytes:
         """The ids of a piece seen for the first time; a line feed between visible characters stands alone."""
         if self.takes_plain:
+            plain = _PLAIN.fullmatch(piece)
+            if plain:
+                return self._plain(plain)
             lines = [_PLAIN.fullmatch(line) for line in piece.split("\n")]
             if all(lines):
                 return self._other("\n").join(map(self._plain, lines))
         return self._library([piece])[0]
 
-    def _pieces(self, text: str) -> tuple[str, list[str]]:
-        """The text up to its first cut, and the pieces after it without their leading space."""
-        if _LOOSE_SPACE.search(text):
-            first, *rest = _CUT.split(text)
-            return first, [piece[1:] for piece in rest]
-        first, *rest = text.split(" ")
-        return first, rest
-
     def blocks(self, text: str) -> Iterator[np.ndarray]:
         """The text's ids as unsigned 32-bit integers, in blocks of bounded size."""
         start = 0
         while start < len(text):
             cut = _CUT.search(text, start + BLOCK_CHARS) if len(text) > start + BLOCK_CHARS else None
             end = cut.start() if cut else len(text)
-            yield np.frombuffer(self._encode(*self._pieces(text[start:end])), dtype="<u4")
+            yield np.frombuffer(self._encode(text[start:end]), dtype="<u4")
             start = end
 
-    def _encode(self, first: str, rest: list[str]) -> bytes:
+    def _encode(self, text: str) -> bytes:
         if len(self.known) > CACHE_WORDS:
             self.known.clear()
         if len(self.words) > CACHE_WORDS:
             self.words.clear()
-        found = [self._new(first), *map(self.known.get, rest)]
-        try:
-            return b"".join(found)
-        except TypeError:  # some pieces are new
-            for i, piece in enumerate(rest, 1):
-                if found[i] is None:
-                    if piece not in self.known:
-                        self.known[piece] = self._new(" " + piece)
-                    found[i] = self.known[piece]
-            return b"".join(found)
+        first, *rest = text.split(" ")
+        found = self._known(rest)
+        if found is None:  # some spaces have no visible character after them
+            first, *rest = _CUT.split(text)
+            found = self._known([piece[1:] for piece in rest], cut=True)
+        return self._new(first) + b"".join(found)
+
+    def _known(self, pieces: list[str], cut: bool = False) -> list[bytes] | None:
+        """The ids of ``pieces``, each after a space; None if one begins with white space or is empty.
+
+        With ``cut``, all are known to begin with a visible character.
+        """
+        found = list(map(self.known.get, pieces))
+        for i, ids in enumerate(found):
+            if ids is None:
+                piece = pieces[i]
+                if not cut and (not piece or piece[0].isspace()):
+                    return None
+                if piece not in self.known:
+                    self.known[piece] = self._new(" " + piece)
+                found[i] = self.known[piece]
+        return found
 
     def encode(self, text: str | None, end_id: int | None = None) -> np.ndarray:
         """All ids of a text (none for null), then ``end_id`` if there is one."""

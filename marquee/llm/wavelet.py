@@ -43,7 +43,7 @@ class WaveletMatrix:
             ones = (ids & ids.dtype.type(1 << digits - 1 - i)) != 0
             packed = np.packbits(ones, bitorder="little")
             planes[i].view(np.uint8)[:len(packed)] = packed
-            ids = np.concatenate([np.compress(~ones, ids), np.compress(ones, ids)])
+            ids = np.concatenate([ids.take(np.flatnonzero(~ones)), ids.take(np.flatnonzero(ones))])
         return cls(planes, len(ids))
 
     def to_bytes(self) -> bytes:
