@@ -80,15 +80,33 @@ def test_ml_fit_matches_closed_form(spark, data_dir):
 
 def test_recommendations_are_ranked_and_complete(spark, data_dir):
     recs = RC.user_recommendations(spark, data_dir).collect()
-    assert [r["rank"] for r in recs] == list(range(1, 11)) or len(recs) == 0
+    rated = spark.read.parquet(f"{data_dir}/ratings.parquet").where("user_id = 1 and rating is not null")
+    assert sorted(r["rank"] for r in recs) == ([] if rated.isEmpty() else list(range(1, 11)))
     scores = [r["score"] for r in sorted(recs, key=lambda r: r["rank"])]
     assert scores == sorted(scores, reverse=True)
 
 
-def test_holdout_error_beats_mean(spark, data_dir):
-    row = RC.als_holdout_error(spark, data_dir).first()
+def test_every_user_gets_ranked_recommendations(spark, small_dir):
+    recs = RC.recommendations_all_users(spark, small_dir, k=3, rank=4, iterations=3).collect()
+    rated = spark.read.parquet(f"{small_dir}/ratings.parquet").where("rating is not null")
+    titles = {r["movie_id"]: r["title"] for r in spark.read.parquet(f"{small_dir}/movies.parquet").collect()}
+    per_user = {}
+    for r in sorted(recs, key=lambda r: (r["user_id"], r["rank"])):
+        assert r["title"] == titles.get(r["movie_id"])
+        per_user.setdefault(r["user_id"], []).append((r["rank"], -r["score"]))
+    assert set(per_user) == {r["user_id"] for r in rated.select("user_id").distinct().collect()}
+    assert all([n for n, _ in rows] == [1, 2, 3] and rows == sorted(rows, key=lambda x: x[1])
+               for rows in per_user.values())
+
+
+def test_holdout_error_beats_mean(spark, tmp_path):
+    # Made-up ratings that follow from one trait of the user and one of the movie.
+    rows = [(u, m, float((1 + u % 3) * (1 + m % 2))) for u in range(40) for m in range(30)]
+    (spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+     .selectExpr("*", "timestamp'2020-01-01' AS rated_at").write.parquet(str(tmp_path / "ratings.parquet")))
+    row = RC.als_holdout_error(spark, str(tmp_path)).first()
     assert row["train_rows"] > row["test_rows"] > 0
-    assert row["rmse"] < row["baseline_rmse"] * 1.2
+    assert row["rmse"] < row["baseline_rmse"] / 2
 
 
 def test_recommendation_scores_are_factor_products(spark, data_dir):
