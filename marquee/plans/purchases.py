@@ -89,7 +89,7 @@ FROM purchases WHERE amount IS NOT NULL GROUP BY product_id
 
 def approx_spend_quantiles(spark: SparkSession, data_dir: str,
                            probabilities: tuple[float, ...] = (0.5, 0.9, 0.99),
-                           accuracy: int = 10_000) -> DataFrame:
+                           accuracy: int = 1_000) -> DataFrame:
     """Approximate quantiles of customer totals, one row per probability.
 
     The quantile sketch is merged from per-task summaries; its rank error is
