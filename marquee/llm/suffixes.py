@@ -14,7 +14,9 @@ keep nearly all suffixes out of it without missing one that repeats:
     of a few starts. A block goes on if the bytes that all its strings share are
     found in another block too.
 
-The suffixes of the blocks that are left are sorted in runs. An entry of a run says
+Where very many blocks share those bytes, as around a passage that much of the
+corpus quotes, Spark counts their single strings by a 128-bit hash, so that no task
+has to hold them together. The suffixes of all other blocks are sorted in runs. An entry of a run says
 how many bytes it shares with the entry before it; the text it is cut from travels
 once for each block. Loser trees merge the runs and compare two suffixes only from
 where their known common prefix ends.
@@ -37,6 +39,8 @@ from marquee.llm.common import slices, text_key, written
 LENGTH = 200
 # Starts that a block holds at most, and blocks whose suffixes a task sorts and merges at a time.
 BLOCK_STARTS, RUN_BLOCKS, BUCKET_BLOCKS = 16, 16_384, 20_000
+# Blocks with the same middle are merged up to this part of a bucket, which keeps all buckets near their size.
+MIDDLE_SHARE = 16
 _DOC = ["doc_id", "text_key"]
 _PART_BYTES = 1 << 20
 _PLACE = np.uint64((1 << 21) - 1)
@@ -110,14 +114,14 @@ def _texts(docs: DataFrame) -> DataFrame:
                        F.col("text").cast("binary").alias("text"))
 
 
-def _repeated(rows: DataFrame, key: str) -> DataFrame:
-    """The stored ``rows`` whose ``key`` is found in more than one of them.
+def _repeated(rows: DataFrame, *keys: str) -> DataFrame:
+    """The stored ``rows`` whose ``keys`` are found in more than one of them; ``found`` says in how many.
 
     The keys are counted and stored first: a join of two stored tables is one
     whose frequent keys Spark can split.
     """
-    again = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(key)
-    return rows.join(written(again, f"repeated-{key}"), key, "left_semi")
+    again = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("found")).where("found > 1")
+    return rows.join(written(again, f"repeated-{keys[0]}"), [*keys])
 
 
 _BLOCK = "doc_id long, text_key long, start long, middle long, text binary"
@@ -305,18 +309,31 @@ def _merged(runs: DataFrame, length: int) -> DataFrame:
     return runs.groupBy("bucket").applyInArrow(combine, _REPEATED)
 
 
+def _counted(blocks: DataFrame, length: int) -> DataFrame:
+    """The starts in ``blocks`` whose ``length`` bytes are found at another start too."""
+    offsets = F.sequence(F.lit(0), F.octet_length("text") - length)
+    string = F.substring("text", F.col("offset") + 1, F.lit(length))
+    strings = (blocks.select(*_DOC, "start", "text", F.explode(offsets).alias("offset"))
+               .select(*_DOC, (F.col("start") + F.col("offset")).alias("start"),
+                       F.xxhash64(string).alias("string"), F.xxhash64(F.lit(1), string).alias("check")))
+    return _repeated(strings, "string", "check").select(*_DOC, "start", F.lit(1).alias("n"))
+
+
 def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``(doc_id, text_key, start, n)``: stretches of starts whose ``length`` bytes are found elsewhere."""
-    strips = written(_repeated(written(_all_strips(docs, length), "all-strips"), "core"), "strips")
+    strips = written(_repeated(written(_all_strips(docs, length), "all-strips"), "core").drop("found"), "strips")
     kinds = written(strips.groupBy("core", "strip").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct(*_DOC, "start", "n", "ahead")).alias("first")),
         "strip-kinds")
     whole = strips.join(kinds.where("copies > 1"), ["core", "strip"], "left_semi")
     unlike = _repeated(kinds.select("core", "first"), "core").select("first.*")
     blocks = written(_repeated(written(_blocks(docs, unlike, length), "all-blocks"), "middle"), "blocks")
-    buckets = -(-blocks.count() // BUCKET_BLOCKS) or 1
-    parts = _merged(_sorted_runs(blocks, buckets, length), length)
-    return whole.select(*_DOC, "start", "n").unionByName(parts)
+    common = F.col("found") > BUCKET_BLOCKS // MIDDLE_SHARE
+    merged = blocks.where(~common)
+    buckets = -(-merged.count() // BUCKET_BLOCKS) or 1
+    parts = _merged(_sorted_runs(merged, buckets, length), length)
+    return (whole.select(*_DOC, "start", "n").unionByName(parts)
+            .unionByName(_counted(blocks.where(common), length)))
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:

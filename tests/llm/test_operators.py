@@ -114,6 +114,25 @@ def test_repeated_passages(docs, empty):
     assert suffixes.without_repeats(empty).count() == 0
 
 
+def test_passage_quoted_by_most_documents_fills_no_bucket(spark, monkeypatch):
+    draw, sizes, merged = random.Random(11), [], suffixes._merged
+    passage = " ".join(draw.choices(WORDS, k=60))
+    # Made-up texts around one passage; a few also share the words next to it.
+    rows = [(i, f"{draw.getrandbits(400):x} {passage[:280]}{'same end' if i % 9 == 0 else ''} {draw.getrandbits(400):x}")
+            for i in range(300)]
+
+    def measured(runs, length):
+        sizes.extend(r["n"] for r in runs.groupBy("bucket").agg(F.sum(F.size("blocks")).alias("n")).collect())
+        return merged(runs, length)
+
+    monkeypatch.setattr(suffixes, "BUCKET_BLOCKS", 64)
+    monkeypatch.setattr(suffixes, "_merged", measured)
+    found = suffixes.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = {r["doc_id"]: (r["n_bytes"], r["n_bytes"] - len(r["kept"]), len(r["removed"]), bytes(r["kept"])) for r in found}
+    assert got == brute.repeated_bytes(rows)
+    assert max(sizes, default=0) <= 2 * 64
+
+
 def test_merge_orders_suffixes():
     texts = [b"banana bandana", b"bandana banana", b"an an an an an"]
     runs = [suffixes.Run.of([t], 6) for t in texts]
