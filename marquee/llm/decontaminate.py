@@ -132,22 +132,47 @@ def phrase_matches(postings: DataFrame, passages: Passages) -> DataFrame:
             .select(*_DOC, "item", "item_id", "first", "last"))
 
 
+def _near_starts(postings: DataFrame, passages: Passages, min_share: float) -> DataFrame:
+    """``(document, item, start)`` where one of a passage's rarest terms says it would begin.
+
+    Terms that no document has come first in that order. So many terms are taken
+    that a text without any of them has less than ``min_share`` of the passage.
+    """
+    counts = postings.where("term is not null").groupBy("term", "single").agg(F.count(F.lit(1)).alias("n"))
+    ranked = passages.terms.join(counts, ["term", "single"], "left")
+    rarest = Window.partitionBy("item").orderBy(F.coalesce("n", F.lit(0)), "at")
+    anchors = (ranked.withColumn("rank", F.row_number().over(rarest))
+               .where(F.col("rank") <= F.col("n_terms") - F.floor(F.col("n_terms") * min_share) + 1)
+               .where("n is not null").select("item", "single", "at", "term"))
+    return (postings.join(anchors, ["term", "single"])
+            .select(*_DOC, "item", (F.col("place") - F.col("at")).alias("start")).distinct())
+
+
 def proximity_matches(postings: DataFrame, passages: Passages, slack: int = 3,
                       min_share: float = 0.5) -> DataFrame:
     """``(doc_id, text_key, item, item_id, start, share)``: passages found near to word for word.
 
     ``share`` is the part of a passage's terms that lie within ``slack`` words
-    of where they would be if the passage began at ``start``.
+    of where they would be if the passage began at ``start``. A start that a
+    term gives is moved by up to ``slack`` words to where the share is largest.
     """
-    starts = _starts(postings, passages).alias("s").join(passages.terms.alias("t"), "item")
+    starts = _near_starts(postings, passages, min_share).alias("s").join(passages.terms.alias("t"), "item")
     places = postings.where("term is not null").alias("p")
+    off = F.col("p.place") - F.col("start") - F.col("at")
     near = starts.join(places, (F.col("s.doc_id").eqNullSafe(F.col("p.doc_id")))
                        & (F.col("s.text_key") == F.col("p.text_key"))
                        & (F.col("t.term") == F.col("p.term")) & (F.col("t.single") == F.col("p.single"))
-                       & (F.abs(F.col("p.place") - F.col("start") - F.col("at")) <= slack), "left_semi")
-    return (near.groupBy(*_DOC, "item", "item_id", "start", "n_terms")
-            .agg((F.count(F.lit(1)) / F.first("n_terms")).alias("share"))
-            .where(F.col("share") >= min_share).drop("n_terms"))
+                       & (F.abs(off) <= 2 * slack))
+    moves = F.sequence(F.greatest(off - slack, F.lit(-slack)), F.least(off + slack, F.lit(slack)))
+    passage = [F.col("s.doc_id"), F.col("s.text_key"), "item", "item_id", "start"]
+    shares = (near.select(*passage, "n_terms", "at", F.explode(moves).alias("move")).distinct()
+              .groupBy(*_DOC, "item", "item_id", "start", "n_terms", "move")
+              .agg((F.count(F.lit(1)) / F.col("n_terms")).alias("share"))
+              .where(F.col("share") >= min_share))
+    best = F.max(F.struct("share", (-F.abs("move")).alias("nearness"), "move")).alias("best")
+    return (shares.groupBy(*_DOC, "item", "item_id", "start").agg(best)
+            .select(*_DOC, "item", "item_id", (F.col("start") + F.col("best.move")).alias("start"), "best.share")
+            .distinct())
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS,

@@ -88,6 +88,15 @@ def test_proximity(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(1, "7")}
 
 
+def test_proximity_finds_an_edit_in_the_middle(spark):
+    passage = [f"w{i}" for i in range(20)]
+    edited = " ".join([*passage[:10], "changed", *passage[11:]])
+    docs = spark.createDataFrame([(1, f"before it {edited} after"), (2, " ".join(passage[:8]))], "doc_id long, text string")
+    passages = decontaminate.Passages(spark.createDataFrame([(7, " ".join(passage))], "item_id long, text string"))
+    found = decontaminate.proximity_matches(decontaminate.index(docs, passages), passages).collect()
+    assert [(r["doc_id"], r["item_id"], r["start"], r["share"]) for r in found] == [(1, "7", 2, 17 / 19)]
+
+
 def test_near_duplicates(docs, empty):
     got = {r["doc_id"]: (r["fingerprint"] % 2**64, r["component_id"])
            for r in simhash.near_duplicate_groups(docs).collect()}
