@@ -12,7 +12,7 @@ import json
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.common import slices, written
@@ -56,42 +56,76 @@ def schema_faults(value, schema: dict, path: str = "arguments") -> list[str]:
 
 
 def link(messages: DataFrame) -> DataFrame:
-    """One row for each call id of a conversation, with its first call and first result.
+    """Every call with its result, and a row of its own for each result without a call.
 
     ``messages`` has ``conv_id, turn, role, text``, ``calls`` (an array of
     ``id, name, arguments``) and ``call_id``, which a ``tool`` message answers.
-    Calls and results without an id cannot be linked and are left out.
+    An id may be used again: a result belongs to the latest turn before it that
+    calls with its id, and the results of a turn's calls come in their order.
+    Calls and results without an id cannot be linked and stay alone.
     """
+    same_id, one = Window.partitionBy(*_CALL), F.lit(1)
+    linkable = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
     calls = (messages.select("conv_id", "turn", F.posexplode("calls").alias("place", "call"))
-             .groupBy("conv_id", F.col("call.id").alias("call_id"))
-             .agg(F.min(F.struct("turn", "place", "call.name", "call.arguments")).alias("call"),
-                  F.count(F.lit(1)).alias("n_calls")))
-    results = (messages.where(F.col("role") == "tool").groupBy(*_CALL)
-               .agg(F.min(F.struct("turn", "text")).alias("result"), F.count(F.lit(1)).alias("n_results")))
-    return calls.where("call_id is not null").join(results.where("call_id is not null"), _CALL, "full")
-
-
-def steps(calls: DataFrame) -> DataFrame:
-    """``(conv_id, call_id, step)``: 0 without references, else one more than the latest call referred to.
+             .select("conv_id", F.col("call.id").alias("call_id"), F.col("turn").alias("asked"),
+                     F.struct("turn", "place", "call.name", "call.arguments").alias("call")))
+    results = (messages.where(F.col("role") == "tool")
+               .select(*_CALL, "turn", F.struct("turn", "text").alias("result")))
+    asked = calls.where(linkable).select(*_CALL, F.col("asked").alias("turn"), "asked").distinct()
+    answers = (results.where(linkable).unionByName(asked, allowMissingColumns=True)
+               .withColumn("asked", F.last("asked", ignorenulls=True).over(
+                   same_id.orderBy("turn", F.col("result").isNotNull())))
+               .where("result is not null"))
+    in_turn = Window.partitionBy(*_CALL, "asked")
+    calls_in_order = (calls.where(linkable).withColumn("use", F.row_number().over(in_turn.orderBy("call")))
+                      .withColumn("n_calls", F.count(one).over(same_id)))
+    answers = (answers.withColumn("use", F.row_number().over(in_turn.orderBy("result")))
+               .withColumn("n_results", F.count(one).over(same_id)).drop("turn"))
+    linked = calls_in_order.join(answers, [*_CALL, "asked", "use"], "full").drop("asked", "use")
+    return (linked.unionByName(calls.where(~linkable).drop("asked"), allowMissingColumns=True)
+            .unionByName(results.where(~linkable).drop("turn"), allowMissingColumns=True))
+
+
+def references(linked: DataFrame) -> DataFrame:
+    """``(row, needed)``: the rows of the calls that each call's arguments refer to, null if unknown.
+
+    Where an id is used again, the latest call up to the referring one's turn
+    is meant, or else the first after it. A call means itself only if no
+    earlier one has its id.
+    """
+    known = linked.where("call is not null")
+    at = [F.col("call.turn").alias("turn"), F.col("call.place").alias("place")]
+    named = known.select("row", "conv_id", F.col("call_id").alias("own"), *at, F.explode(F.array_distinct(
+        F.regexp_extract_all("call.arguments", F.lit(_REFERENCE), 1))).alias("call_id"))
+    # A reference to another id stands behind all calls of its turn, one to its own id just before its call.
+    named = named.select("row", *_CALL, "turn", F.when(F.col("own").eqNullSafe(F.col("call_id")), F.col("place"))
+                         .otherwise(F.lit((1 << 31) - 1)).alias("place"))
+    called = known.where("conv_id is not null and call_id is not null").select(
+        *_CALL, *at, F.col("row").alias("needed"))
+    order = Window.partitionBy(*_CALL).orderBy("turn", "place", F.col("needed").isNotNull(), "needed")
+    before = F.last("needed", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    after = F.first("needed", ignorenulls=True).over(order.rowsBetween(0, Window.unboundedFollowing))
+    return (named.unionByName(called, allowMissingColumns=True)
+            .select("row", F.coalesce(before, after).alias("needed")).where("row is not null"))
+
+
+def steps(linked: DataFrame, needs: DataFrame) -> DataFrame:
+    """``(row, step)``: 0 without references, else one more than the latest call referred to.
 
     Takes a round for each step. Calls that refer to each other in a circle,
     and those that wait for them, get no row. References to unknown calls are
     ignored here.
     """
-    known = calls.where("call is not null")
-    needs = known.select(*_CALL, F.explode(F.array_distinct(
-        F.regexp_extract_all("call.arguments", F.lit(_REFERENCE), 1))).alias("needed"))
-    needs = written(needs.join(known.select("conv_id", F.col("call_id").alias("needed")),
-                               ["conv_id", "needed"], "left_semi"), "call-needs")
-    rounds = [written(known.select(*_CALL).join(needs, _CALL, "left_anti")
+    needs = needs.where("needed is not null")
+    rounds = [written(linked.where("call is not null").select("row").join(needs, "row", "left_anti")
                       .withColumn("step", F.lit(0)), "call-steps")]
     while True:
         done = reduce(DataFrame.unionByName, rounds)
-        ready = (needs.join(done, _CALL, "left_anti")
-                 .join(done.withColumnRenamed("call_id", "needed"), ["conv_id", "needed"], "left")
-                 .groupBy(*_CALL).agg(F.every(F.col("step").isNotNull()).alias("all_done"),
-                                      (F.max("step") + 1).alias("step"))
-                 .where("all_done").select(*_CALL, "step"))
+        ready = (needs.join(done, "row", "left_anti")
+                 .join(done.withColumnRenamed("row", "needed"), "needed", "left")
+                 .groupBy("row").agg(F.every(F.col("step").isNotNull()).alias("all_done"),
+                                     (F.max("step") + 1).alias("step"))
+                 .where("all_done").select("row", "step"))
         ready = written(ready, "call-steps")
         if ready.isEmpty():
             return done
@@ -99,22 +133,19 @@ def steps(calls: DataFrame) -> DataFrame:
 
 
 def tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
-    """``(conv_id, call_id, turn, place, step, faults, json)`` for each call id of a conversation.
+    """``(conv_id, call_id, turn, place, step, faults, json)`` for each call, and each result without one.
 
     Sorted by ``step, turn, place``, a conversation's calls stand after those
     whose results they use. ``tools`` holds ``name`` and ``schema`` (JSON) of the
-    callable tools, a short list. ``faults`` says what is wrong: a missing call
+    callable tools, a short list. ``faults`` says what is wrong: a missing id, call
     or result, an id used twice, a circle, an unknown tool or reference, or
     arguments that are not JSON or do not fit the schema.
     """
     schemas = {row["name"]: json.loads(row["schema"]) for row in tools.select("name", "schema").collect()}
-    linked = written(link(messages), "linked-calls")
-    known = linked.where("call is not null").select("conv_id", F.col("call_id").alias("needed"))
-    unknown = (linked.select(*_CALL, F.explode(F.array_distinct(F.regexp_extract_all(
-        "call.arguments", F.lit(_REFERENCE), 1))).alias("needed"))
-        .join(known, ["conv_id", "needed"], "left_anti")
-        .groupBy(*_CALL).agg(F.count(F.lit(1)).alias("n_unknown")))
-    rows = linked.join(steps(linked), _CALL, "left").join(unknown, _CALL, "left")
+    linked = written(link(messages).withColumn("row", F.monotonically_increasing_id()), "linked-calls")
+    needs = written(references(linked), "call-needs")
+    unknown = needs.where("needed is null").groupBy("row").agg(F.count(F.lit(1)).alias("n_unknown"))
+    rows = linked.join(steps(linked, needs), "row", "left").join(unknown, "row", "left")
 
     def serialised(batches):
         for batch in batches:
@@ -122,6 +153,8 @@ def tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
                 out = []
                 for row in part.to_pylist():
                     call, result, faults = row["call"], row["result"], []
+                    if row["call_id"] is None:
+                        faults.append("no id")
                     if not call:
                         faults.append("no call")
                     if not result:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 
@@ -253,6 +254,26 @@ def test_tool_calls(spark):
     assert got["a"]["json"] == '{"arguments":{"x":1},"id":"a","name":"add","result":"ra"}'
 
 
+def test_tool_calls_whose_ids_restart(spark):
+    # Made-up conversation: x is called in three turns, the first time without a result; one call and one result lack an id.
+    def call(call_id, n):
+        return [(call_id, "add", n)]
+
+    rows = [(1, 0, "assistant", None, call("x", "0"), None), (1, 1, "assistant", None, call("x", "1"), None),
+            (1, 2, "tool", "r1", None, "x"), (1, 3, "assistant", None, call("x", '{"$ref": "x"}') + call("x", "4"), None),
+            (1, 4, "tool", "r3", None, "x"), (1, 5, "tool", "r4", None, "x"), (1, 6, "tool", "extra", None, "x"),
+            (1, 7, "assistant", None, call(None, "7"), None), (1, 8, "tool", "r8", None, None)]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, "
+                                           "calls array<struct<id:string,name:string,arguments:string>>, call_id string")
+    found = toolcalls.tool_calls(messages, spark.createDataFrame([("add", "{}")], "name string, schema string")).collect()
+    got = {(r["turn"], r["place"], json.loads(r["json"])["result"]): (r["step"], r["faults"]) for r in found}
+    twice = "id used twice"
+    assert len(found) == 7 and got == {
+        (0, 0, None): (0, ["no result", twice]), (1, 0, "r1"): (0, [twice]), (3, 0, "r3"): (1, [twice]),
+        (3, 1, "r4"): (0, [twice]), (None, None, "extra"): (None, ["no call", twice]),
+        (7, 0, None): (0, ["no id", "no result"]), (None, None, "r8"): (None, ["no id", "no call"])}
+
+
 def test_rows_that_share_an_id(spark):
     text = DOCS[28][1]
     docs = spark.createDataFrame([(1, text), (1, text), (1, "other text"), (None, text), (None, None)],
