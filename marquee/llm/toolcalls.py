@@ -9,7 +9,11 @@ result are written as canonical JSON: sorted keys, no spaces, UTF-8.
 from __future__ import annotations
 
 import json
+import math
+import re
+from fractions import Fraction
 from functools import reduce
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -27,34 +31,162 @@ def canonical(value) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
+# JSON schema keywords by what they hold: schemas by name, a list of schemas, one schema, or plain values.
+_BY_NAME = {"properties", "patternProperties", "dependentSchemas", "$defs", "definitions"}
+_LISTS, _ONE = {"allOf", "anyOf", "oneOf", "prefixItems"}, {
+    "items", "additionalItems", "additionalProperties", "propertyNames", "contains", "not", "if", "then", "else"}
+_VALUES = {"type", "enum", "const", "required", "dependentRequired", "minimum", "maximum", "exclusiveMinimum",
+           "exclusiveMaximum", "multipleOf", "minLength", "maxLength", "pattern", "minItems", "maxItems", "uniqueItems",
+           "minContains", "maxContains", "minProperties", "maxProperties", "$ref",
+           "title", "description", "default", "examples", "deprecated", "readOnly", "writeOnly", "$schema", "$id",
+           "$comment"}
+_LIMITS = [("minimum", "maximum", "value"), ("minLength", "maxLength", "length"),
+           ("minItems", "maxItems", "number of items"), ("minProperties", "maxProperties", "number of properties")]
+
+
+def _pattern(text: str) -> re.Pattern:
+    """A schema's pattern; its ``$`` is the very end of a text, and its classes are ASCII."""
+    ends = re.sub(r"\\.|\[(?:\\.|[^\]\\])*\]|\$", lambda m: r"\Z" if m[0] == "$" else m[0], text)
+    return re.compile(ends, re.ASCII)
+
+
+def _target(root, reference: str):
+    """The part of the schema ``root`` that a reference within it points to."""
+    if reference != "#" and not reference.startswith("#/"):
+        raise KeyError(reference)
+    for name in unquote(reference).split("/")[1:]:
+        name = name.replace("~1", "/").replace("~0", "~")
+        root = root[int(name)] if isinstance(root, list) else root[name]
+    return root
+
+
+def _unchecked(schema, root) -> set[str]:
+    """Keywords of a schema and its parts that :func:`schema_faults` cannot check."""
+    if not isinstance(schema, dict):
+        return set()
+    found = set(schema) - _BY_NAME - _LISTS - _ONE - _VALUES
+    for key, read in (("$ref", lambda x: _target(root, x)), ("pattern", _pattern),
+                      ("patternProperties", lambda x: [*map(_pattern, x)])):
+        try:
+            read(schema[key]) if key in schema else None
+        except (re.error, LookupError, ValueError, TypeError):
+            found.add(key)
+    parts = [p for k in _BY_NAME & set(schema) for p in schema[k].values()]
+    for key in (_LISTS | _ONE) & set(schema):
+        parts += schema[key] if isinstance(schema[key], list) else [schema[key]]
+    return found.union(*(_unchecked(p, root) for p in parts))
+
+
+def _plain(value):
+    """``value`` in a form that is equal where JSON values are: 1 equals 1.0 but not true."""
+    if isinstance(value, dict):
+        return {k: _plain(v) for k, v in value.items()}
+    return [_plain(v) for v in value] if isinstance(value, list) else (bool, value) if isinstance(value, bool) else value
+
+
 def schema_faults(value, schema: dict, path: str = "arguments") -> list[str]:
-    """Where ``value`` departs from a JSON schema's types, enums, properties and items.
+    """Where ``value`` departs from a JSON schema.
 
-    A reference to another call's result stands for any value.
+    A reference to another call's result stands for any value. A schema with
+    keywords that are not known here, ``format`` among them, is reported as not
+    checkable, and only what its other keywords rule out is reported with it.
     """
-    if isinstance(value, dict) and set(value) == {"$ref"}:
+    unchecked = sorted(_unchecked(schema, schema))
+    try:
+        faults = _faults(value, schema, path, schema, not unchecked)
+    except RecursionError:
+        unchecked, faults = ["$ref"], []
+    return [f"schema is not checkable: {', '.join(unchecked)}"] * bool(unchecked) + faults
+
+
+def _faults(value, schema, path: str, root, whole: bool) -> list[str]:
+    """Without ``whole``, keywords that ask whether a value fits another schema are left out."""
+    if isinstance(value, dict) and set(value) == {"$ref"} or schema is True:
         return []
+    if schema is False:
+        return [f"{path} is not allowed"]
+
+    def check(part, by, at=path):
+        return _faults(part, by, at, root, whole)
+
     kinds = schema.get("type", [])
     kinds = [kinds] if isinstance(kinds, str) else kinds
     if kinds and not any(isinstance(value, _TYPES[k]) and (k == "boolean" or not isinstance(value, bool))
                          for k in kinds):
         return [f"{path} is not {' or '.join(kinds)}"]
     faults = []
-    if "enum" in schema and value not in schema["enum"]:
+    if "enum" in schema and _plain(value) not in map(_plain, schema["enum"]):
         faults.append(f"{path} is not one of the allowed values")
+    if "const" in schema and _plain(value) != _plain(schema["const"]):
+        faults.append(f"{path} is not the allowed value")
+    number = isinstance(value, (int, float)) and not isinstance(value, bool)
+    sizes = [value if number else None, *(len(value) if isinstance(value, k) else None for k in (str, list, dict))]
+    for size, (least, most, what) in zip(sizes, _LIMITS):
+        if size is not None and size < schema.get(least, size):
+            faults.append(f"{path} has a {what} below {schema[least]}")
+        if size is not None and size > schema.get(most, size):
+            faults.append(f"{path} has a {what} above {schema[most]}")
+    if number:
+        low, high, step = (schema.get(k) for k in ("exclusiveMinimum", "exclusiveMaximum", "multipleOf"))
+        # Older schemas say true here and give the bound as minimum or maximum.
+        low, high = (schema.get(k) if x is True else None if x is False else x
+                     for x, k in ((low, "minimum"), (high, "maximum")))
+        if low is not None and value <= low or high is not None and value >= high:
+            faults.append(f"{path} is not within its exclusive bounds")
+        if step is not None and (not math.isfinite(value) or Fraction(str(value)) % Fraction(str(step))):
+            faults.append(f"{path} is not a multiple of {step}")
+    if isinstance(value, str) and "pattern" in schema and not _matches(schema["pattern"], value):
+        faults.append(f"{path} does not match its pattern")
     if isinstance(value, dict):
-        known = schema.get("properties", {})
-        faults += [f"{path}.{name} is missing" for name in schema.get("required", []) if name not in value]
+        known, patterns = schema.get("properties", {}), schema.get("patternProperties", {})
+        needed = [*schema.get("required", []), *(n for k, names in schema.get("dependentRequired", {}).items()
+                                                 if k in value for n in names)]
+        faults += [f"{path}.{name} is missing" for name in dict.fromkeys(needed) if name not in value]
         for name, part in sorted(value.items()):
-            if name in known:
-                faults += schema_faults(part, known[name], f"{path}.{name}")
-            elif schema.get("additionalProperties") is False:
+            own = [known[k] for k in (name,) if k in known] + [s for p, s in patterns.items() if _matches(p, name)]
+            other = schema.get("additionalProperties", True)
+            if not own and other is False:
                 faults.append(f"{path}.{name} is unknown")
-    if isinstance(value, list) and "items" in schema:
-        faults += [f for i, part in enumerate(value) for f in schema_faults(part, schema["items"], f"{path}[{i}]")]
+            else:
+                faults += [f for s in own or [other] for f in check(part, s, f"{path}.{name}")]
+            faults += check(name, schema.get("propertyNames", True), f"{path}: the name {name}")
+        faults += [f for k, s in schema.get("dependentSchemas", {}).items() if k in value for f in check(value, s)]
+    if isinstance(value, list):
+        first, rest = schema.get("prefixItems", []), schema.get("items", True)
+        if isinstance(rest, list):
+            first, rest = rest, schema.get("additionalItems", True)
+        for i, part in enumerate(value):
+            faults += check(part, first[i] if i < len(first) else rest, f"{path}[{i}]")
+        plain = [_plain(v) for v in value] if schema.get("uniqueItems") else []
+        if any(v in plain[:i] for i, v in enumerate(plain)):
+            faults.append(f"{path} has an item twice")
+        if whole and "contains" in schema:
+            fit = sum(not check(v, schema["contains"]) for v in value)
+            if not schema.get("minContains", 1) <= fit <= schema.get("maxContains", fit):
+                faults.append(f"{path} has {fit} items of the kind it must contain")
+    if "$ref" in schema and (whole or not _unchecked({"$ref": schema["$ref"]}, root)):
+        faults += check(value, _target(root, schema["$ref"]))
+    faults += [f for s in schema.get("allOf", []) for f in check(value, s)]
+    if whole:
+        if "anyOf" in schema and all(check(value, s) for s in schema["anyOf"]):
+            faults.append(f"{path} fits none of its schemas")
+        if "oneOf" in schema and (fit := sum(not check(value, s) for s in schema["oneOf"])) != 1:
+            faults.append(f"{path} fits {fit} of its schemas instead of one")
+        if "not" in schema and not check(value, schema["not"]):
+            faults.append(f"{path} fits a schema that it must not fit")
+        if "if" in schema:
+            faults += check(value, schema.get("else" if check(value, schema["if"]) else "then", True))
     return faults
 
 
+def _matches(pattern: str, text: str) -> bool:
+    """Whether ``text`` matches; one that cannot be read, and is reported as such, rules nothing out."""
+    try:
+        return bool(_pattern(pattern).search(text))
+    except re.error:
+        return True
+
+
 def link(messages: DataFrame) -> DataFrame:
     """Every call with its result, and a row of its own for each result without a call.
 

@@ -254,6 +254,25 @@ def test_tool_calls(spark):
     assert got["a"]["json"] == '{"arguments":{"x":1},"id":"a","name":"add","result":"ra"}'
 
 
+@pytest.mark.parametrize("schema, good, bad", [
+    ({"minimum": 1, "maximum": 3}, [1, 3, "x"], [0, 4]), ({"exclusiveMinimum": 1, "multipleOf": 0.1}, [1.1], [1, 1.15]),
+    ({"minimum": 1, "exclusiveMinimum": True, "multipleOf": 2}, [2], [1, 3, float("inf")]),
+    ({"const": 1}, [1, 1.0], [True, 2]), ({"pattern": "^a[$]?$"}, ["a", "a$", 5], ["ab", "a\n"]),
+    ({"minLength": 2, "maxLength": 3}, ["ab"], ["a", "abcd"]), ({"enum": [0, "a"]}, [0, "a"], [False]),
+    ({"minItems": 1, "maxItems": 2, "uniqueItems": True}, [[1], [1, True]], [[], [1, 1], [1, 2, 3]]),
+    ({"anyOf": [{"type": "string"}, {"minimum": 5}]}, ["a", 5], [4]), ({"not": {"type": "null"}}, [1], [None]),
+    ({"oneOf": [{"minimum": 1}, {"maximum": 3}]}, [0, 4], [2]), ({"contains": {"const": 1}}, [[0, 1]], [[0]]),
+    ({"$ref": "#/$defs/n", "$defs": {"n": {"items": {"$ref": "#/$defs/n"}, "type": "array"}}}, [[[]]], [[1], 1]),
+    ({"if": {"required": ["a"]}, "then": {"required": ["b"]}}, [{}, {"a": 1, "b": 1}], [{"a": 1}]),
+    ({"additionalProperties": {"type": "string"}, "patternProperties": {"^n": {"type": "integer"}}},
+     [{"a": "x", "n1": 1}], [{"a": 1}, {"n1": "x"}]),
+    ({"format": "date"}, [], ["x"]), ({"$ref": "other.json"}, [], [1]), ({"$ref": "#"}, [], [1]),
+    ({"properties": {"a": {"pattern": "("}}}, [], [{"a": "x"}, {}])])
+def test_schema_keywords(schema, good, bad):
+    assert [v for v in good if toolcalls.schema_faults(v, schema)] == []
+    assert [v for v in bad if not toolcalls.schema_faults(v, schema)] == []
+
+
 def test_tool_calls_whose_ids_restart(spark):
     # Made-up conversation: x is called in three turns, the first time without a result; one call and one result lack an id.
     def call(call_id, n):
