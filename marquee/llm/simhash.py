@@ -6,8 +6,8 @@ a chain in which every prefix of ``n`` segments has at most ``n / 4`` differing
 bits: none in the first three, at most one in the first seven, and so on.
 The first seven segments of such a chain are therefore equal but for one of the
 last four, which gives exact join keys (six whole segments, 48 of 64 bits for a
-distance of two). Pairs that meet on a key must pass the longer chains'
-budgets before their full distance is taken.
+distance of two). Pairs that meet on a key must keep to the budgets of the
+chain it is from before their full distance is taken.
 """
 
 from __future__ import annotations
@@ -81,18 +81,20 @@ def _segments(max_distance: int) -> list[int]:
 def _chain_keys(max_distance: int) -> list[tuple[int, int]]:
     """``(first segment, kept bits)`` of every chain: seven segments without one of the last four."""
     ring = _segments(max_distance)
-    keys = {}
+    keys = []
     for first in range(len(ring)):
         chain = [ring[(first + i) % len(ring)] for i in range(min(7, len(ring)))]
-        for odd in range(3, len(chain)):
-            keys.setdefault(sum(chain) - chain[odd], first)
-    return [(first, kept) for kept, first in keys.items()]
+        keys += [(first, sum(chain) - chain[odd]) for odd in range(3, len(chain))]
+    return keys
 
 
 def _within_budgets(difference: Column, chain: Column, max_distance: int) -> Column:
-    """Whether the chains of 8, 12, ... segments from ``chain`` on keep to their budgets."""
+    """Whether the chain from segment ``chain`` on keeps to its budgets.
+
+    Only the longest prefix of each budget is tested: 3, 7, 11, ... segments.
+    """
     ring, rules = _segments(max_distance), [F.lit(True)]
-    for n in range(8, len(ring), 4):
+    for n in range(3, len(ring), 4):
         masks = [sum(ring[(first + i) % len(ring)] for i in range(n)) for first in range(len(ring))]
         mask = F.element_at(F.array(*[F.lit(_signed(m)) for m in masks]), chain + 1)
         rules.append(F.bit_count(difference.bitwiseAND(mask)) <= n // 4)

@@ -117,6 +117,13 @@ def test_links_find_every_close_pair(spark, distance):
     assert {tuple(r) for r in simhash.links(prints, distance).collect()} == want
 
 
+def test_chains_keep_to_their_budgets(spark):
+    # Differing bits in the ring's fifth, first and eighth segment of eight.
+    bits = [(1 << 32, True), (3 << 32, False), (1, False), (3 << 56, True)]
+    got = spark.range(1).select(*[simhash._within_budgets(F.lit(b), F.lit(0), 2).alias(str(b)) for b, _ in bits]).first()
+    assert list(got) == [within for _, within in bits]
+
+
 def test_repeated_passages(docs, empty):
     got = {r["doc_id"]: (r["n_bytes"], r["n_bytes"] - len(r["kept"]), len(r["removed"]), bytes(r["kept"]))
            for r in suffixes.without_repeats(docs).collect()}
