@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.common import word_blocks, written
+from marquee.llm.common import text_key, word_blocks, written
 from marquee.operators.graph import connected_components
 
 HASH_SEED = 42
@@ -56,16 +56,16 @@ def _bit_counts(digests: list[bytes]) -> np.ndarray:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``(doc_id, fingerprint long)`` of every whole text; a null text has no words."""
+    """``(doc_id, text_key, fingerprint long)`` of every whole text; a null text has no words."""
     def hashed(batches):
         for batch in batches:
-            values = [fingerprint(t or b"", shingle_words) for t in batch.column(1).to_pylist()]
+            values = [fingerprint(t or b"", shingle_words) for t in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.array(values, dtype=np.uint64).view(np.int64))],
-                names=["doc_id", "fingerprint"])
+                [batch.column(0), batch.column(1), pa.array(np.array(values, dtype=np.uint64).view(np.int64))],
+                names=["doc_id", "text_key", "fingerprint"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return rows.mapInArrow(hashed, "doc_id long, fingerprint long")
+    rows = docs.select(F.col("doc_id").cast("long"), text_key(F.col("text")), F.col("text").cast("binary"))
+    return rows.mapInArrow(hashed, "doc_id long, text_key long, fingerprint long")
 
 
 def _signed(mask: int) -> int:
@@ -120,6 +120,22 @@ def links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
             .select(F.col("fingerprint").alias("src"), "dst").distinct())
 
 
+def _classes(prints: DataFrame, max_distance: int) -> tuple[DataFrame, DataFrame]:
+    """``(fingerprint, component)`` of the stored ``prints``, and ``(component, least)``.
+
+    ``least`` has a component's smallest ``doc_id, text_key``, with null ids last.
+    """
+    found = written(links(prints, max_distance), "links")
+    linked = found.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    groups = connected_components(linked, found)
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    classes = (prints.groupBy("fingerprint").agg(F.min(row).alias("least"))
+               .join(groups.withColumnRenamed("id", "fingerprint"), "fingerprint", "left")
+               .withColumn("component", F.coalesce("component", "fingerprint")))
+    named = written(classes.select("fingerprint", "component", "least"), "classes")
+    return named.select("fingerprint", "component"), named.groupBy("component").agg(F.min("least").alias("least"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3,
                           max_distance: int = 2) -> DataFrame:
     """``(doc_id, fingerprint, component_id)``, one row for each row of ``docs``.
@@ -131,15 +147,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3,
     id keep their place in a group but never name it.
     """
     prints = written(fingerprints(docs, shingle_words), "fingerprints")
-    found = written(links(prints, max_distance), "links")
-    linked = found.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    groups = connected_components(linked, found)
-    classes = (prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
-               .join(groups.withColumnRenamed("id", "fingerprint"), "fingerprint", "left")
-               .withColumn("component", F.coalesce("component", "fingerprint")))
-    named = written(classes.select("fingerprint", "component", "least"), "classes")
-    lowest = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    names = named.join(lowest, "component").select("fingerprint", "component_id")
+    classes, lowest = _classes(prints, max_distance)
+    names = classes.join(lowest, "component").select("fingerprint", F.col("least.doc_id").alias("component_id"))
     return prints.join(names, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
@@ -147,11 +156,13 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3,
                          max_distance: int = 2) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: that of its smallest id.
 
-    Where several rows carry that id, one of them stays. Rows without an id
-    are kept: nothing tells them apart, so none can stand for the others.
+    Rows without an id come last. Different texts under one id are told apart,
+    so each stays unless it is itself a near copy.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    rows = docs.where(F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"])
-    return (rows.join(kept, "doc_id", "left_semi")
-            .unionByName(docs.where(F.col("doc_id").isNull())).select(docs.columns))
+    _, lowest = _classes(written(fingerprints(docs, shingle_words), "fingerprints"), max_distance)
+    kept = written(lowest.select("least.doc_id", "least.text_key"), "kept").alias("k")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
+                       F.col("doc_id").cast("long").alias("doc_id"), text_key(F.col("text")).alias("text_key"))
+    same = (F.col("r.doc_id").eqNullSafe(F.col("k.doc_id"))) & (F.col("r.text_key") == F.col("k.text_key"))
+    return (rows.alias("r").join(kept, same, "left_semi")
+            .dropDuplicates(["doc_id", "text_key"]).select("doc.*"))

@@ -300,6 +300,13 @@ def test_tool_calls_whose_ids_restart(spark):
         (7, 0, None): (0, ["no id", "no result"]), (None, None, "r8"): (None, ["no id", "no call"])}
 
 
+def test_near_duplicates_that_share_an_id_or_have_none(spark):
+    a, b, c = DOCS[0][1], DOCS[1][1], DOCS[2][1]
+    docs = spark.createDataFrame([(1, a), (1, b), (2, b), (None, a), (None, c), (None, c)], "doc_id long, text string")
+    kept = [tuple(r) for r in simhash.drop_near_duplicates(docs).collect()]
+    assert len(kept) == 3 and set(kept) == {(1, a), (1, b), (None, c)}
+
+
 def test_rows_that_share_an_id(spark):
     text = DOCS[28][1]
     docs = spark.createDataFrame([(1, text), (1, text), (1, "other text"), (None, text), (None, None)],
