@@ -68,9 +68,9 @@ def cosine_similarity(pairs: DataFrame, a: str = "item_a", b: str = "item_b",
         F.sum(F.col(x) * F.col(x)).alias("sxx"),
         F.sum(F.col(y) * F.col(y)).alias("syy"),
         F.count(F.lit(1)).alias("strength"))
+    cosine = F.coalesce(F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))), F.lit(0.0))
     # Rounding may lift the quotient of equal directions just above 1.
-    cosine = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
-    score = F.coalesce(F.least(cosine, F.lit(1.0)), F.lit(0.0))
+    score = F.least(cosine, F.lit(1.0))
     return sums.select(a, b, score.alias("score"), "strength")
 
 

@@ -13,7 +13,7 @@ from marquee.sources.sinks import write_table
 
 # Default vertices for the traversal jobs: a hub and a vertex a few hops away.
 DEFAULT_SOURCE = 1
-DEFAULT_TARGET = 14
+DEFAULT_TARGET = 110
 
 
 def _adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,9 +225,9 @@ def degrees_of_separation(spark: SparkSession, data_dir: str, source: int = DEFA
 
 
 DEGREES_OF_SEPARATION_SQL = _BFS_SQL + """
-SELECT (SELECT distance FROM bfs WHERE id = 14) AS distance,
+SELECT (SELECT distance FROM bfs WHERE id = 110) AS distance,
        coalesce((SELECT count(*) FROM edges e JOIN bfs b ON b.id = e.src
-                 WHERE e.dst = 14 AND b.distance = (SELECT distance FROM bfs WHERE id = 14) - 1), 0)::BIGINT
+                 WHERE e.dst = 110 AND b.distance = (SELECT distance FROM bfs WHERE id = 110) - 1), 0)::BIGINT
          AS directions
 """
 

@@ -8,6 +8,8 @@ read: Parquet column pruning and filter pushdown apply to every reader here.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -73,6 +75,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def input_files(df: DataFrame) -> list[str]:
+    """The files that ``df`` reads, in order, under names that Spark's readers take.
+
+    Spark lists them URL-encoded, a blank as ``%20``, but opens only plain names.
+    """
+    return sorted(unquote(name) for name in df.inputFiles())
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table from ``data_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.sources.tables import SCHEMAS, table_path
+from marquee.sources.tables import SCHEMAS, input_files, table_path
 
 
 def read_stream(spark: SparkSession, path: str, schema, fmt: str = "parquet",
@@ -18,7 +18,7 @@ def read_stream(spark: SparkSession, path: str, schema, fmt: str = "parquet",
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = spark.read.schema(schema).format(fmt).load(path).inputFiles()
+    files = input_files(spark.read.schema(schema).format(fmt).load(path))
     single_file = len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/"))
     if single_file:
         folder, name = path.rstrip("/").rsplit("/", 1)

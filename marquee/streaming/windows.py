@@ -182,7 +182,8 @@ class PaneWindows:
         micro-batches) keeps running until the query is stopped.
         """
         lateness = self.lateness_seconds if self.lateness_seconds is not None else 36500 * 86400
-        events = self.prepare(source.withWatermark(self.time_col, f"{lateness} seconds"))
+        # Spark drops rows at the watermark itself; a slide more keeps those of the newest pane.
+        events = self.prepare(source.withWatermark(self.time_col, f"{lateness + self.slide_seconds} seconds"))
         panes = (events.groupBy(F.window(self.time_col, f"{self.slide_seconds} seconds"), self.key)
                  .agg(F.count(F.lit(1)).alias("c")))
         run_stream(panes, self._on_batch, f"{self.state_dir}/checkpoint", output_mode="update",

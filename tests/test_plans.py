@@ -51,7 +51,7 @@ def test_top_k_is_not_a_global_sort(spark, folder, capsys):
 
 
 def test_filter_and_columns_reach_the_scan(spark, folder, capsys):
-    plan = plan_of(weather.station_maximum(spark, folder), capsys)
+    plan = plan_of(weather.station_precip_leaders(spark, folder), capsys)
     assert "PushedFilters: [IsNotNull(kind), EqualTo(kind,PRCP), IsNotNull(value)]" in plan
     assert "ReadSchema: struct<station_id:string,kind:string,value:double>" in plan
 

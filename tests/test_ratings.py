@@ -42,10 +42,12 @@ def test_popularity_leaders_counts(spark, data_dir, duck):
     assert all(r["n"] == counts[r["movie_id"]] and r["n"] >= tenth for r in got)
 
 
-def test_upsert_is_idempotent(spark, data_dir, duck):
-    first = R.upsert_ratings(spark, data_dir)
-    again = R.merge_ratings(first, R.load(spark, data_dir, "ratings"))
-    assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
+def test_upsert_is_idempotent(spark, data_dir, tmp_path):
+    table = R.StoredRatings(spark, str(tmp_path / "stored"))
+    R.upsert_ratings(spark, data_dir, out_dir=str(tmp_path / "stored"))
+    first = table.read().collect()
+    table.merge(R.load(spark, data_dir, "ratings"))
+    assert first and sorted(table.read().collect()) == sorted(first)
 
 
 def _exact_distinct(duck, key, value):

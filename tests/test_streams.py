@@ -158,3 +158,34 @@ def test_running_table_reads_snapshots(spark, tmp_path, small_dir):
     duck = duck_for_split(target)
     assert_same_rows(table, duck.sql(ST.RATING_COUNTS_STREAM_SQL))
     assert_same_rows(run(), duck.sql(ST.RATING_COUNTS_STREAM_SQL))
+
+
+def test_posts_that_arrive_together_count_in_every_batch(spark, tmp_path):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    folder = tmp_path / "landing zone" / "posts.parquet"
+    folder.mkdir(parents=True)
+    at = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    counts = []
+    for i in range(3):
+        pq.write_table(pa.table({"post_id": pa.array([i]), "author_id": pa.array([1]), "text": ["#tag"],
+                                 "created_at": pa.array([at], pa.timestamp("us", "UTC")),
+                                 "received_at": pa.array([at], pa.timestamp("us", "UTC"))}),
+                       folder / f"part-{i}.parquet")
+        rows = ST.trending_hashtags_arrival(spark, str(tmp_path / "landing zone"), state_dir=str(tmp_path / "state"))
+        counts.append({r["n"] for r in rows.collect()})
+    assert counts == [{1}, {2}, {3}]
+
+
+def test_a_single_file_below_a_folder_with_a_blank_is_streamed(spark, tmp_path, small_dir):
+    from marquee.streaming.sources import read_table_stream
+
+    target = tmp_path / "with blank"
+    target.mkdir()
+    shutil.copy(os.path.join(small_dir, "posts.parquet"), target / "posts.parquet")
+    posts = read_table_stream(spark, str(target), "posts")
+    query = posts.writeStream.format("memory").queryName("blank_folder").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table("blank_folder").count() == pq.read_table(target / "posts.parquet").num_rows
