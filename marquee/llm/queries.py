@@ -16,6 +16,7 @@ from marquee.llm import decontaminate, language, lines, packing, rules, simhash,
 from marquee.llm.common import table
 from marquee.llm.statistics import text_statistics
 from marquee.session import fresh_dir
+from marquee.sources.tables import input_files
 
 
 def hashed_fold(folds: int) -> Column:
@@ -48,7 +49,7 @@ def common_lines(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFr
     The table's files are added as up to ``batches`` successive batches.
     """
     docs = table(spark, data_dir, "documents")
-    files = sorted(docs.inputFiles())
+    files = input_files(docs)
     size = max(1, -(-len(files) // batches))
     runs = lines.LineRuns(spark)
     for start in range(0, len(files), size):
