@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontaminate, language, lines, packing, rules, simhash, suffixes, trees, wavelet
+from marquee.llm import (decontaminate, infilling, language, lines, packing, resampling, rules, simhash, suffixes,
+                         trees, wavelet)
 from marquee.llm.common import table
 from marquee.llm.statistics import text_statistics
 from marquee.session import fresh_dir
@@ -128,3 +129,24 @@ def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
                         F.size("removed").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def importance_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(doc_id, n_features, weight, score, rank)``: the twentieth of the texts drawn to resemble the benchmark.
+
+    ``rank`` is null for texts that are not drawn.
+    """
+    found = resampling.ranked(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def infilling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each text was cut for fill-in-the-middle training, with digests of the output and of the text
+    rebuilt from it.
+
+    ``(doc_id, n, form, prefix_chars, middle_chars, output_sha256, restored_sha256)``.
+    """
+    found = infilling.with_originals(infilling.fill_in_middle(table(spark, data_dir, "documents")))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        F.sha2(F.col("text").cast("binary"), 256).alias("output_sha256"),
+                        F.sha2(F.col("original").cast("binary"), 256).alias("restored_sha256"))
