@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import (decontaminate, infilling, language, lines, packing, resampling, rules, simhash, suffixes,
-                         trees, wavelet)
+from marquee.llm import (decontaminate, infilling, language, lines, overlap, packing, resampling, rules, simhash,
+                         suffixes, trees, wavelet)
 from marquee.llm.common import table
 from marquee.llm.statistics import text_statistics
 from marquee.session import fresh_dir
@@ -150,3 +150,8 @@ def infilling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
                         F.sha2(F.col("text").cast("binary"), 256).alias("output_sha256"),
                         F.sha2(F.col("original").cast("binary"), 256).alias("restored_sha256"))
+
+
+def overlapping_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(doc_id, n_shingles, component_id)``: groups linked by nine tenths of their three-word runs."""
+    return overlap.overlap_groups(table(spark, data_dir, "documents"))

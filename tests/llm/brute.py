@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import xxhash
@@ -107,3 +109,65 @@ def base_statistics(text):
             repeated += line in seen
             seen.add(line)
     return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), repeated, len(again))
+
+
+def plain_words(text):
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(LOWER))
+
+
+def importance(docs, target, buckets=10_000, percent=5, min_words=20, seed=42):
+    """``{doc_id: (n_features, weight, score, rank)}``."""
+    def features(text):
+        words = plain_words(text)
+        return [zlib.crc32(" ".join(words[i:i + n]).encode()) % buckets
+                for n in (1, 2, 3) for i in range(len(words) - n + 1)]
+
+    own = Counter(b for _, text in docs for b in features(text))
+    wanted = Counter(b for text in target for b in features(text))
+    all_own, all_wanted = own.total() + buckets, wanted.total() + buckets
+    out = {}
+    for doc_id, text in docs:
+        found = features(text)
+        weight = sum(math.floor(1000 * math.log((wanted[b] + 1) * all_own / ((own[b] + 1) * all_wanted))) for b in found)
+        h = int(sha(f"{seed}:{doc_id}")[:8], 16)
+        out[doc_id] = [len(found), weight, weight + math.floor(-1000 * math.log(-math.log((h + 0.5) / 2**32))), None]
+    order = sorted((-out[d][2], d) for d, text in docs if len(plain_words(text)) >= min_words)
+    for rank, (_, doc_id) in enumerate(order[:percent * len(order) // 100], 1):
+        out[doc_id][3] = rank
+    return {doc_id: tuple(row) for doc_id, row in out.items()}
+
+
+def infilling(docs, pattern=r"[^\n]*\n|[^\n]+", rate=100, suffix_first=50, seed=7):
+    """``{doc_id: (n, form, prefix characters, middle characters, output)}``."""
+    out = {}
+    for doc_id, text in docs:
+        text = text or ""
+        units, digest = re.findall(pattern, text), sha(f"{seed}:{doc_id}")
+        h = [int(digest[i:i + 8], 16) for i in range(0, 32, 8)]
+        low, high = sorted((h[0] % (len(units) + 1), h[1] % (len(units) + 1)))
+        a, b, c = "".join(units[:low]), "".join(units[low:high]), "".join(units[high:])
+        if not text or any(m in text for m in ("<P>", "<S>", "<M>")) or h[2] % 100 >= rate:
+            out[doc_id] = (len(units), "plain", None, None, text)
+        elif h[3] % 100 < suffix_first:
+            out[doc_id] = (len(units), "spm", len(a), len(b), f"<S>{c}<P>{a}<M>{b}")
+        else:
+            out[doc_id] = (len(units), "psm", len(a), len(b), f"<P>{a}<S>{c}<M>{b}")
+    return out
+
+
+def overlaps(docs, percent=90, width=3):
+    """``{doc_id: (size of its set, smallest linked id)}``, every pair compared."""
+    sets = {}
+    for doc_id, text in docs:
+        words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
+        sets[doc_id] = {tuple(words[i:i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
+    low = {doc_id: doc_id for doc_id in sets}
+    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and sets[b]
+             and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    changed = True
+    while changed:
+        changed = False
+        for a, b in links:
+            changed |= low[a] != low[b]
+            low[a] = low[b] = min(low[a], low[b])
+    return {doc_id: (len(s), low[doc_id]) for doc_id, s in sets.items()}
