@@ -5,16 +5,17 @@ follows from their sizes. Elements are hashed into ``d + 1`` segments, with ``d`
 taken for the largest sizes of a band; then at least one segment is the same in
 both sets. More than that: if every equal segment were followed by one with two or
 more differences, these would number over ``d``. So some equal segment is followed
-by one that differs in at most one element. This gives two kinds of keys, and each
-segment value gets the cheaper one:
+by one that differs in at most one element.
 
-- values that few sets hold are keys themselves;
-- values that many sets hold are joined with the next segment, as it is and with
-  each one of its elements left out. Sets one element apart share such a key.
+Sets that share a segment are first compared with a few of them, which connects most
+of those that belong together. What is still apart must be compared with all others,
+through the cheaper of two kinds of keys:
 
-Sets that share a key are compared with the most typical one of them first. Only
-sets that are not already linked through it are compared with each other. Every
-comparison that counts is an exact one of the sets.
+- the segment alone, where few sets are left;
+- otherwise the segment joined with the next one, as it is and with each one of its
+  elements left out. Sets one element apart there share such a key.
+
+Every link comes from an exact comparison of two sets.
 """
 
 from __future__ import annotations
@@ -33,10 +34,12 @@ from marquee.operators.joins import bounded_broadcast
 
 # Ratio of the sizes at which neighbouring bands begin.
 BAND_GROWTH = 1.25
-# Writing a key costs about as much as this many comparisons.
-KEY_COST = 4
-# Sets of one key that a task compares with the others of that key.
-GROUP_ROWS = 1_000
+# Making and shuffling a key takes about 3 microseconds, comparing two sketches 0.05.
+KEY_COST = 60
+# Sets of each key that all others are compared with first.
+SAMPLES = 4
+# Sets still apart that a task compares with all others of their key.
+REST_ROWS = 1_000
 _SKETCH = ["s0", "s1", "s2", "s3"]
 _ODD = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93], dtype=np.uint64)
 
@@ -82,8 +85,8 @@ class Segments:
         # One more than the elements in which two similar sets of a band's largest size may differ.
         self.counts = [2 * (above - 1) * (100 - percent) // (100 + percent) + 1 for above in edges[1:]]
         elements = (100 + percent) / max(1, 2 * (100 - percent))
-        # With more holders, comparing them costs more than keys for the next segment's neighbourhood.
-        self.plain_holders = int(2 * KEY_COST * (elements + 1))
+        # With more sets left, comparing each with all others costs more than keys of the next segment's neighbourhood.
+        self.plain_rest = int(KEY_COST * (elements + 1))
 
     def bands(self, size: int) -> Iterator[tuple[int, int]]:
         """``(band, segments)`` of every band that a similar set at least as large may lie in."""
@@ -204,77 +207,96 @@ def _may_be_similar(a: str, b: str, percent: int) -> Column:
 
 
 def _similar(pairs: DataFrame, elements: DataFrame, percent: int) -> DataFrame:
-    """The ``(src, dst, weight)`` whose sets are at least ``percent`` similar, compared exactly."""
+    """The ``(src, dst)`` whose sets are at least ``percent`` similar, compared exactly."""
     def compared(batches):
         for batch in batches:
             for part in slices(batch):
                 keep = []
-                for a, b in zip(part.column(3).to_pylist(), part.column(4).to_pylist()):
+                for a, b in zip(part.column(2).to_pylist(), part.column(3).to_pylist()):
                     a, b = np.frombuffer(a, dtype=np.uint64), np.frombuffer(b, dtype=np.uint64)
                     both = len(np.intersect1d(a, b, assume_unique=True))
                     keep.append(100 * both >= percent * (len(a) + len(b) - both))
-                yield part.select([0, 1, 2]).filter(pa.array(keep, pa.bool_()))
+                yield part.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     left = elements.select(F.col("set_key").alias("src"), F.col("elements").alias("a"))
     right = elements.select(F.col("set_key").alias("dst"), F.col("elements").alias("b"))
-    return (pairs.join(left, "src").join(right, "dst").select("src", "dst", "weight", "a", "b")
-            .mapInArrow(compared, "src long, dst long, weight long"))
+    return (pairs.join(left, "src").join(right, "dst").select("src", "dst", "a", "b")
+            .mapInArrow(compared, "src long, dst long"))
+
+
+def _ordered_pair(a: str, b: str) -> list[Column]:
+    ends = F.col(f"{a}.set_key"), F.col(f"{b}.set_key")
+    return [F.least(*ends).alias("src"), F.greatest(*ends).alias("dst")]
 
 
-def _to_typical(members: DataFrame, percent: int) -> DataFrame:
-    """``(src, dst, weight)``: each set and the most typical one, ``dst``, among those of each of its keys.
+def _with_samples(members: DataFrame, percent: int) -> DataFrame:
+    """``(src, dst)``: each set and a few others of each of its keys.
 
-    A set is the more typical the more holders its keys have.
+    These are the most typical set, whose keys have the most holders, and some
+    that a hash of their names picks, the same ones for most keys of a group.
     """
     weights = members.groupBy("set_key").agg(F.sum("holders").alias("weight"))
-    weighed = members.join(weights, "set_key")
-    best = weighed.groupBy("key").agg(
-        F.max(F.struct("weight", "set_key", "size", *_SKETCH)).alias("best")).select("key", "best.*")
-    return (members.alias("m").join(best.alias("t"), "key")
+    orders = [F.col("weight"), *[F.xxhash64(F.lit(i), F.col("set_key")) for i in range(1, SAMPLES)]]
+    picked = members.join(weights, "set_key").groupBy("key").agg(
+        *[F.max(F.struct(order.alias("order"), "set_key", "size", *_SKETCH)).alias(f"p{i}")
+          for i, order in enumerate(orders)])
+    picked = picked.select("key", F.explode(F.array([f"p{i}" for i in range(SAMPLES)])).alias("p")).select("key", "p.*")
+    return (members.alias("m").join(picked.alias("t"), "key")
             .where((F.col("m.set_key") != F.col("t.set_key")) & _may_be_similar("m", "t", percent))
-            .select(F.col("m.set_key").alias("src"), F.col("t.set_key").alias("dst"), "t.weight").distinct())
-
-
-def _among_the_rest(members: DataFrame, linked: DataFrame, percent: int) -> DataFrame:
-    """``(src, dst, weight)``: pairs of sets that share a key but not yet a typical set they are linked to."""
-    label = linked.groupBy("src").agg(F.max(F.struct("weight", "dst")).alias("best"))
-    named = (members.join(label.select(F.col("src").alias("set_key"), F.col("best.dst").alias("label")),
-                          "set_key", "left").withColumn("label", F.coalesce("label", "set_key")))
-    main = (named.groupBy("key", "label").agg(F.count(F.lit(1)).alias("n"))
-            .groupBy("key").agg(F.max(F.struct("n", "label")).alias("most"))
-            .select("key", F.col("most.label").alias("main")))
-    tagged = written(named.join(main, "key").withColumn(
-        "parts", F.ceil(F.col("holders") / GROUP_ROWS).cast("int")), "key-members")
-    # Most sets of a key are linked to one typical set; only the others have anything left to compare.
-    few = tagged.where(F.col("label") != F.col("main")).withColumn(
+            .select(*_ordered_pair("m", "t")).distinct())
+
+
+def _with_rest(members: DataFrame) -> DataFrame:
+    """``members`` with each key's most frequent ``group`` as ``main`` and the number of sets outside it as ``rest``.
+
+    Keys whose sets are all in one group are left out.
+    """
+    sizes = members.groupBy("key", "group").agg(F.count(F.lit(1)).alias("n"))
+    main = (sizes.groupBy("key").agg(F.max(F.struct("n", "group")).alias("most"), F.sum("n").alias("holders"))
+            .select("key", F.col("most.group").alias("main"), "holders", (F.col("holders") - F.col("most.n")).alias("rest"))
+            .where(F.col("rest") > 0))
+    return members.join(main, "key")
+
+
+def _across_groups(members: DataFrame, percent: int) -> DataFrame:
+    """``(src, dst)``: pairs of sets that share a key but are in different groups.
+
+    One side are the sets outside a key's main group. Where there are many, they
+    are dealt over several tasks, each with all sets of the key.
+    """
+    parted = members.withColumn("parts", F.ceil(F.col("rest") / REST_ROWS).cast("int"))
+    few = parted.where(F.col("group") != F.col("main")).withColumn(
         "part", F.pmod(F.xxhash64("set_key"), F.col("parts")).cast("int"))
-    every = tagged.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    once = (F.col("b.label") == F.col("b.main")) | (F.col("a.set_key") < F.col("b.set_key"))
+    every = parted.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    once = (F.col("b.group") == F.col("b.main")) | (F.col("a.set_key") < F.col("b.set_key"))
     return (few.alias("a").join(every.alias("b"), ["key", "part"])
-            .where((F.col("a.label") != F.col("b.label")) & once & _may_be_similar("a", "b", percent))
-            .select(F.col("a.set_key").alias("src"), F.col("b.set_key").alias("dst"),
-                    F.lit(0).cast("long").alias("weight")).distinct())
+            .where((F.col("a.group") != F.col("b.group")) & once & _may_be_similar("a", "b", percent))
+            .select(*_ordered_pair("a", "b")).distinct())
 
 
 def links(docs: DataFrame, sets: DataFrame, segments: Segments, width: int) -> DataFrame:
-    """``(src, dst)``: links between different sets that connect all sets which similar pairs connect.
+    """``(src, dst)``: enough links between different sets to connect all that similar pairs connect.
 
-    ``sets`` are the stored :func:`ngram_sets` of ``docs``. Of two sets that are
-    linked to the same third one, the link between them may be missing.
+    ``sets`` are the stored :func:`ngram_sets` of ``docs``. Links inside a group
+    that others already connect may be missing.
     """
+    percent = segments.percent
     distinct = sets.where(F.size("keys") > 0).dropDuplicates(["set_key"])
     keyed = distinct.select("doc_id", "text_key", "set_key", F.explode("keys").alias("key"))
     shared = written(_shared(keyed), "shared-segments")
-    wanted = shared.select("doc_id", "text_key", "set_key").distinct()
-    elements = written(_elements(docs, wanted, width), "elements")
-    often = F.col("holders") > segments.plain_holders
-    refined = written(_refined(shared.where(often), elements, segments), "neighbourhoods")
-    columns = ["key", "set_key", "holders"]
-    members = written(shared.where(~often).select(columns).unionByName(_shared(refined).select(columns))
-                      .join(elements.drop("elements"), "set_key"), "members")
-    first = written(_similar(_to_typical(members, segments.percent), elements, segments.percent), "first-links")
-    rest = _similar(_among_the_rest(members, first, segments.percent), elements, segments.percent)
-    return written(first.unionByName(rest).select("src", "dst"), "overlap-links")
+    elements = written(_elements(docs, shared.select("doc_id", "text_key", "set_key").distinct(), width), "elements")
+    sketches = elements.drop("elements")
+    members = written(shared.select("key", "set_key", "holders").join(sketches, "set_key"), "members")
+    first = written(_similar(_with_samples(members, percent), elements, percent), "first-links")
+    ends = first.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    groups = connected_components(ends, first).select(F.col("id").alias("set_key"), F.col("component").alias("group"))
+    grouped = members.drop("holders").join(groups, "set_key", "left").withColumn("group", F.coalesce("group", "set_key"))
+    apart = written(_with_rest(grouped), "groups-apart")
+    many = F.col("rest") > segments.plain_rest
+    refined = _shared(_refined(apart.where(many), elements, segments)).drop("holders").join(
+        apart.where(many).select("set_key", "group", "size", *_SKETCH).distinct(), "set_key")
+    pairs = _across_groups(apart.where(~many).unionByName(written(_with_rest(refined), "neighbourhoods")), percent)
+    return written(first.unionByName(_similar(pairs, elements, percent)), "overlap-links")
 
 
 def overlap_groups(docs: DataFrame, percent: int = 90, width: int = 3) -> DataFrame:

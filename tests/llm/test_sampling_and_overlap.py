@@ -82,10 +82,10 @@ def edited_copies():
     return rows + [(1000 + i, " ".join(draw.choices(words[:3], k=draw.randrange(30)))) for i in range(80)]
 
 
-@pytest.mark.parametrize("percent,key_cost", [(90, 4), (90, 0.15), (80, 0)])
+@pytest.mark.parametrize("percent,key_cost", [(90, 60), (90, 0), (80, 0)])
 def test_every_link_counts_whichever_keys_are_used(spark, monkeypatch, percent, key_cost):
     monkeypatch.setattr(overlap, "KEY_COST", key_cost)
-    monkeypatch.setattr(overlap, "GROUP_ROWS", 20)
+    monkeypatch.setattr(overlap, "REST_ROWS", 5)
     rows = edited_copies()
     found = overlap.overlap_groups(spark.createDataFrame(rows, "doc_id long, text string"), percent=percent)
     assert {r[0]: tuple(r[1:]) for r in found.collect()} == brute.overlaps(rows, percent)
