@@ -4,9 +4,9 @@ Iterative work (breadth-first search, connected components) runs one Spark
 job per round. Each round's result is written as a table below a state
 folder, followed by a one-row marker; a rerun with the same state folder
 reads the markers and continues after the last completed round, so a lost
-driver or executor costs at most one round. The edge table is
-hash-partitioned on its source once per run and checkpointed, so rounds join
-a small frontier against it without reshuffling the edges.
+driver or executor costs at most one round. The edge table is stored in
+buckets by its source once per run, so rounds join a small frontier against it
+without reshuffling the edges.
 """
 
 from __future__ import annotations
@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.parsing import adjacency_tokens, name_line_id, name_line_name
+from marquee.operators.joins import bounded_broadcast
 from marquee.session import checkpoint_root, fresh_dir
 from marquee.sources.rounds import Round, RoundStore
+from marquee.sources.sinks import write_bucketed
 
 # Frontiers up to this many vertices are broadcast to the edge scan.
 FRONTIER_BROADCAST_ROWS = 2_000_000
@@ -114,48 +116,39 @@ HOT_SOURCE_EDGES = 200_000
 
 @dataclass
 class EdgeIndex:
-    """Distinct edges partitioned on ``(src, salt)``, and the salt count of hot sources."""
-    edges: DataFrame   # (src, salt, dst), checkpointed
+    """Distinct edges stored by ``(src, salt)``, and the salt count of hot sources."""
+    edges: DataFrame   # (src, salt, dst, entries), bucketed
     salts: DataFrame   # (src, salts) for sources with more than the hot threshold
 
     def expand(self, frontier: DataFrame) -> DataFrame:
-        """Frontier ``(src)`` rows, one per salt of their source, ready to join the edges."""
-        hot = F.broadcast(self.salts)
-        return (frontier.join(hot, "src", "left")
-                .select("src", F.explode(F.sequence(F.lit(0), F.coalesce("salts", F.lit(1)) - 1))
-                        .alias("salt")))
+        """Rows with a ``src``, one per salt of their source, ready to join the edges."""
+        return (frontier.join(self.salts, "src", "left")
+                .select(*frontier.columns,
+                        F.explode(F.sequence(F.lit(0), F.coalesce("salts", F.lit(1)) - 1)).alias("salt")))
 
 
 def partitioned_edges(edges: DataFrame, hot_source_edges: int = HOT_SOURCE_EDGES) -> EdgeIndex:
-    """Distinct ``(src, dst)`` hash-partitioned on the source and checkpointed.
+    """Distinct ``(src, dst)`` with the number of their ``entries``, stored in buckets by source.
 
-    Later joins on the source reuse this partitioning, so the edges are
+    Later joins on the source take the buckets as they lie, so the edges are
     shuffled once per run, not once per round. A hub's edges are split over
     ``ceil(out-degree / hot_source_edges)`` salts by destination hash so that
-    no partition holds a hub whole. Hot sources number at most
-    ``edges / hot_source_edges``, which bounds the broadcast salt table.
+    no bucket holds a hub whole.
     """
     spark = edges.sparkSession
-    checkpoint_root(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     pairs = edges.select("src", "dst")
-    salts = (pairs.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-             .where(F.col("out") > hot_source_edges)
-             .select("src", F.ceil(F.col("out") / F.lit(hot_source_edges)).cast("int").alias("salts"))
-             .checkpoint(eager=True))
-    salted = (pairs.join(F.broadcast(salts), "src", "left")
+    salts = bounded_broadcast(
+        pairs.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
+        .where(F.col("out") > hot_source_edges)
+        .select("src", F.ceil(F.col("out") / F.lit(hot_source_edges)).cast("int").alias("salts")),
+        materialize=True)
+    salted = (pairs.join(salts, "src", "left")
               .select("src", F.pmod(F.xxhash64("dst"), F.coalesce("salts", F.lit(1))).cast("int")
                       .alias("salt"), "dst"))
-    # An adaptive plan hides its output partitioning from the checkpoint, so
-    # this one checkpoint runs unadaptive and keeps the hash partitioning.
-    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        index = (salted.repartition(parts, "src", "salt")
-                 .dropDuplicates(["src", "salt", "dst"]).checkpoint(eager=True))
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
-    return EdgeIndex(index, salts)
+    counted = (salted.repartition(parts, "src", "salt").groupBy("src", "salt", "dst")
+               .agg(F.count(F.lit(1)).alias("entries")))
+    return EdgeIndex(write_bucketed(counted, fresh_dir(spark, "edges"), ["src", "salt"], parts), salts)
 
 
 @dataclass

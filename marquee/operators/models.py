@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.hashing import stable_percent
+from marquee.operators.summaries import ordered_positions
 
 INT_MAX = 2**31 - 1
 
@@ -44,6 +45,12 @@ def check_int_ids(df: DataFrame, cols: Sequence[str]) -> None:
             raise ValueError(f"{c} ranges over [{lo}, {hi}], beyond the 32-bit ids ALS accepts")
 
 
+def dense_codes(ids: DataFrame, column: str) -> DataFrame:
+    """``(column, code)``: every distinct id with a number from 1 on that fits the 32 bits ALS takes."""
+    numbered = ordered_positions(ids.select(column).distinct(), [F.col(column)], "code")
+    return numbered.withColumn("code", F.col("code").cast("int"))
+
+
 def train_recommender(ratings: DataFrame, rank: int = 8, iterations: int = 10,
                       reg: float = 0.01, seed: int = 0, user: str = "user_id",
                       item: str = "movie_id", rating: str = "rating") -> ALSModel:

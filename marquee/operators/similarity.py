@@ -30,6 +30,21 @@ def _rated(ratings: DataFrame, user: str, item: str, rating: str) -> DataFrame:
                     F.col(rating).alias("rating")))
 
 
+def with_enough_rows(ratings: DataFrame, min_strength: int, user: str = "user_id", item: str = "movie_id",
+                     rating: str = "rating") -> DataFrame:
+    """``ratings`` without the items that no other can share more than ``min_strength`` co-ratings with.
+
+    Repeated rows multiply, so an item's bound is the sum over its rows of the
+    most rows that their user gave any one item.
+    """
+    counts = (ratings.where(F.col(rating).isNotNull()).groupBy(user, item).agg(F.count(F.lit(1)).alias("rows")))
+    repeats = (counts.where(F.col("rows") > 1).groupBy(user).agg(F.max("rows").alias("most")))
+    bound = F.sum(F.col("rows") * F.coalesce("most", F.lit(1)))
+    kept = (counts.join(repeats, user, "left").groupBy(item).agg(bound.alias("bound"))
+            .where(F.col("bound") > min_strength).select(item))
+    return ratings.join(bounded_broadcast(kept, materialize=True), item, "left_semi")
+
+
 def co_ratings(ratings: DataFrame, user: str = "user_id", item: str = "movie_id",
                rating: str = "rating", hot_user_rows: int = DEFAULT_HOT_USER_ROWS,
                max_broadcast_rows: int = 2_000_000) -> DataFrame:

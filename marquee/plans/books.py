@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +10,8 @@ from marquee.functions.text import ascii_words
 from marquee.operators.joins import remove_stop_words
 from marquee.operators.summaries import count_by_key, top_k, top_k_per_group
 from marquee.plans.common import load, run_dir
-from marquee.sources.sinks import write_table
+from marquee.sources.sinks import stored, write_table
+from marquee.sources.text import default_stop_words
 
 
 def trim_lines(lines: DataFrame, start: int = 0, stop: int | None = None) -> DataFrame:
@@ -18,17 +20,27 @@ def trim_lines(lines: DataFrame, start: int = 0, stop: int | None = None) -> Dat
     return kept.where(F.col("line_no") < stop) if stop is not None else kept
 
 
+def _stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    try:
+        return load(spark, data_dir, "stop_words")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return default_stop_words(spark)
+
+
 def book_words(spark: SparkSession, data_dir: str, start: int = 0,
                stop: int | None = None) -> DataFrame:
     """``(book_id, word)`` for every kept token outside the stop list.
 
     Each line is tokenised on its own; stop words are removed by an
-    anti-join against a broadcast of the (small, checked) stop list.
+    anti-join against a broadcast of the (small, checked) stop list. A data
+    folder without a ``stop_words`` table gets Spark's English list.
     """
     lines = trim_lines(load(spark, data_dir, "book_lines", "book_id", "line_no", "text"),
                        start, stop)
     tokens = lines.select("book_id", F.explode(ascii_words("text", newline_splits=False)).alias("word"))
-    return remove_stop_words(tokens, load(spark, data_dir, "stop_words"))
+    return remove_stop_words(tokens, _stop_words(spark, data_dir))
 
 
 def top_words(spark: SparkSession, data_dir: str, start: int = 0, stop: int | None = None,
@@ -92,3 +104,30 @@ def approx_distinct_words(spark: SparkSession, data_dir: str, rsd: float = 0.01)
     """HyperLogLog++ estimate of each book's vocabulary size (within 5% at ``rsd=0.01``)."""
     return (book_words(spark, data_dir).groupBy("book_id")
             .agg(F.approx_count_distinct("word", rsd).cast("double").alias("words_estimate")))
+
+
+def distinctive_words_per_book(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """``(book_id, rank, word, n, books, weight)``: the k words that set each book apart from the others.
+
+    A word's weight is its count in the book times the logarithm of all books
+    over those that have it. Words of every book weigh nothing and are left out.
+    """
+    counts = count_by_key(book_words(spark, data_dir), ["book_id", "word"])
+    counts = stored(counts, "book-words")
+    total = counts.select("book_id").distinct().count()
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("books")).where(F.col("books") < total)
+    weighed = counts.join(spread, "word").withColumn(
+        "weight", F.col("n") * F.log(F.lit(float(total)) / F.col("books")))
+    ranked = top_k_per_group(weighed, ["book_id"], [F.round("weight", 6).desc(), F.col("word").desc()], k)
+    return ranked.select("book_id", F.col("rank").cast("int"), "word", "n", "books", "weight")
+
+
+DISTINCTIVE_WORDS_PER_BOOK_SQL = _TOKENS_SQL + """,
+c AS (SELECT book_id, word, count(*)::BIGINT AS n FROM w GROUP BY book_id, word),
+b AS (SELECT word, count(*)::BIGINT AS books FROM c GROUP BY word),
+x AS (SELECT book_id, word, n, books, n * ln((SELECT count(DISTINCT book_id) FROM c) / books) AS weight
+      FROM c JOIN b USING (word) WHERE books < (SELECT count(DISTINCT book_id) FROM c))
+SELECT book_id, rank::INTEGER AS rank, word, n, books, weight FROM (
+  SELECT *, row_number() OVER (PARTITION BY book_id ORDER BY round(weight, 6) DESC, word DESC) AS rank FROM x)
+WHERE rank <= 20
+"""

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators import communities as C
 from marquee.operators import graph as G
+from marquee.operators.importance import importance
 from marquee.operators.joins import attach_names
 from marquee.operators.summaries import count_by_key, rows_at_minimum, top_k
 from marquee.plans.common import load, run_dir
@@ -283,3 +285,27 @@ cc AS (WITH RECURSIVE reach(id, r) AS (
        SELECT id, min(r) AS component FROM reach GROUP BY id)
 SELECT id, component FROM cc
 """
+
+
+def graph_importance(spark: SparkSession, data_dir: str, reset: float = 0.15,
+                     state_dir: str | None = None) -> DataFrame:
+    """``(id, name, importance)``: links from important characters weigh more than links from obscure ones.
+
+    The mean importance is 1; each value is within a thousandth of the exact one.
+    """
+    adjacency = _adjacency(spark, data_dir)
+    found = importance(G.graph_vertex_ids(adjacency), G.edges_from_adjacency(adjacency), reset,
+                       tolerance=5e-4, state_dir=state_dir)
+    return _named(found, _names(spark, data_dir)).select("id", "name", "importance")
+
+
+def graph_communities(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """``(id, name, community, members)``: characters that appear with each other far more than with others.
+
+    ``community`` is the smallest id in it and ``members`` its size.
+    """
+    adjacency = _adjacency(spark, data_dir)
+    found = C.communities(G.graph_vertex_ids(adjacency), G.edges_from_adjacency(adjacency), state_dir=state_dir)
+    sizes = found.groupBy("community").agg(F.count(F.lit(1)).alias("members"))
+    return (_named(found.join(sizes, "community"), _names(spark, data_dir))
+            .select("id", "name", "community", "members"))

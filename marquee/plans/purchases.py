@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.formatting import plain_decimal
+from marquee.operators.joins import bounded_broadcast
+from marquee.operators.similarity import co_ratings
 from marquee.operators.summaries import ordered_positions, top_k, total_by_key
 from marquee.plans.common import load, log, run_dir
-from marquee.sources.sinks import write_lines, write_table
+from marquee.sources.sinks import stored, write_lines, write_table
 
 
 def _purchases(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
@@ -134,3 +136,42 @@ def load_purchases(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 LOAD_PURCHASES_SQL = """
 SELECT customer_id, product_id, amount FROM purchases WHERE amount IS NOT NULL
 """
+
+
+def products_bought_together(spark: SparkSession, data_dir: str, min_customers: int = 5) -> DataFrame:
+    """``(product_id, other_id, customers, confidence, lift)``: products with at least ``min_customers`` in common.
+
+    Returns alone and repeated purchases do not count. ``lift`` is how much more
+    often the two are bought by the same customer than if they were bought
+    independently. Products with too few buyers go before any pair is made, and
+    customers with very many products are spread over several tasks.
+    """
+    kept = F.coalesce(F.col("amount") >= 0, F.lit(True))
+    baskets = stored(_purchases(spark, data_dir).where(kept).select("customer_id", "product_id").distinct(), "baskets")
+    customers = baskets.select("customer_id").distinct().count()
+    buyers = stored(baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
+                    .where(F.col("buyers") >= min_customers), "buyers")
+    often = baskets.join(bounded_broadcast(buyers), "product_id").withColumn("bought", F.lit(1))
+    pairs = (co_ratings(often, "customer_id", "product_id", "bought").groupBy("item_a", "item_b")
+             .agg(F.count(F.lit(1)).alias("customers")).where(F.col("customers") >= min_customers))
+    both = pairs.select(F.explode(F.array(
+        F.struct(F.col("item_a").alias("product_id"), F.col("item_b").alias("other_id")),
+        F.struct(F.col("item_b").alias("product_id"), F.col("item_a").alias("other_id")))).alias("p"), "customers")
+    other = buyers.select(F.col("product_id").alias("other_id"), F.col("buyers").alias("other_buyers"))
+    confidence = F.col("customers") / F.col("buyers")
+    return (both.select("p.*", "customers").join(bounded_broadcast(buyers), "product_id")
+            .join(bounded_broadcast(other), "other_id")
+            .select("product_id", "other_id", "customers", confidence.alias("confidence"),
+                    (confidence * customers / F.col("other_buyers")).alias("lift")))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT customer_id, product_id FROM purchases WHERE amount IS NULL OR amount >= 0),
+n AS (SELECT product_id, count(*) AS buyers FROM b GROUP BY product_id),
+p AS (SELECT x.product_id, y.product_id AS other_id, count(*)::BIGINT AS customers
+      FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.product_id <> y.product_id
+      GROUP BY 1, 2 HAVING count(*) >= 5)
+SELECT p.product_id, p.other_id, p.customers, p.customers / n.buyers AS confidence,
+       p.customers / n.buyers * (SELECT count(DISTINCT customer_id) FROM b) / o.buyers AS lift
+FROM p JOIN n ON n.product_id = p.product_id JOIN n o ON o.product_id = p.other_id
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.parsing import genre_list, release_year, trimmed_title
@@ -455,6 +455,37 @@ FROM s GROUP BY user_id, session
 """
 
 
+def rater_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(cohort, months_later, active_users, cohort_users, share)``: who still rates how long after the first month.
+
+    A cohort are the users whose first rating falls into the month. Each user is
+    reduced to the months with a rating before anything is shuffled.
+    """
+    day = utc_date("rated_at")
+    month = F.year(day) * 12 + F.month(day) - 1
+    users = (_ratings(spark, data_dir, "user_id", "rated_at").groupBy("user_id")
+             .agg(F.collect_set(month).alias("months")).withColumn("first", F.array_min("months")))
+    active = (users.select("first", F.explode("months").alias("month"))
+              .groupBy("first", (F.col("month") - F.col("first")).alias("months_later"))
+              .agg(F.count(F.lit(1)).alias("active_users")))
+    # Every user of a cohort is active in its first month.
+    whole = F.max("active_users").over(Window.partitionBy("first"))
+    return active.select(
+        F.make_date(F.floor(F.col("first") / 12).cast("int"), F.col("first") % 12 + 1, F.lit(1)).alias("cohort"),
+        F.col("months_later").cast("int"), "active_users", whole.alias("cohort_users"),
+        (F.col("active_users") / whole).alias("share"))
+
+
+RATER_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT user_id, date_trunc('month', timezone('UTC', rated_at))::DATE AS month FROM ratings),
+f AS (SELECT user_id, min(month) AS cohort FROM m GROUP BY user_id),
+c AS (SELECT cohort, count(*) AS cohort_users FROM f GROUP BY cohort)
+SELECT cohort, date_diff('month', cohort, month)::INTEGER AS months_later, count(*)::BIGINT AS active_users,
+       any_value(cohort_users)::BIGINT AS cohort_users, count(*) / any_value(cohort_users) AS share
+FROM m JOIN f USING (user_id) JOIN c USING (cohort) GROUP BY 1, 2
+"""
+
+
 # ---------------------------------------------------------------- loaders
 
 def load_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.joins import attach_names
-from marquee.operators.models import recommend, recommend_all, rmse, split_by_hash, train_recommender
+from marquee.operators.joins import attach_names, bounded_broadcast
+from marquee.operators.models import (dense_codes, recommend, recommend_all, rmse, split_by_hash,
+                                      train_recommender)
+from marquee.operators.similarity import both_directions
+from marquee.operators.summaries import top_k_per_group
 from marquee.plans.common import load, run_dir
-from marquee.sources.sinks import write_table
+from marquee.plans.ratings import LATEST_RATINGS_SQL, latest_per_pair
+from marquee.plans.similarity import ALL_PAIRS_COSINE_SQL, strong_pairs
+from marquee.sources.sinks import stored, write_table
 
 
 def _rated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +72,88 @@ def als_holdout_error(spark: SparkSession, data_dir: str, train_percent: int = 8
     return spark.createDataFrame(
         [(fit["rows"], scored["n"], scored["rmse"], baseline)],
         "train_rows long, test_rows long, rmse double, baseline_rmse double")
+
+
+def item_based_recommendations(spark: SparkSession, data_dir: str, min_score: float = 0.97,
+                               min_strength: int = 50, k: int = 10, out_dir: str | None = None) -> DataFrame:
+    """``(user_id, rank, movie_id, title, prediction, support)``: unseen movies like those a user rated, written.
+
+    A prediction is the mean of the user's current ratings of similar movies,
+    weighted by similarity; ``support`` is their number. Predictions and the
+    movies a user has seen meet in one aggregate, so no pair is joined twice.
+    """
+    folder = run_dir(spark, "item_based_recommendations", out_dir)
+    ratings = load(spark, data_dir, "ratings")
+    near = stored(both_directions(strong_pairs(spark, data_dir, min_score, min_strength))
+                  .select("movie_id", "other_id", "score"), "neighbours")
+    offered = (latest_per_pair(ratings).join(bounded_broadcast(near), "movie_id")
+               .select("user_id", F.col("other_id").alias("movie_id"), "score",
+                       (F.col("score") * F.col("rating")).alias("weighted")))
+    candidates = bounded_broadcast(near.select(F.col("other_id").alias("movie_id")).distinct())
+    seen = (ratings.select("user_id", "movie_id").join(candidates, "movie_id", "left_semi")
+            .withColumn("seen", F.lit(True)))
+    found = (offered.unionByName(seen, allowMissingColumns=True).groupBy("user_id", "movie_id")
+             .agg((F.sum("weighted") / F.sum("score")).alias("prediction"), F.count("score").alias("support"),
+                  F.max("seen").alias("seen"))
+             .where(F.col("seen").isNull()))
+    order = [F.round("prediction", 6).desc(), F.col("support").desc(), F.col("movie_id").asc()]
+    ranked = top_k_per_group(found, ["user_id"], order, k)
+    named = attach_names(ranked, load(spark, data_dir, "movies", "movie_id", "title"))
+    write_table(named.select("user_id", F.col("rank").cast("int"), "movie_id", "title", "prediction", "support"),
+                f"{folder}/recommendations")
+    return spark.read.parquet(f"{folder}/recommendations")
+
+
+ITEM_BASED_RECOMMENDATIONS_SQL = """
+WITH s AS (""" + ALL_PAIRS_COSINE_SQL + """),
+k AS (SELECT * FROM s WHERE score > 0.97 AND strength > 50),
+b AS (SELECT item_a AS near, item_b AS movie_id, score FROM k UNION ALL SELECT item_b, item_a, score FROM k),
+l AS (""" + LATEST_RATINGS_SQL + """),
+p AS (SELECT l.user_id, b.movie_id, sum(b.score * l.rating) / sum(b.score) AS prediction, count(*)::BIGINT AS support
+      FROM l JOIN b ON b.near = l.movie_id GROUP BY 1, 2),
+u AS (SELECT * FROM p WHERE NOT EXISTS (
+        SELECT 1 FROM ratings r WHERE r.user_id = p.user_id AND r.movie_id = p.movie_id)),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(prediction, 6) DESC, support DESC, movie_id) AS rank
+      FROM u)
+SELECT r.user_id, r.rank::INTEGER AS rank, r.movie_id, m.title, r.prediction, r.support
+FROM r LEFT JOIN movies m USING (movie_id) WHERE rank <= 10
+"""
+
+
+def tune_recommender(spark: SparkSession, data_dir: str, ranks: tuple[int, ...] = (4, 8),
+                     regs: tuple[float, ...] = (0.01, 0.1, 0.3), iterations: int = 10, held_out_percent: int = 20,
+                     seed: int = 0, out_dir: str | None = None) -> DataFrame:
+    """``(rank, reg, n_test, rmse, baseline_rmse, chosen)``: the error of each setting on held-out ratings.
+
+    All settings share one split by a stable hash of user and movie. The one with
+    the smallest error is trained again on all current ratings and stored as
+    ``model``, next to ``users`` and ``movies``, which map the ids, of up to 64
+    bits, to the codes that the model knows them by.
+    """
+    folder = run_dir(spark, "tune_recommender", out_dir)
+    current = latest_per_pair(load(spark, data_dir, "ratings")).select("user_id", "movie_id", "rating")
+    held, train = (stored(part, "tuning") for part in split_by_hash(current, ["user_id", "movie_id"], held_out_percent))
+    codes = {}
+    for column, name in (("user_id", "users"), ("movie_id", "movies")):
+        write_table(dense_codes(train.select(column).unionByName(held.select(column)), column), f"{folder}/{name}")
+        codes[column] = spark.read.parquet(f"{folder}/{name}")
+
+    def coded(ratings: DataFrame) -> DataFrame:
+        for column, table in codes.items():
+            ratings = ratings.join(bounded_broadcast(table), column).drop(column).withColumnRenamed("code", column)
+        return ratings
+
+    known = held.join(train.select("user_id").distinct(), "user_id", "left_semi").join(
+        train.select("movie_id").distinct(), "movie_id", "left_semi")
+    test, fit = stored(coded(known), "tuning"), stored(coded(train), "tuning")
+    mean = fit.agg(F.avg("rating")).first()[0]
+    baseline = test.agg(F.sqrt(F.avg((F.col("rating") - F.lit(mean)) ** 2))).first()[0]
+    tried = []
+    for rank in ranks:
+        for reg in regs:
+            error = rmse(train_recommender(fit, rank, iterations, reg, seed), test).first()
+            tried.append((rank, reg, error["n"], error["rmse"], baseline))
+    best = min(tried, key=lambda row: (row[3] is None, row[3]))
+    train_recommender(fit.unionByName(coded(held)), best[0], iterations, best[1], seed).save(f"{folder}/model")
+    return spark.createDataFrame([(*row, row is best) for row in tried],
+                                 "rank int, reg double, n_test long, rmse double, baseline_rmse double, chosen boolean")

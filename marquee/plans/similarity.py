@@ -14,6 +14,7 @@ from marquee.operators.similarity import (
     pearson_similarity,
     strong_matches,
     target_co_ratings,
+    with_enough_rows,
 )
 from marquee.operators.summaries import count_by_key, top_k, top_k_per_group
 from marquee.plans.common import load, run_dir
@@ -94,6 +95,16 @@ def pair_similarities(spark: SparkSession, data_dir: str,
     return cosine_similarity(co_ratings(ratings, hot_user_rows=hot_user_rows))
 
 
+def strong_pairs(spark: SparkSession, data_dir: str, min_score: float, min_strength: int,
+                 hot_user_rows: int = DEFAULT_HOT_USER_ROWS) -> DataFrame:
+    """``(item_a, item_b, score, strength)`` of the pairs above both thresholds.
+
+    Movies with too few ratings to reach ``min_strength`` go before any pair is made.
+    """
+    ratings = with_enough_rows(load(spark, data_dir, "ratings", "user_id", "movie_id", "rating"), min_strength)
+    return strong_matches(cosine_similarity(co_ratings(ratings, hot_user_rows=hot_user_rows)), min_score, min_strength)
+
+
 def all_pairs_cosine(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                      hot_user_rows: int = DEFAULT_HOT_USER_ROWS) -> DataFrame:
     """Write the whole similarity matrix ordered by pair and return it."""
@@ -119,12 +130,10 @@ def similar_movies_all(spark: SparkSession, data_dir: str, min_score: float = 0.
                        hot_user_rows: int = DEFAULT_HOT_USER_ROWS) -> DataFrame:
     """For every movie, its k best neighbours above both thresholds; written as a table.
 
-    Thresholds are applied to the pair table before it is mirrored, so only
-    strong pairs are duplicated and ranked.
+    Only strong pairs are mirrored and ranked.
     """
     folder = run_dir(spark, "similar_movies_all", out_dir)
-    strong = strong_matches(pair_similarities(spark, data_dir, hot_user_rows),
-                            min_score, min_strength)
+    strong = strong_pairs(spark, data_dir, min_score, min_strength, hot_user_rows)
     ranked = top_k_per_group(both_directions(strong), ["movie_id"],
                              [F.col("score").desc(), F.col("strength").desc(),
                               F.col("other_id").asc()], k)

@@ -8,7 +8,7 @@ readings by station once and let every later aggregate reuse it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.summaries import max_by_key, readings_of_kind, top_k
@@ -192,3 +192,31 @@ LOAD_WEATHER_READINGS_SQL = """
 SELECT DISTINCT station_id, try_strptime(day, '%Y%m%d')::DATE AS day, kind, value, q_flag
 FROM weather_readings WHERE try_strptime(day, '%Y%m%d') IS NOT NULL AND value IS NOT NULL
 """
+
+
+def dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(station_id, first_day, last_day, days)``: every longest run of days known to be without precipitation.
+
+    A day counts when an unflagged PRCP reading is 0; a day without one ends the
+    run. The days of a run have the same distance from their place in the
+    station's list of dry days, and a station has at most one row a day, so no
+    task holds more than a station's calendar.
+    """
+    dry = (readings_of_kind(_readings(spark, data_dir, "station_id", "day", "kind", "value", "q_flag"), "PRCP")
+           .where((F.col("value") == 0) & F.col("q_flag").isNull())
+           .select("station_id", _day().alias("day")).where(F.col("day").isNotNull()).distinct())
+    place = F.row_number().over(Window.partitionBy("station_id").orderBy("day"))
+    return (dry.withColumn("run", F.unix_date("day") - place).groupBy("station_id", "run")
+            .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count(F.lit(1)).alias("days"))
+            .drop("run"))
+
+
+DRY_SPELLS_SQL = """
+WITH d AS (SELECT DISTINCT station_id, TRY_STRPTIME(day, '%Y%m%d')::DATE AS day FROM weather_readings
+           WHERE kind = 'PRCP' AND value = 0 AND q_flag IS NULL AND regexp_full_match(day, '[0-9]{8}')),
+o AS (SELECT station_id, day, CASE WHEN day - lag(day) OVER w = 1 THEN 0 ELSE 1 END AS opens
+      FROM d WHERE day IS NOT NULL WINDOW w AS (PARTITION BY station_id ORDER BY day)),
+s AS (SELECT *, sum(opens) OVER (PARTITION BY station_id ORDER BY day) AS spell FROM o)
+SELECT station_id, min(day) AS first_day, max(day) AS last_day, count(*)::BIGINT AS days
+FROM s GROUP BY station_id, spell
+"""

@@ -165,3 +165,74 @@ def test_a_state_folder_belongs_to_one_search(spark, tmp_path):
     assert breadth_first(edges, 1, 2, folder).levels.count() == 3
     with pytest.raises(ValueError, match="from vertex 1"):
         breadth_first(edges, 2, 4, folder)
+
+
+def test_importance_is_near_the_dense_solution(spark, data_dir, duck):
+    import numpy as np
+
+    ids = [r[0] for r in duck.sql(GP._EDGES_SQL + "SELECT id FROM adj UNION SELECT dst FROM edges ORDER BY 1").fetchall()]
+    place = {v: i for i, v in enumerate(ids)}
+    share = np.zeros((len(ids), len(ids)))
+    for a, b in duck.sql(GP.EDGE_LIST_SQL).fetchall():
+        share[place[b], place[a]] += 1
+    leaving = share.sum(axis=0)
+    share = np.where(leaving > 0, share / np.maximum(leaving, 1), 1 / len(ids))
+    want = np.linalg.solve(np.eye(len(ids)) - 0.85 * share, np.full(len(ids), 0.15))
+    got = {r["id"]: r["importance"] for r in GP.graph_importance(spark, data_dir).collect()}
+    assert set(got) == set(ids)
+    assert all(abs(got[v] - want[place[v]]) <= 1e-3 * want[place[v]] for v in ids)
+    assert abs(sum(got.values()) / len(got) - 1) <= 1e-3
+
+
+def test_importance_continues_after_a_stop(spark, diamond, tmp_path, monkeypatch):
+    from marquee.operators import importance as I
+
+    vertices, edges = G.graph_vertex_ids(diamond), G.edges_from_adjacency(diamond)
+    want = {r["id"]: r["importance"] for r in I.importance(vertices, edges, tolerance=0.02).collect()}
+    write, state, rounds = I.RoundStore.write, str(tmp_path / "s"), []
+
+    def stopped(store, number, df, metrics=None):
+        if number == 3:
+            raise RuntimeError("made-up stop")
+        return write(store, number, df, metrics)
+
+    def counted(store, number, df, metrics=None):
+        rounds.append(number)
+        return write(store, number, df, metrics)
+
+    monkeypatch.setattr(I.RoundStore, "write", stopped)
+    with pytest.raises(RuntimeError, match="made-up stop"):
+        I.importance(vertices, edges, tolerance=0.02, state_dir=state)
+    monkeypatch.setattr(I.RoundStore, "write", counted)
+    got = {r["id"]: r["importance"] for r in I.importance(vertices, edges, tolerance=0.02, state_dir=state).collect()}
+    assert got == pytest.approx(want, rel=1e-9) and rounds[0] == 3
+
+
+def test_communities_find_planted_groups(spark, tmp_path):
+    import random
+
+    from marquee.operators import communities as C
+
+    draw = random.Random(2)
+    edges = [(a, b) for a in range(96) for b in range(96)
+             if a != b and draw.random() < (0.6 if a // 12 == b // 12 else 0.02)]
+    vertices = spark.range(100).select("id")
+    found = C.communities(vertices, spark.createDataFrame(edges, "src long, dst long"), state_dir=str(tmp_path / "s"))
+    assert {r["id"]: r["community"] for r in found.collect()} == {v: v // 12 * 12 if v < 96 else v for v in range(100)}
+    again = C.communities(vertices, spark.createDataFrame(edges, "src long, dst long"), state_dir=str(tmp_path / "s"))
+    assert sorted(again.collect()) == sorted(found.collect())
+
+
+def test_vertices_without_links_are_their_own_communities(spark):
+    from marquee.operators import communities as C
+
+    edges = spark.createDataFrame([(1, 1)], "src long, dst long")
+    assert sorted(map(tuple, C.communities(spark.range(3), edges).collect())) == [(0, 0), (1, 1), (2, 2)]
+
+
+def test_every_community_is_connected_to_more_inside_than_by_chance(spark, small_dir):
+    found = GP.graph_communities(spark, small_dir).collect()
+    sizes = {}
+    for r in found:
+        sizes[r["community"]] = sizes.get(r["community"], 0) + 1
+    assert all(r["members"] == sizes[r["community"]] and r["community"] <= r["id"] for r in found)

@@ -18,6 +18,7 @@ CASES = [
     (SM.pearson_similar_movies, SM.PEARSON_SIMILAR_MOVIES_SQL),
     (SM.all_pairs_cosine, SM.ALL_PAIRS_COSINE_SQL),
     (SM.similar_movies_all, SM.SIMILAR_MOVIES_ALL_SQL),
+    (RC.item_based_recommendations, RC.ITEM_BASED_RECOMMENDATIONS_SQL),
     (RG.fit_linear_model, RG.FIT_LINEAR_MODEL_SQL),
     (RG.holdout_predictions, RG.HOLDOUT_PREDICTIONS_SQL),
 ]
@@ -127,3 +128,51 @@ def test_recommendation_scores_are_factor_products(spark, data_dir):
     for r in sorted(rows, key=lambda r: (r["user_id"], r["rank"])):
         per_user.setdefault(r["user_id"], []).append(r["score"])
     assert all(len(s) == 7 and s == sorted(s, reverse=True) for s in per_user.values())
+
+
+def test_items_with_too_few_rows_take_no_pair_along(spark):
+    # User 1 rated item 10 three times, so its single row of item 20 makes three co-ratings.
+    rows = [(1, 10, 3.0)] * 3 + [(1, 20, 4.0), (2, 30, 1.0), (2, 20, None), (3, 40, 2.0), (3, 50, 2.0)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    assert {r["movie_id"] for r in S.with_enough_rows(ratings, 2).collect()} == {10, 20}
+
+
+def test_item_based_recommendations_leave_out_what_was_seen(spark, tmp_path):
+    import datetime as dt
+
+    at = dt.datetime(2024, 1, 1)
+    rows = [(u, m, 4.0, at) for u in range(60) for m in (1, 2)] + [(100, 1, 2.0, at), (101, 1, 5.0, at), (101, 2, None, at)]
+    spark.createDataFrame(rows, "user_id long, movie_id long, rating double, rated_at timestamp").write.parquet(
+        str(tmp_path / "ratings.parquet"))
+    spark.createDataFrame([(2, "Two (1999)", "Drama")], "movie_id long, title string, genres string").write.parquet(
+        str(tmp_path / "movies.parquet"))
+    got = [tuple(r) for r in RC.item_based_recommendations(spark, str(tmp_path)).collect()]
+    assert got == [(100, 1, 2, "Two (1999)", 2.0, 1)]
+
+
+def test_tuning_stores_the_best_model_and_takes_large_ids(spark, tmp_path, small_dir):
+    from pyspark.ml.recommendation import ALSModel
+    from pyspark.sql import functions as F
+
+    far = 2**40
+    (spark.read.parquet(f"{small_dir}/ratings.parquet").withColumns(
+        {"user_id": F.col("user_id") + far, "movie_id": F.col("movie_id") + far})
+     .write.parquet(str(tmp_path / "ratings.parquet")))
+    out = str(tmp_path / "run")
+    rows = RC.tune_recommender(spark, str(tmp_path), iterations=3, out_dir=out).collect()
+    current = RC.latest_per_pair(spark.read.parquet(str(tmp_path / "ratings.parquet"))).toPandas()
+    import hashlib
+
+    held = [int(hashlib.md5(f"{u}:{m}".encode()).hexdigest()[:8], 16) % 100 < 20
+            for u, m in zip(current["user_id"], current["movie_id"])]
+    train = current[[not h for h in held]]
+    test = current[held]
+    test = test[test["user_id"].isin(train["user_id"]) & test["movie_id"].isin(train["movie_id"])]
+    baseline = ((test["rating"] - train["rating"].mean()) ** 2).mean() ** 0.5
+    assert len(rows) == 6 and {r["n_test"] for r in rows} == {len(test)}
+    assert all(r["baseline_rmse"] == pytest.approx(baseline) for r in rows)
+    chosen = [r for r in rows if r["chosen"]]
+    assert len(chosen) == 1 and chosen[0]["rmse"] == min(r["rmse"] for r in rows)
+    model, users = ALSModel.load(f"{out}/model"), spark.read.parquet(f"{out}/users")
+    assert model.rank == chosen[0]["rank"] and model.userFactors.count() == current["user_id"].nunique()
+    assert users.where(F.col("user_id") > far).count() == current["user_id"].nunique()

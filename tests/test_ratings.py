@@ -24,6 +24,7 @@ CASES = [
     (R.orphan_ratings, R.ORPHAN_RATINGS_SQL, False),
     (R.latest_ratings, R.LATEST_RATINGS_SQL, False),
     (R.upsert_ratings, R.LATEST_RATINGS_SQL, False),
+    (R.rater_retention, R.RATER_RETENTION_SQL, False),
     (R.load_ratings, R.LOAD_RATINGS_SQL, False),
     (R.load_movie_catalog, R.LOAD_MOVIE_CATALOG_SQL, False),
 ]

@@ -28,6 +28,9 @@ CASES = [
     (B.word_counts, B.WORD_COUNTS_SQL),
     (B.word_counts_per_book, B.WORD_COUNTS_PER_BOOK_SQL),
     (B.top_words_per_book, B.TOP_WORDS_PER_BOOK_SQL),
+    (U.products_bought_together, U.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (W.dry_spells, W.DRY_SPELLS_SQL),
+    (B.distinctive_words_per_book, B.DISTINCTIVE_WORDS_PER_BOOK_SQL),
     (P.hashtag_counts, P.HASHTAG_COUNTS_SQL),
     (P.top_hashtags_per_hour, P.TOP_HASHTAGS_PER_HOUR_SQL),
     (P.late_post_counts, P.LATE_POST_COUNTS_SQL),
