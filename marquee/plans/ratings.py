@@ -13,7 +13,7 @@ from marquee.operators.joins import attach_names, bounded_broadcast
 from marquee.operators.summaries import count_by_key, top_k, top_k_per_group
 from marquee.plans.common import load, log, run_dir, utc_date
 from marquee.sources.rounds import RoundStore
-from marquee.sources.sinks import write_table
+from marquee.sources.sinks import stored, write_table
 
 
 def _ratings(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
@@ -406,11 +406,15 @@ class StoredRatings:
         bucket = F.pmod(F.xxhash64("user_id"), F.lit(self.buckets)).cast("int")
         increment = increment.where(F.col("rating").isNotNull())
         touched = [r[0] for r in increment.select(bucket).distinct().collect()]
-        stored = self._current().where(F.col("bucket").isin(touched)).drop("bucket")
-        merged = latest_per_pair(stored.unionByName(increment.select(stored.columns)))
+        known = self._current().where(F.col("bucket").isin(touched)).drop("bucket")
+        merged = latest_per_pair(known.unionByName(increment.select(known.columns)))
         done = self.store.completed()
+        # Several tasks write a bucket when the session has more partitions than there are buckets.
+        tasks = int(self.store.spark.conf.get("spark.sql.shuffle.partitions"))
+        part = F.pmod(F.xxhash64("movie_id"), F.lit(-(-tasks // self.buckets)))
         self.store.write(done[-1].number + 1 if done else 0,
-                         merged.withColumn("bucket", bucket).repartition("bucket").sortWithinPartitions("bucket"))
+                         merged.withColumn("bucket", bucket).repartition(tasks, "bucket", part)
+                         .sortWithinPartitions("bucket"))
 
 
 def upsert_ratings(spark: SparkSession, data_dir: str,
@@ -430,17 +434,27 @@ def rating_sessions(spark: SparkSession, data_dir: str, gap_hours: int = 24) ->
     """Each user's ratings in sessions that a gap of ``gap_hours`` or more parts.
 
     ``(user_id, started_at, ended_at, n_ratings, n_movies)``. Exact repeated
-    rows count once. ``session_window`` merges sessions in partial aggregates,
-    so a user's rows are not sorted in one task before they are summed.
+    rows count once. Ratings are first summed in slots as long as the gap, which
+    never cut a session; only a user's slots are put in order, so a very active
+    user's ratings are never all in one task.
     """
-    # Ratings exactly session_window's gap apart stay together, hence the microsecond less.
-    gap = f"{gap_hours * 3_600_000_000 - 1} microseconds"
-    rows = _ratings(spark, data_dir).distinct()
-    return (rows.groupBy("user_id", F.session_window("rated_at", gap))
-            .agg(F.min("rated_at").alias("started_at"), F.max("rated_at").alias("ended_at"),
-                 F.count(F.lit(1)).alias("n_ratings"),
-                 F.size(F.collect_set("movie_id")).cast("bigint").alias("n_movies"))
-            .drop("session_window"))
+    gap = gap_hours * 3_600_000_000
+    micros = F.unix_micros("rated_at")
+    slots = stored(_ratings(spark, data_dir).distinct()
+                   .groupBy("user_id", F.floor(micros / F.lit(gap)).alias("slot"), "movie_id")
+                   .agg(F.min(micros).alias("low"), F.max(micros).alias("high"), F.count(F.lit(1)).alias("n")),
+                   "rating-slots")
+    in_order = Window.partitionBy("user_id").orderBy("slot")
+    opens = F.col("low") - F.lag("high").over(in_order) >= gap
+    starts = (slots.groupBy("user_id", "slot").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+              .withColumn("opens", F.when(F.coalesce(opens, F.lit(True)), F.col("low")))
+              .select("user_id", "slot", F.last("opens", ignorenulls=True).over(in_order).alias("session")))
+    movies = (slots.join(starts, ["user_id", "slot"]).groupBy("user_id", "session", "movie_id")
+              .agg(F.max("high").alias("high"), F.sum("n").alias("n")))
+    return (movies.groupBy("user_id", "session")
+            .agg(F.max("high").alias("high"), F.sum("n").alias("n_ratings"), F.count(F.lit(1)).alias("n_movies"))
+            .select("user_id", F.timestamp_micros("session").alias("started_at"),
+                    F.timestamp_micros("high").alias("ended_at"), "n_ratings", "n_movies"))
 
 
 RATING_SESSIONS_SQL = """

@@ -5,7 +5,8 @@ checkpoint below ``state_dir`` and writes its output once per micro-batch
 id, so stopping and rerunning a job with the same ``state_dir`` resumes
 where it stopped with nothing repeated or lost. A job consumes what is available
 now and returns its output table. With ``processing_time``, the time between
-micro-batches, it keeps running until its query is stopped.
+micro-batches, it returns at once with a :class:`RunningTable`, which reads the
+table as it grows and stops the job.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from marquee.functions.text import hashtags
 from marquee.operators.joins import attach_names
 from marquee.plans.common import load, run_dir
 from marquee.sources.tables import SCHEMAS
-from marquee.streaming.sinks import BatchLog, run_stream
+from marquee.streaming.sinks import BatchLog, RunningTable, output, run_stream
 from marquee.streaming.sources import read_table_stream
 from marquee.streaming.windows import PaneWindows
 
@@ -39,19 +40,19 @@ def _tag_events(time_col: str):
 
 def _tag_windows(spark: SparkSession, data_dir: str, job: str, time_col: str, window: int,
                  slide: int, lateness: int | None, k: int | None, state_dir: str | None,
-                 max_files_per_trigger: int | None, processing_time: str | None) -> DataFrame:
+                 max_files_per_trigger: int | None, processing_time: str | None) -> DataFrame | RunningTable:
     order = [F.col("n").desc(), F.col("tag").asc()]
     panes = PaneWindows(spark, run_dir(spark, job, state_dir), time_col, "tag", window, slide,
                         lateness, _tag_events(time_col), order if k else None, k)
-    panes.run(read_table_stream(spark, data_dir, "posts", max_files_per_trigger), processing_time)
-    return panes.all_windows()
+    query = panes.run(read_table_stream(spark, data_dir, "posts", max_files_per_trigger), processing_time)
+    return output(query, panes.all_windows, processing_time)
 
 
 def trending_hashtags(spark: SparkSession, data_dir: str, window_seconds: int = 300,
                       slide_seconds: int = 1, k: int = 10, lateness_seconds: int = 3 * HOUR,
                       state_dir: str | None = None,
                       max_files_per_trigger: int | None = None,
-                      processing_time: str | None = None) -> DataFrame:
+                      processing_time: str | None = None) -> DataFrame | RunningTable:
     """Top k tags of every sliding window of post creation time, from the post stream."""
     return _tag_windows(spark, data_dir, "trending_hashtags", "created_at", window_seconds,
                         slide_seconds, lateness_seconds, k, state_dir, max_files_per_trigger, processing_time)
@@ -60,7 +61,7 @@ def trending_hashtags(spark: SparkSession, data_dir: str, window_seconds: int =
 def trending_hashtags_arrival(spark: SparkSession, data_dir: str, window_seconds: int = 300,
                               slide_seconds: int = 1, k: int = 10, state_dir: str | None = None,
                               max_files_per_trigger: int | None = None,
-                              processing_time: str | None = None) -> DataFrame:
+                              processing_time: str | None = None) -> DataFrame | RunningTable:
     """Top k tags of every sliding window of arrival time (no row is ever late)."""
     return _tag_windows(spark, data_dir, "trending_hashtags_arrival", "received_at",
                         window_seconds, slide_seconds, 0, k, state_dir, max_files_per_trigger, processing_time)
@@ -69,7 +70,7 @@ def trending_hashtags_arrival(spark: SparkSession, data_dir: str, window_seconds
 def hashtag_counts_per_minute(spark: SparkSession, data_dir: str, lateness_seconds: int = 3 * HOUR,
                               state_dir: str | None = None,
                               max_files_per_trigger: int | None = None,
-                              processing_time: str | None = None) -> DataFrame:
+                              processing_time: str | None = None) -> DataFrame | RunningTable:
     """Tag counts in one-minute tumbling windows of creation time, from the post stream."""
     return _tag_windows(spark, data_dir, "hashtag_counts_per_minute", "created_at", 60, 60,
                         lateness_seconds, None, state_dir, max_files_per_trigger, processing_time)
@@ -77,13 +78,13 @@ def hashtag_counts_per_minute(spark: SparkSession, data_dir: str, lateness_secon
 
 def trending_hashtags_panes(spark: SparkSession, data_dir: str, lateness_seconds: int = 3 * HOUR,
                             state_dir: str | None = None, max_files_per_trigger: int | None = None,
-                            processing_time: str | None = None) -> DataFrame:
+                            processing_time: str | None = None) -> DataFrame | RunningTable:
     """Tag counts of every second of creation time, from which longer windows can be added up."""
     panes = PaneWindows(spark, run_dir(spark, "trending_hashtags_panes", state_dir), "created_at",
                         "tag", 1, 1, lateness_seconds, _tag_events("created_at"))
-    panes.run(read_table_stream(spark, data_dir, "posts", max_files_per_trigger), processing_time)
-    return panes.current_panes().select(F.timestamp_micros("pane_start").alias("pane_start"), "tag",
-                                        F.col("c").alias("n"))
+    query = panes.run(read_table_stream(spark, data_dir, "posts", max_files_per_trigger), processing_time)
+    return output(query, lambda: panes.current_panes().select(
+        F.timestamp_micros("pane_start").alias("pane_start"), "tag", F.col("c").alias("n")), processing_time)
 
 
 _WINDOW_TAGS_SQL = """
@@ -113,7 +114,7 @@ def trending_movies_stream(spark: SparkSession, data_dir: str, window_days: int
                            slide_days: int = 1, k: int = 10, lateness_seconds: int | None = None,
                            state_dir: str | None = None,
                            max_files_per_trigger: int | None = None,
-                           processing_time: str | None = None) -> DataFrame:
+                           processing_time: str | None = None) -> DataFrame | RunningTable:
     """Most-rated movies of every sliding window of rating time, with titles.
 
     Windows start at UTC midnights. Ratings arrive in user order, not time
@@ -125,9 +126,10 @@ def trending_movies_stream(spark: SparkSession, data_dir: str, window_days: int
                         "movie_id", window_days * DAY, slide_days * DAY, lateness_seconds,
                         lambda df: df.select("rated_at", "movie_id"), order, k,
                         key_type="long")
-    panes.run(read_table_stream(spark, data_dir, "ratings", max_files_per_trigger), processing_time)
-    named = attach_names(panes.all_windows(), load(spark, data_dir, "movies", "movie_id", "title"))
-    return named.select("window_start", "window_end", "rank", "movie_id", "title", "n")
+    query = panes.run(read_table_stream(spark, data_dir, "ratings", max_files_per_trigger), processing_time)
+    return output(query, lambda: attach_names(
+        panes.all_windows(), load(spark, data_dir, "movies", "movie_id", "title")).select(
+            "window_start", "window_end", "rank", "movie_id", "title", "n"), processing_time)
 
 
 TRENDING_MOVIES_STREAM_SQL = """
@@ -150,7 +152,7 @@ SNAPSHOT_BATCHES = 20
 
 def _running_table(spark: SparkSession, folder: str, stream: DataFrame, keys: Sequence[str],
                    aggs: Sequence[Column], schema: str, processing_time: str | None = None,
-                   snapshot_batches: int = SNAPSHOT_BATCHES) -> DataFrame:
+                   snapshot_batches: int = SNAPSHOT_BATCHES) -> DataFrame | RunningTable:
     """Maintain per-key aggregates from ``stream`` and return the current table.
 
     The aggregate runs in update mode: the state store holds the running
@@ -177,14 +179,14 @@ def _running_table(spark: SparkSession, folder: str, stream: DataFrame, keys: Se
         if batch_id % snapshot_batches == snapshot_batches - 1:
             snapshots.append(current(batch_id), batch_id)
 
-    run_stream(stream.groupBy(*keys).agg(*aggs), on_batch, f"{folder}/checkpoint",
-               output_mode="update", processing_time=processing_time)
-    return current()
+    query = run_stream(stream.groupBy(*keys).agg(*aggs), on_batch, f"{folder}/checkpoint",
+                       output_mode="update", processing_time=processing_time)
+    return output(query, current, processing_time)
 
 
 def rating_counts_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                          max_files_per_trigger: int | None = None,
-                         processing_time: str | None = None) -> DataFrame:
+                         processing_time: str | None = None) -> DataFrame | RunningTable:
     """Running number of rating rows per movie, maintained from the ratings stream."""
     folder = run_dir(spark, "rating_counts_stream", state_dir)
     stream = read_table_stream(spark, data_dir, "ratings", max_files_per_trigger)
@@ -197,7 +199,7 @@ RATING_COUNTS_STREAM_SQL = "SELECT movie_id, count(*)::BIGINT AS n FROM ratings
 
 def purchase_totals_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                            max_files_per_trigger: int | None = None,
-                           processing_time: str | None = None) -> DataFrame:
+                           processing_time: str | None = None) -> DataFrame | RunningTable:
     """Running exact spend per customer, maintained from the purchases stream."""
     folder = run_dir(spark, "purchase_totals_stream", state_dir)
     stream = (read_table_stream(spark, data_dir, "purchases", max_files_per_trigger)
@@ -216,7 +218,7 @@ FROM purchases WHERE amount IS NOT NULL GROUP BY customer_id
 def station_maximum_stream(spark: SparkSession, data_dir: str, kind: str = "PRCP",
                            state_dir: str | None = None,
                            max_files_per_trigger: int | None = None,
-                           processing_time: str | None = None) -> DataFrame:
+                           processing_time: str | None = None) -> DataFrame | RunningTable:
     """Running maximum of one element kind per station, from the readings stream."""
     folder = run_dir(spark, "station_maximum_stream", state_dir)
     stream = (read_table_stream(spark, data_dir, "weather_readings", max_files_per_trigger)
@@ -236,7 +238,7 @@ WHERE kind = 'PRCP' AND value IS NOT NULL GROUP BY station_id
 
 def ingest_posts_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                         max_files_per_trigger: int | None = None,
-                        processing_time: str | None = None) -> DataFrame:
+                        processing_time: str | None = None) -> DataFrame | RunningTable:
     """Land the post stream in a table holding one row per post_id.
 
     Each micro-batch drops copies within itself, then drops posts already
@@ -274,9 +276,9 @@ def ingest_posts_stream(spark: SparkSession, data_dir: str, state_dir: str | Non
         fresh.unpersist()
 
     stream = read_table_stream(spark, data_dir, "posts", max_files_per_trigger)
-    run_stream(stream.select(*SCHEMAS["posts"].fieldNames()), on_batch, f"{folder}/checkpoint",
-               processing_time=processing_time)
-    return sink.read().drop("batch_id")
+    query = run_stream(stream.select(*SCHEMAS["posts"].fieldNames()), on_batch, f"{folder}/checkpoint",
+                       processing_time=processing_time)
+    return output(query, lambda: sink.read().drop("batch_id"), processing_time)
 
 
 INGEST_POSTS_STREAM_SQL = """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,19 +48,36 @@ class BatchLog:
         return self.store.read(done, f"{self.schema}, batch_id long")
 
 
+@dataclass
+class RunningTable:
+    """A stream job that keeps running, and the table it maintains."""
+    query: StreamingQuery
+    read: Callable[[], DataFrame]   # the table as of the last committed micro-batch
+
+    def stop(self) -> None:
+        self.query.stop()
+
+
+def output(query: StreamingQuery, read: Callable[[], DataFrame],
+           processing_time: str | None) -> DataFrame | RunningTable:
+    """What a stream job returns: its table once all input is taken, or a handle if it runs on."""
+    return RunningTable(query, read) if processing_time else read()
+
+
 def run_stream(df: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str,
                output_mode: str = "append", processing_time: str | None = None) -> StreamingQuery:
-    """Run ``df`` with a ``foreachBatch`` handler and a checkpoint folder until it ends.
+    """Run ``df`` with a ``foreachBatch`` handler and a checkpoint folder.
 
-    Without ``processing_time`` it processes what is available and stops
-    (``availableNow``); with it, it starts a micro-batch that often until the
-    query is stopped. A restart with the same checkpoint resumes from the last
-    committed batch.
+    Without ``processing_time`` it processes what is available and returns when
+    that is done (``availableNow``); with it, it returns at once and starts a
+    micro-batch that often until the query is stopped. A restart with the same
+    checkpoint resumes from the last committed batch.
     """
     writer = (df.writeStream.outputMode(output_mode).foreachBatch(on_batch)
               .option("checkpointLocation", checkpoint))
     writer = (writer.trigger(processingTime=processing_time) if processing_time
               else writer.trigger(availableNow=True))
     query = writer.start()
-    query.awaitTermination()
+    if not processing_time:
+        query.awaitTermination()
     return query

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from marquee.operators.summaries import top_k_per_group
 from marquee.streaming.sinks import BatchLog, run_stream
@@ -175,19 +176,19 @@ class PaneWindows:
             [(newest, frontier)], "newest long, frontier long"), batch_id)
         self._marks()[batch_id] = (newest, frontier)
 
-    def run(self, source: DataFrame, processing_time: str | None = None) -> None:
+    def run(self, source: DataFrame, processing_time: str | None = None) -> StreamingQuery:
         """Consume ``source``, resuming from the checkpoint.
 
         Takes what is there now, or with ``processing_time`` (the time between
-        micro-batches) keeps running until the query is stopped.
+        micro-batches) returns a query that runs until it is stopped.
         """
         lateness = self.lateness_seconds if self.lateness_seconds is not None else 36500 * 86400
         # Spark drops rows at the watermark itself; a slide more keeps those of the newest pane.
         events = self.prepare(source.withWatermark(self.time_col, f"{lateness + self.slide_seconds} seconds"))
         panes = (events.groupBy(F.window(self.time_col, f"{self.slide_seconds} seconds"), self.key)
                  .agg(F.count(F.lit(1)).alias("c")))
-        run_stream(panes, self._on_batch, f"{self.state_dir}/checkpoint", output_mode="update",
-                   processing_time=processing_time)
+        return run_stream(panes, self._on_batch, f"{self.state_dir}/checkpoint", output_mode="update",
+                          processing_time=processing_time)
 
     def all_windows(self) -> DataFrame:
         """Every window so far: those written as final and, from the same panes, those still open."""

@@ -104,3 +104,18 @@ def test_a_gap_of_a_day_opens_a_session(spark, tmp_path):
      .write.parquet(str(tmp_path / "ratings.parquet")))
     got = R.rating_sessions(spark, str(tmp_path)).select("user_id", "n_ratings", "n_movies").collect()
     assert sorted(map(tuple, got)) == [(1, 2, 2), (1, 2, 2), (2, 1, 1)]
+
+
+def test_no_task_gets_all_rows_of_a_very_active_user(spark, tmp_path, monkeypatch, capsys):
+    from pyspark.sql import functions as F
+
+    (spark.range(4000).select(F.lit(7).cast("long").alias("user_id"), F.col("id").alias("movie_id"),
+                              F.lit(3.0).alias("rating"), F.timestamp_seconds(F.col("id") * 60).alias("rated_at"))
+     .write.parquet(str(tmp_path / "ratings.parquet")))
+    table = R.StoredRatings(spark, str(tmp_path / "stored"), buckets=2)
+    table.merge(R.load(spark, str(tmp_path), "ratings"))
+    assert table.read().select(F.input_file_name()).distinct().count() > 1
+    sessions = R.rating_sessions(spark, str(tmp_path))
+    assert [(r["n_ratings"], r["n_movies"]) for r in sessions.collect()] == [(4000, 4000)]
+    sessions.explain("formatted")
+    assert "Sessions" not in capsys.readouterr().out

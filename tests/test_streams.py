@@ -189,3 +189,23 @@ def test_a_single_file_below_a_folder_with_a_blank_is_streamed(spark, tmp_path,
     query = posts.writeStream.format("memory").queryName("blank_folder").trigger(availableNow=True).start()
     query.awaitTermination()
     assert spark.table("blank_folder").count() == pq.read_table(target / "posts.parquet").num_rows
+
+
+def test_a_running_job_takes_new_files_until_it_is_stopped(spark, tmp_path, small_dir):
+    import time
+
+    target = stage(tmp_path, small_dir, "ratings", None, 2, 1)
+    job = ST.rating_counts_stream(spark, target, state_dir=str(tmp_path / "state"), processing_time="200 milliseconds")
+    try:
+        job.query.processAllAvailable()
+        first = job.read().groupBy().sum("n").first()[0]
+        stage(tmp_path, small_dir, "ratings", None, 2, None)
+        deadline = time.time() + 60
+        while job.read().groupBy().sum("n").first()[0] == first and time.time() < deadline:
+            time.sleep(0.5)
+        job.query.processAllAvailable()
+        assert job.query.isActive and first > 0
+        assert_same_rows(job.read(), duck_for_split(target).sql(ST.RATING_COUNTS_STREAM_SQL))
+    finally:
+        job.stop()
+    assert not job.query.isActive
