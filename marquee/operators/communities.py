@@ -52,6 +52,8 @@ def _regrouped(graph: DataFrame, turns: int) -> DataFrame:
         links.select(F.col("b").alias("id"), F.col("a").alias("other"), "weight"))
     nodes = stored(_strengths(graph).withColumns({"community": F.col("id"), "moved": F.lit(False)}), "community-turns")
     total = nodes.agg(F.sum("strength")).first()[0]
+    if not total:
+        return nodes.select("id", "community")
     size, quiet = nodes.count(), 0
     for turn in range(turns):
         volumes = nodes.groupBy("community").agg(F.sum("strength").alias("volume"))
