@@ -159,17 +159,17 @@ def _running_table(spark: SparkSession, folder: str, stream: DataFrame, keys: Se
     value of every key and each micro-batch emits the keys it changed. Those
     rows are logged once per batch id; the current table is each key's row
     from its latest batch. A snapshot of it every ``snapshot_batches`` batches
-    spares later reads all updates before it.
+    takes the place of all updates before it.
     """
     updates = BatchLog(spark, f"{folder}/updates", schema)
     snapshots = BatchLog(spark, f"{folder}/snapshots", schema)
 
     def current(upto: int | None = None) -> DataFrame:
-        past = [r.number for r in snapshots.store.completed() if upto is None or r.number < upto]
-        last = max(past, default=-1)
-        later = [r.number for r in updates.store.completed()
-                 if r.number > last and (upto is None or r.number <= upto)]
-        rows = updates.read(batches=later).unionByName(snapshots.read(batches=[last]))
+        # Updates first: those that a newer snapshot replaces meanwhile are then in that snapshot.
+        live = updates.store.completed()
+        last = max((r.number for r in snapshots.store.completed() if upto is None or r.number < upto), default=-1)
+        later = updates.store.read([r for r in live if r.number > last], f"{schema}, batch_id long")
+        rows = later.where(F.col("batch_id") > last).unionByName(snapshots.read(last))
         values = [c for c in rows.columns if c not in (*keys, "batch_id")]
         latest = F.max_by(F.struct(*values), "batch_id").alias("v")
         return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
@@ -178,6 +178,8 @@ def _running_table(spark: SparkSession, folder: str, stream: DataFrame, keys: Se
         updates.append(batch, batch_id)
         if batch_id % snapshot_batches == snapshot_batches - 1:
             snapshots.append(current(batch_id), batch_id)
+            snapshots.forget(batch_id)
+            updates.forget(batch_id)
 
     query = run_stream(stream.groupBy(*keys).agg(*aggs), on_batch, f"{folder}/checkpoint",
                        output_mode="update", processing_time=processing_time)
@@ -250,13 +252,11 @@ def ingest_posts_stream(spark: SparkSession, data_dir: str, state_dir: str | Non
     schema = "post_id long, author_id long, created_at timestamp, received_at timestamp, text string"
     sink = BatchLog(spark, f"{folder}/posts", schema)
     spans = BatchLog(spark, f"{folder}/spans", "low timestamp, high timestamp")
-    known = {r["batch_id"]: (r["low"], r["high"]) for r in spans.read().collect()}
 
     def record_span(posts: DataFrame, batch_id: int) -> None:
         low, high = posts.agg(F.min("created_at"), F.max("created_at")).first()
         if low is not None:
             spans.append(spark.createDataFrame([(low, high)], "low timestamp, high timestamp"), batch_id)
-            known[batch_id] = (low, high)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if sink.committed(batch_id):
@@ -268,7 +268,8 @@ def ingest_posts_stream(spark: SparkSession, data_dir: str, state_dir: str | Non
         low, high = fresh.agg(F.min("created_at"), F.max("created_at")).first()
         if low is not None:
             # Only stored batches whose creation-time span overlaps this one can hold copies.
-            overlapping = [b for b, (lo, hi) in known.items() if lo <= high and hi >= low]
+            near = spans.read().where((F.col("low") <= F.lit(high)) & (F.col("high") >= F.lit(low)))
+            overlapping = [r["batch_id"] for r in near.select("batch_id").collect()]
             stored = (sink.read(batches=overlapping)
                       .where(F.col("created_at").between(low, high)).select("post_id"))
             sink.append(fresh.join(stored, "post_id", "left_anti"), batch_id)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
@@ -12,15 +13,22 @@ from pyspark.sql.streaming import StreamingQuery
 from marquee.sources.rounds import RoundStore
 
 
+# Tables of single micro-batches that a log keeps before it merges them.
+MERGED_BATCHES = 100
+
+
 class BatchLog:
     """A table appended to once per micro-batch, exactly once per batch id.
 
     A replayed batch whose output is already committed is skipped; a batch
     that died half-written left no marker and is written again in a new
-    attempt folder. Every row carries the id of the batch that wrote it.
+    attempt folder. Every row carries the id of the batch that wrote it. Old
+    batches are merged, ``merged_batches`` tables at a time, so that a job that
+    runs for months lists and reads few tables.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, merged_batches: int | None = None):
+        self.merged_batches = merged_batches or MERGED_BATCHES
         self.store = RoundStore(spark, path)
         self.spark = spark
         self.schema = schema
@@ -34,18 +42,28 @@ class BatchLog:
         if done is None:
             done = self.store.write(batch_id, df.withColumn("batch_id", F.lit(batch_id).cast("long")),
                                     metrics)
+            self.store.merge(self.merged_batches)
         return done.metrics
 
+    def forget(self, before: int) -> None:
+        """Leave batches before ``before`` out of later reads; their files stay."""
+        done = self.store.completed()
+        kept = [r for r in done if r.number >= before] or done[-1:]
+        if len(kept) < len(done):
+            self.store.replace(kept)
+
     def read(self, batch_id: int | None = None,
              batches: Iterable[int] | None = None) -> DataFrame:
         """All committed batches, only ``batch_id``, or only the ids in ``batches``."""
-        done = self.store.completed()
+        done, schema = self.store.completed(), f"{self.schema}, batch_id long"
         if batch_id is not None:
-            done = [r for r in done if r.number == batch_id]
-        if batches is not None:
-            wanted = set(batches)
-            done = [r for r in done if r.number in wanted]
-        return self.store.read(done, f"{self.schema}, batch_id long")
+            batches = [batch_id]
+        if batches is None:
+            return self.store.read(done, schema)
+        wanted = sorted(set(batches))
+        done = [r for r in done if bisect_right(wanted, r.number) > bisect_left(wanted, r.first_number)]
+        rows = self.store.read(done, schema)
+        return rows.where(F.col("batch_id").isin(wanted)) if any(r.level for r in done) else rows
 
 
 @dataclass

@@ -13,7 +13,7 @@ by the factor ``window / slide`` (300 for five minutes sliding by a second).
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -113,6 +113,7 @@ class PaneWindows:
         if self.window_seconds % self.slide_seconds:
             raise ValueError("the window length must be a multiple of the slide")
         self._logs(self.key_type)
+        self._known = None
 
     # ------------------------------------------------------------ helpers
 
@@ -130,28 +131,30 @@ class PaneWindows:
         return windows_from_panes(panes, self.key, self.window_seconds, self.slide_seconds,
                                   end_after, end_upto, self.order, self.k)
 
-    def _marks(self) -> dict[int, tuple[int, int | None]]:
-        """Newest pane and frontier of each committed batch (read once, then kept up to date)."""
-        if not hasattr(self, "_known"):
-            self._known = {r["batch_id"]: (r["newest"], r["frontier"])
-                           for r in self.frontiers.read().collect()}
-        return self._known
+    def _marks(self) -> tuple[int | None, dict[int, int]]:
+        """The frontier, and the newest pane of each batch that can still feed an open window.
 
-    def _frontier(self, before_batch: int | None = None) -> int | None:
-        seen = [f for b, (_, f) in self._marks().items()
-                if f is not None and (before_batch is None or b < before_batch)]
-        return max(seen, default=None)
+        Without a frontier every window is open, and no batch is listed.
+        Read once, then replaced as a whole, so that a caller who reads windows
+        while the stream runs sees both as of the same batch.
+        """
+        if self._known is None:
+            marks = self.frontiers.read()
+            frontier = marks.agg(F.max("frontier")).first()[0]
+            fed = [] if frontier is None else marks.where(
+                F.col("newest") >= frontier - self.window_seconds * US).collect()
+            self._known = frontier, {r["batch_id"]: r["newest"] for r in fed}
+        return self._known
 
-    def current_panes(self, low: int | None = None, batch_id: int | None = None) -> DataFrame:
-        """``(pane_start, key, c)``: the counts so far of panes from ``low`` (microseconds) on.
+    def current_panes(self, low: int | None = None, batches: Iterable[int] = ()) -> DataFrame:
+        """``(pane_start, key, c)``: the counts so far, of all panes or of those from ``low`` (microseconds) on.
 
-        Only batches that changed such a pane are read, so the read stays
-        bounded as the stream runs on.
+        With ``low``, only ``batches`` are read: those that changed such a pane.
         """
-        batches = [b for b, (newest, _) in self._marks().items() if low is None or newest >= low]
-        rows = self.panes.read(batches={*batches, batch_id})
-        if low is not None:
-            rows = rows.where(F.col("pane_start") >= F.lit(low))
+        if low is None:
+            rows = self.panes.read()
+        else:
+            rows = self.panes.read(batches=batches).where(F.col("pane_start") >= F.lit(low))
         return rows.groupBy("pane_start", self.key).agg(F.max("c").alias("c"))
 
     # ------------------------------------------------------------ stream
@@ -165,16 +168,18 @@ class PaneWindows:
                   else self.panes.read(batch_id).agg(F.max("pane_start")).first()[0])
         if newest is None:
             return
-        before = frontier = self._frontier(batch_id)
+        before, fed = self._marks()
+        fed, frontier = {**fed, batch_id: newest}, before
         if self.lateness_seconds is not None:
             final = newest - self.lateness_seconds * US
             frontier = final if before is None else max(before, final)
         if frontier != before:
             low = None if before is None else before - self.window_seconds * US
-            self.windows.append(self._windows(self.current_panes(low, batch_id), before, frontier), batch_id)
+            self.windows.append(self._windows(self.current_panes(low, fed), before, frontier), batch_id)
         self.frontiers.append(self.spark.createDataFrame(
             [(newest, frontier)], "newest long, frontier long"), batch_id)
-        self._marks()[batch_id] = (newest, frontier)
+        self._known = frontier, {} if frontier is None else {
+            b: n for b, n in fed.items() if n >= frontier - self.window_seconds * US}
 
     def run(self, source: DataFrame, processing_time: str | None = None) -> StreamingQuery:
         """Consume ``source``, resuming from the checkpoint.
@@ -192,7 +197,10 @@ class PaneWindows:
 
     def all_windows(self) -> DataFrame:
         """Every window so far: those written as final and, from the same panes, those still open."""
-        frontier = self._frontier()
-        low = None if frontier is None else frontier - self.window_seconds * US
-        still_open = self._windows(self.current_panes(low), frontier, None)
-        return self.windows.read().drop("batch_id").unionByName(still_open)
+        frontier, fed = self._marks()
+        if frontier is None:
+            return self._windows(self.current_panes(), None, None)
+        still_open = self._windows(self.current_panes(frontier - self.window_seconds * US, fed), frontier, None)
+        # A batch that is being written may have stored windows beyond this frontier already.
+        final = self.windows.read().where(F.unix_micros("window_end") <= F.lit(frontier))
+        return final.drop("batch_id").unionByName(still_open)

@@ -109,7 +109,10 @@ def test_late_post_is_dropped_consistently(spark, tmp_path):
     folder.mkdir(parents=True)
     for i, rows in enumerate(files):
         table = pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema=schema)
-        pq.write_table(table, str(folder / f"part-{i:05d}.parquet"))
+        part = folder / f"part-{i:05d}.parquet"
+        pq.write_table(table, str(part))
+        # Files are taken by their age; those written within a millisecond would come in any order.
+        os.utime(part, (base.timestamp() + i, base.timestamp() + i))
     got = ST.trending_hashtags(spark, str(tmp_path / "tables"), state_dir=str(tmp_path / "state"),
                                max_files_per_trigger=1)
     duck = duck_for_split(str(tmp_path / "tables"))
@@ -152,14 +155,47 @@ def test_running_table_reads_snapshots(spark, tmp_path, small_dir):
                                  "movie_id long, n long", snapshot_batches=2)
 
     table = run()
-    updates = ST.BatchLog(spark, f"{folder}/updates", "movie_id long, n long").store.completed()
-    read = {f for f in table.inputFiles()}
-    assert not any(r.path.split("/")[-1] in f for r in updates[:4] for f in read)
+    replaced = [t for t in os.listdir(f"{folder}/updates/tables") if t < "r00004"]
+    assert len(replaced) == 4 and not any(t in f for t in replaced for f in table.inputFiles())
     duck = duck_for_split(target)
     assert_same_rows(table, duck.sql(ST.RATING_COUNTS_STREAM_SQL))
     assert_same_rows(run(), duck.sql(ST.RATING_COUNTS_STREAM_SQL))
 
 
+@pytest.mark.parametrize("job,table,order", [c for c in CASES if c[0] in {
+    "trending_hashtags", "trending_hashtags_arrival", "ingest_posts_stream"}])
+def test_merged_batches_change_no_result(spark, small_dir, tmp_path, monkeypatch, job, table, order):
+    from marquee.streaming import sinks
+
+    monkeypatch.setattr(sinks, "MERGED_BATCHES", 2)
+    fn, state = getattr(ST, job), str(tmp_path / "state")
+    target = stage(tmp_path, small_dir, table, order, parts=7, first=4)
+    fn(spark, target, state_dir=state, max_files_per_trigger=1).count()
+    stage(tmp_path, small_dir, table, order, parts=7, first=None)
+    result = fn(spark, target, state_dir=state, max_files_per_trigger=1)
+    assert_same_rows(result, duck_for_split(target).sql(getattr(ST, f"{job.upper()}_SQL")))
+
+
+def test_a_log_of_many_batches_lists_few_tables(spark, tmp_path):
+    from marquee.streaming.sinks import BatchLog
+
+    def log():
+        return BatchLog(spark, str(tmp_path / "log"), "x long", merged_batches=3)
+
+    first = log()
+    for batch in range(11):
+        first.append(spark.range(batch, batch + 1).withColumnRenamed("id", "x"), batch)
+    again = log()
+    # Steps 0-8 were merged twice, 9 and 10 not yet.
+    assert [(r.first_number, r.number) for r in again.store.completed()] == [(0, 8), (9, 9), (10, 10)]
+    assert sorted(map(tuple, again.read().collect())) == [(i, i) for i in range(11)]
+    assert {r["x"] for r in again.read(batches=[4, 10, 99]).collect()} == {4, 10}
+    assert again.committed(5) and not again.committed(11)
+    again.append(spark.range(1).withColumnRenamed("id", "x"), 5)
+    again.forget(10)
+    assert again.read().count() == log().read().count() == 1
+
+
 def test_posts_that_arrive_together_count_in_every_batch(spark, tmp_path):
     import datetime as dt
 
