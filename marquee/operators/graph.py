@@ -20,7 +20,7 @@ from marquee.functions.parsing import adjacency_tokens, name_line_id, name_line_
 from marquee.operators.joins import bounded_broadcast
 from marquee.session import checkpoint_root, fresh_dir
 from marquee.sources.rounds import Round, RoundStore
-from marquee.sources.sinks import write_bucketed
+from marquee.sources.sinks import stored, write_bucketed
 
 # Frontiers up to this many vertices are broadcast to the edge scan.
 FRONTIER_BROADCAST_ROWS = 2_000_000
@@ -100,6 +100,26 @@ def undirected_weights(edges: DataFrame) -> DataFrame:
             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("weight")))
 
 
+def circles(edges: DataFrame) -> DataFrame:
+    """``(id, circle, links)``: how many ids are linked to each, and how many pairs of those are linked.
+
+    Each link points from its end with fewer links to the other one. A triangle
+    then has one corner with two outgoing links, and with m links in all no id has
+    more than the root of 2 m of them, so hubs make few pairs. An id without links has no row.
+    """
+    links = stored(undirected_weights(edges).select("a", "b"), "graph-links")
+    sizes = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("circle"))
+    ends = (links.join(sizes.select(F.col("id").alias("a"), F.struct("circle", F.col("id")).alias("u")), "a")
+            .join(sizes.select(F.col("id").alias("b"), F.struct("circle", F.col("id")).alias("v")), "b"))
+    aimed = stored(ends.select(F.least("u", "v")["id"].alias("low"), F.greatest("u", "v")["id"].alias("high")),
+                   "graph-aimed-links")
+    pairs = aimed.withColumnRenamed("high", "x").join(aimed.withColumnRenamed("high", "y"), "low").where("x < y")
+    corners = pairs.join(links, (F.col("x") == F.col("a")) & (F.col("y") == F.col("b")), "left_semi")
+    closed = (corners.select(F.explode(F.array("low", "x", "y")).alias("id"))
+              .groupBy("id").agg(F.count(F.lit(1)).alias("links")))
+    return sizes.join(closed, "id", "left").fillna(0, ["links"])
+
+
 def missing_reverse(edges: DataFrame) -> DataFrame:
     """``(src, dst, entries)`` for edges whose reverse edge is absent (self-loops excluded)."""
     counted = (edges.where(F.col("src") != F.col("dst"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.text import ascii_words
@@ -131,3 +131,69 @@ SELECT book_id, rank::INTEGER AS rank, word, n, books, weight FROM (
   SELECT *, row_number() OVER (PARTITION BY book_id ORDER BY round(weight, 6) DESC, word DESC) AS rank FROM x)
 WHERE rank <= 20
 """
+
+
+# Lines of a book that one task puts in order.
+BLOCK_LINES = 10_000
+
+
+def _word_pairs(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """``(first_word, second_word)`` for every two tokens in a row, line breaks ignored.
+
+    ``lines`` holds ``(book_id, line_no, words)`` without empty lists. Pairs
+    within a line need no shuffle. For those across a break only the outer words
+    of each line are ordered, in blocks of a book, then the blocks' last words,
+    so that no task holds a long book.
+    """
+    inside = lines.select(F.explode(F.arrays_zip(
+        F.expr("slice(words, 1, size(words) - 1)").alias("first_word"),
+        F.expr("slice(words, 2, size(words) - 1)").alias("second_word"))).alias("p")).select("p.*")
+    ends = lines.select("book_id", F.floor(F.col("line_no") / block_lines).alias("block"), "line_no",
+                        F.col("words")[0].alias("second_word"), F.element_at("words", -1).alias("last"))
+    block = Window.partitionBy("book_id", "block").orderBy("line_no")
+    blocks = (ends.groupBy("book_id", "block").agg(F.max_by("last", "line_no").alias("last"))
+              .select("book_id", "block", F.lag("last").over(
+                  Window.partitionBy("book_id").orderBy("block")).alias("carried")))
+    breaks = ends.withColumn("before", F.lag("last").over(block))
+    within = breaks.where(F.col("before").isNotNull()).select(F.col("before").alias("first_word"), "second_word")
+    between = (breaks.where(F.col("before").isNull()).join(blocks, ["book_id", "block"])
+               .where(F.col("carried").isNotNull()).select(F.col("carried").alias("first_word"), "second_word"))
+    return inside.unionByName(within).unionByName(between)
+
+
+def common_phrases(spark: SparkSession, data_dir: str, min_count: int = 5) -> DataFrame:
+    """``(first_word, second_word, n, lift)``: word pairs that follow each other more often than by chance.
+
+    ``lift`` is how many times more often than if all words of the books stood
+    in random order. Pairs with a stop word are left out, but stop words keep
+    their places, so the words around one are no pair.
+    """
+    words = ascii_words("text", newline_splits=False)
+    lines = (load(spark, data_dir, "book_lines", "book_id", "line_no", "text")
+             .select("book_id", "line_no", words.alias("words")).where(F.size("words") > 0))
+    counts = stored(count_by_key(lines.select(F.explode("words").alias("word")), "word", "c"), "phrase-words")
+    total = counts.agg(F.sum("c")).first()[0] or 0
+    pairs, stops = _word_pairs(lines), _stop_words(spark, data_dir)
+    for side in ("first_word", "second_word"):
+        pairs = remove_stop_words(pairs, stops, side)
+    phrases = count_by_key(pairs, ["first_word", "second_word"]).where(F.col("n") >= min_count)
+    for side, name in (("first_word", "c1"), ("second_word", "c2")):
+        phrases = phrases.join(counts.select(F.col("word").alias(side), F.col("c").cast("double").alias(name)), side)
+    lift = F.col("n") * F.lit(float(total)) / (F.col("c1") * F.col("c2"))
+    return phrases.select("first_word", "second_word", "n", lift.alias("lift")).where(F.col("lift") > 1)
+
+
+COMMON_PHRASES_SQL = """
+WITH l AS (SELECT book_id, line_no,
+                  string_split(lower(regexp_replace(text, '[^A-Za-z ]', '', 'g')), ' ') AS words FROM book_lines),
+t AS (SELECT book_id, line_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM l),
+o AS (SELECT word AS first_word, lead(word) OVER (PARTITION BY book_id ORDER BY line_no, place) AS second_word
+      FROM t WHERE word <> ''),
+c AS (SELECT first_word AS word, count(*)::DOUBLE AS c FROM o GROUP BY ALL),
+p AS (SELECT first_word, second_word, count(*)::BIGINT AS n FROM o
+      WHERE second_word IS NOT NULL AND first_word NOT IN (SELECT word FROM stop_words WHERE word IS NOT NULL)
+        AND second_word NOT IN (SELECT word FROM stop_words WHERE word IS NOT NULL) GROUP BY ALL)
+SELECT p.first_word, p.second_word, p.n, p.n * (SELECT sum(c) FROM c) / (a.c * b.c) AS lift
+FROM p JOIN c a ON a.word = p.first_word JOIN c b ON b.word = p.second_word
+WHERE p.n >= 5 AND p.n * (SELECT sum(c) FROM c) / (a.c * b.c) > 1
+"""

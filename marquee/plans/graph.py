@@ -309,3 +309,28 @@ def graph_communities(spark: SparkSession, data_dir: str, state_dir: str | None
     sizes = found.groupBy("community").agg(F.count(F.lit(1)).alias("members"))
     return (_named(found.join(sizes, "community"), _names(spark, data_dir))
             .select("id", "name", "community", "members"))
+
+
+def graph_circle_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(id, name, circle, links, density)``: how many of those a character appears with also meet each other.
+
+    ``density`` is the share of all pairs in the circle; NULL for fewer than two ids.
+    """
+    adjacency = _adjacency(spark, data_dir)
+    found = (G.graph_vertex_ids(adjacency).join(G.circles(G.edges_from_adjacency(adjacency)), "id", "left")
+             .fillna(0, ["circle", "links"]))
+    pairs = F.col("circle") * (F.col("circle") - 1) / 2
+    density = F.when(F.col("circle") >= 2, F.col("links") / pairs)
+    return _named(found, _names(spark, data_dir)).select("id", "name", "circle", "links", density.alias("density"))
+
+
+GRAPH_CIRCLE_DENSITY_SQL = _EDGES_SQL + """,
+ids AS (SELECT id FROM adj UNION SELECT dst FROM edges),
+l AS (SELECT src AS x, dst AS y FROM edges WHERE src <> dst UNION SELECT dst, src FROM edges WHERE src <> dst),
+c AS (SELECT x AS id, count(*)::BIGINT AS circle FROM l GROUP BY x),
+t AS (SELECT p.x AS id, count(*)::BIGINT AS links FROM l p JOIN l q ON q.x = p.x AND p.y < q.y
+      JOIN l r ON r.x = p.y AND r.y = q.y GROUP BY p.x)
+SELECT ids.id, names.name, coalesce(circle, 0)::BIGINT AS circle, coalesce(links, 0)::BIGINT AS links,
+       CASE WHEN circle >= 2 THEN coalesce(links, 0) / (circle * (circle - 1) / 2) END AS density
+FROM ids LEFT JOIN names USING (id) LEFT JOIN c USING (id) LEFT JOIN t USING (id)
+"""

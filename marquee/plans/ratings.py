@@ -563,3 +563,47 @@ SELECT movie_id, regexp_replace(title, '^\\s+|\\s+$', '', 'g') AS title,
             ELSE string_split(genres, '|') END AS genres
 FROM movies
 """
+
+
+def _with_past(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """``rows`` with ``<name>_n`` and ``<name>_mean``: number and mean of the same ``key``'s earlier ratings.
+
+    Ratings are summed per key and hour first, and running totals taken over
+    these sums. Only rows of one key and hour are ordered together, so a movie
+    with very many ratings is spread over many tasks.
+    """
+    hourly = rows.groupBy(key, "hour").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+    hours = Window.partitionBy(key).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    past = hourly.select(key, "hour", *[F.coalesce(F.sum(c).over(hours), F.lit(0)).alias(f"past_{c}")
+                                        for c in ("n", "total")])
+    # By instant, and strictly earlier: ratings given at the same time do not see each other.
+    within = Window.partitionBy(key, "hour").orderBy(F.unix_micros("rated_at")).rangeBetween(
+        Window.unboundedPreceding, -1)
+    n = F.col("past_n") + F.count(F.lit(1)).over(within)
+    total = F.col("past_total") + F.coalesce(F.sum("rating").over(within), F.lit(0))
+    return (rows.join(past, [key, "hour"]).withColumn(f"{name}_n", n).withColumn("total", total)
+            .withColumn(f"{name}_mean", F.when(F.col(f"{name}_n") > 0, F.col("total") / F.col(f"{name}_n")))
+            .drop("past_n", "past_total", "total"))
+
+
+def rating_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating with the number and mean of its movie's and its user's earlier ratings.
+
+    Models trained on these columns see nothing that was unknown when the
+    rating was given. Null ratings are left out and repeated rows count once.
+    """
+    columns = ["user_id", "movie_id", "rating", "rated_at"]
+    rows = (load(spark, data_dir, "ratings", *columns).where(F.col("rating").isNotNull()).distinct()
+            .withColumn("hour", F.floor(F.unix_micros("rated_at") / F.lit(3_600_000_000))))
+    return _with_past(_with_past(rows, "movie_id", "movie"), "user_id", "user").select(
+        *columns, "movie_n", "movie_mean", "user_n", "user_mean")
+
+
+RATING_HISTORY_FEATURES_SQL = """
+WITH r AS (SELECT DISTINCT user_id, movie_id, rating, rated_at FROM ratings WHERE rating IS NOT NULL)
+SELECT *, count(*) OVER m AS movie_n, avg(rating) OVER m AS movie_mean,
+       count(*) OVER u AS user_n, avg(rating) OVER u AS user_mean
+FROM r WINDOW
+  m AS (PARTITION BY movie_id ORDER BY epoch_us(rated_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+  u AS (PARTITION BY user_id ORDER BY epoch_us(rated_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""

@@ -220,3 +220,41 @@ s AS (SELECT *, sum(opens) OVER (PARTITION BY station_id ORDER BY day) AS spell
 SELECT station_id, min(day) AS first_day, max(day) AS last_day, count(*)::BIGINT AS days
 FROM s GROUP BY station_id, spell
 """
+
+
+def suspicious_readings(spark: SparkSession, data_dir: str, kinds: tuple[str, ...] = ("TMAX", "TMIN", "TAVG"),
+                        factor: float = 5, min_readings: int = 10) -> DataFrame:
+    """``(station_id, day, kind, value, usual, spread)``: unflagged readings far from the station's month.
+
+    ``usual`` is the median of a station's values of one kind in one month, and
+    ``spread`` the median distance from it; neither is moved by the few wrong
+    readings they are to find. A group is a month long, so it fits a task.
+    """
+    day = _day().alias("day")
+    rows = (_readings(spark, data_dir, "station_id", "day", "kind", "value", "q_flag")
+            .where(F.col("kind").isin(*kinds) & F.col("value").isNotNull() & F.col("q_flag").isNull())
+            .select("station_id", day, "kind", "value").where(F.col("day").isNotNull()))
+    # Partitioned once: dropping copies and both medians need a month's rows together.
+    group = ["station_id", "kind", "month"]
+    month = Window.partitionBy(*group)
+    return (rows.withColumn("month", F.trunc("day", "month")).repartition(*group).dropDuplicates()
+            .withColumn("usual", F.median("value").over(month))
+            .withColumn("spread", F.median(F.abs(F.col("value") - F.col("usual"))).over(month))
+            .withColumn("readings", F.count(F.lit(1)).over(month))
+            .where((F.col("readings") >= min_readings)
+                   & (F.abs(F.col("value") - F.col("usual")) > factor * F.col("spread")))
+            .drop("readings", "month"))
+
+
+SUSPICIOUS_READINGS_SQL = """
+WITH d AS (SELECT DISTINCT station_id, TRY_STRPTIME(day, '%Y%m%d')::DATE AS day, kind, value FROM weather_readings
+           WHERE kind IN ('TMAX', 'TMIN', 'TAVG') AND value IS NOT NULL AND q_flag IS NULL
+             AND regexp_full_match(day, '[0-9]{8}')),
+u AS (SELECT station_id, kind, date_trunc('month', day) AS month, median(value) AS usual, count(*) AS readings
+      FROM d WHERE day IS NOT NULL GROUP BY ALL),
+j AS (SELECT d.*, u.* EXCLUDE (station_id, kind) FROM d JOIN u
+      ON d.station_id = u.station_id AND d.kind = u.kind AND date_trunc('month', d.day) = u.month),
+s AS (SELECT station_id, kind, month, median(abs(value - usual)) AS spread FROM j GROUP BY ALL)
+SELECT j.station_id, j.day, j.kind, j.value, j.usual, s.spread FROM j JOIN s USING (station_id, kind, month)
+WHERE readings >= 10 AND abs(value - usual) > 5 * spread
+"""

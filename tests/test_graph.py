@@ -16,6 +16,7 @@ CASES = [
     (GP.most_connected, GP.MOST_CONNECTED_SQL),
     (GP.least_connected, GP.LEAST_CONNECTED_SQL),
     (GP.graph_degrees, GP.GRAPH_DEGREES_SQL),
+    (GP.graph_circle_density, GP.GRAPH_CIRCLE_DENSITY_SQL),
     (GP.degree_distribution, GP.DEGREE_DISTRIBUTION_SQL),
     (GP.strongest_links, GP.STRONGEST_LINKS_SQL),
     (GP.asymmetric_links, GP.ASYMMETRIC_LINKS_SQL),

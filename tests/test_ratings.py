@@ -8,6 +8,7 @@ from marquee.plans import ratings as R
 from tests.compare import assert_same_rows
 
 CASES = [
+    (R.rating_history_features, R.RATING_HISTORY_FEATURES_SQL, False),
     (R.popular_movies, R.POPULAR_MOVIES_SQL, True),
     (R.popular_movies_named, R.POPULAR_MOVIES_NAMED_SQL, True),
     (R.popular_by_distinct_raters, R.POPULAR_BY_DISTINCT_RATERS_SQL, False),

@@ -29,6 +29,8 @@ CASES = [
     (B.word_counts_per_book, B.WORD_COUNTS_PER_BOOK_SQL),
     (B.top_words_per_book, B.TOP_WORDS_PER_BOOK_SQL),
     (U.products_bought_together, U.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (W.suspicious_readings, W.SUSPICIOUS_READINGS_SQL),
+    (B.common_phrases, B.COMMON_PHRASES_SQL),
     (W.dry_spells, W.DRY_SPELLS_SQL),
     (B.distinctive_words_per_book, B.DISTINCTIVE_WORDS_PER_BOOK_SQL),
     (P.hashtag_counts, P.HASHTAG_COUNTS_SQL),
@@ -42,6 +44,26 @@ def test_matches_reference_sql(spark, data_dir, duck, job, sql):
     assert_same_rows(job(spark, data_dir), duck.sql(sql))
 
 
+def test_word_pairs_cross_line_and_block_breaks_but_not_books(spark):
+    lines = spark.createDataFrame([(1, 0, ["a", "b"]), (1, 3, ["c"]), (1, 4, ["d", "d", "d"]), (2, 0, ["x"])],
+                                  "book_id long, line_no long, words array<string>")
+    want = [("a", "b"), ("b", "c"), ("c", "d"), ("d", "d"), ("d", "d")]
+    for block_lines in (1, 2, 4, 100):
+        assert sorted(map(tuple, B._word_pairs(lines, block_lines).collect())) == want
+
+
+def test_suspicious_readings_stand_out_from_their_month(spark, tmp_path):
+    # Made-up readings: one far value among steady ones, once marked by a flag already.
+    rows = [("s", f"202401{d:02d}", "TMAX", 10.0 + d % 3, None) for d in range(1, 13)]
+    rows += [("s", "20240120", "TMAX", 90.0, None)] * 2 + [("s", "20240121", "TMAX", 95.0, "X")]
+    rows += [("t", "20240101", "TMAX", 0.0, None), ("t", "20240102", "TMAX", 500.0, None)]
+    spark.createDataFrame(rows, "station_id string, day string, kind string, value double, q_flag string").write.parquet(
+        str(tmp_path / "weather_readings.parquet"))
+    got = W.suspicious_readings(spark, str(tmp_path)).collect()
+    assert [(r["station_id"], str(r["day"]), r["value"], r["usual"], r["spread"]) for r in got] == [
+        ("s", "2024-01-20", 90.0, 11.0, 1.0)]
+
+
 def test_customer_spend_is_ordered(spark, data_dir):
     totals = [r["total"] for r in U.customer_spend(spark, data_dir).collect()]
     assert totals == sorted(totals)
