@@ -74,14 +74,19 @@ def _has_letter(text: str | None) -> bool:
 def train_profiles(docs: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> dict[str, np.ndarray]:
     """A unit vector for each ``lang``, from about ``max_rows`` of the ``docs`` that have one.
 
-    Rows are picked by a hash of their id. Tasks add up their texts' vectors and
-    Spark adds those sums, so only one vector for each language is collected.
+    Where there are more, every language gets the same share of ``max_rows``, so
+    that a rare one keeps all its texts. Rows are picked by a hash of their id.
+    Tasks add up their texts' vectors and Spark adds those sums, so only one
+    vector for each language is collected.
     """
-    known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    total = known.count()
-    if total > max_rows:
-        known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-                            < F.lit(int(1_000_000 * max_rows / total)))
+    known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
+    counts = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
+    if sum(counts.values()) > max_rows:
+        share = max_rows / len(counts)
+        limits = [(lang, min(int(share / n * 2**64), 2**64 - 1) - 2**63) for lang, n in counts.items()]
+        # One row for each language.
+        limits = F.broadcast(docs.sparkSession.createDataFrame(limits, "lang string, highest long"))
+        known = known.join(limits, "lang").where(F.xxhash64("doc_id") <= F.col("highest"))
 
     def summed(batches):
         for batch in batches:

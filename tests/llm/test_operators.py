@@ -231,6 +231,18 @@ def test_quality_trees_and_rules(marked):
     assert rules.train_rules(docs.where("false"), labels) == []
 
 
+def test_a_rare_language_keeps_its_texts_in_a_small_sample(spark):
+    # Made-up texts: three Spanish ones among many English ones.
+    rows = [(i, f"the {i} small dogs ran over the hill with them", "en") for i in range(3000)]
+    rows += [(9000 + i, "los perros peque\u00f1os corren por la colina", "es") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    profiles = language.train_profiles(docs, max_rows=100)
+    assert set(profiles) == {"en", "es"}
+    few = language.train_profiles(docs.where("lang = 'es'"))
+    assert np.allclose(profiles["es"], few["es"], atol=1e-5)
+    assert language.train_profiles(docs.where("lang is null")) == {}
+
+
 def test_languages(spark):
     draw = random.Random(5)
     own = {"en": "the and with for that this", "es": "que los para con una del", "de": "und der nicht mit von das"}
