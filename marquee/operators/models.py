@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.hashing import stable_percent
-from marquee.operators.summaries import ordered_positions
+from marquee.operators.summaries import ordered_positions, top_k_per_group
 
 INT_MAX = 2**31 - 1
 
@@ -95,6 +95,27 @@ def recommend_all(model: ALSModel, k: int = 10, user: str = "user_id",
     return _explode_recs(model.recommendForAllUsers(k), user, item)
 
 
+def recommend_unseen(model: ALSModel, seen: DataFrame, k: int = 10, user: str = "user_id",
+                     item: str = "movie_id") -> DataFrame:
+    """``(user, rank, item, score)``: the k best items for each user of ``seen`` that are not in it.
+
+    ``seen`` holds each pair once, in a stored table. Of a user with s seen items the best s + k hold
+    the answer. Users go in bands of up to four times as many seen items as the
+    last, so the rows made stay in proportion to those of ``seen``.
+    """
+    sizes = seen.groupBy(user).agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    most, items = sizes.agg(F.max("n")).first()[0] or 0, model.itemFactors.count()
+    low, high, best = 0, 16, None
+    while best is None or low < most:
+        band = sizes.where((F.col("n") > low) & (F.col("n") <= high))
+        found = recommend(model, band, min(high + k, items), user, item)
+        best = found if best is None else best.unionByName(found)
+        low, high = high, 4 * high
+    new = best.drop("rank").join(seen, [user, item], "left_anti")
+    return (top_k_per_group(new, [user], [F.col("score").desc(), F.col(item).asc()], k)
+            .select(user, "rank", item, "score"))
+
+
 def rmse(model: ALSModel, test: DataFrame, user: str = "user_id", item: str = "movie_id",
          rating: str = "rating") -> DataFrame:
     """One row ``(n, rmse)`` over test rows whose user and item the model knows."""

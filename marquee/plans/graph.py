@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import communities as C
 from marquee.operators import graph as G
+from marquee.operators.closeness import closeness
 from marquee.operators.importance import importance
 from marquee.operators.joins import attach_names
 from marquee.operators.summaries import count_by_key, rows_at_minimum, top_k
@@ -299,6 +300,18 @@ def graph_importance(spark: SparkSession, data_dir: str, reset: float = 0.15,
     return _named(found, _names(spark, data_dir)).select("id", "name", "importance")
 
 
+def graph_closeness(spark: SparkSession, data_dir: str, max_hops: int = 10,
+                    state_dir: str | None = None) -> DataFrame:
+    """``(id, name, closeness)``: how few hops separate a character from all the others.
+
+    Each other character counts 1 / hops, and 0 beyond ``max_hops``. The hops to
+    characters are estimated in bulk; sums are within a few hundredths of the exact ones.
+    """
+    adjacency = _adjacency(spark, data_dir)
+    found = closeness(G.graph_vertex_ids(adjacency), G.edges_from_adjacency(adjacency), max_hops, state_dir=state_dir)
+    return _named(found, _names(spark, data_dir)).select("id", "name", "closeness")
+
+
 def graph_communities(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """``(id, name, community, members)``: characters that appear with each other far more than with others.
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.joins import attach_names, bounded_broadcast
-from marquee.operators.models import (dense_codes, recommend, recommend_all, rmse, split_by_hash,
-                                      train_recommender)
+from marquee.operators.models import (dense_codes, recommend, recommend_all, recommend_unseen, rmse,
+                                      split_by_hash, train_recommender)
 from marquee.operators.similarity import both_directions
-from marquee.operators.summaries import top_k_per_group
+from marquee.operators.summaries import ordered_positions, top_k_per_group
 from marquee.plans.common import load, run_dir
 from marquee.plans.ratings import LATEST_RATINGS_SQL, latest_per_pair
 from marquee.plans.similarity import ALL_PAIRS_COSINE_SQL, strong_pairs
@@ -74,18 +74,13 @@ def als_holdout_error(spark: SparkSession, data_dir: str, train_percent: int = 8
         "train_rows long, test_rows long, rmse double, baseline_rmse double")
 
 
-def item_based_recommendations(spark: SparkSession, data_dir: str, min_score: float = 0.97,
-                               min_strength: int = 50, k: int = 10, out_dir: str | None = None) -> DataFrame:
-    """``(user_id, rank, movie_id, title, prediction, support)``: unseen movies like those a user rated, written.
-
-    A prediction is the mean of the user's current ratings of similar movies,
-    weighted by similarity; ``support`` is their number. Predictions and the
-    movies a user has seen meet in one aggregate, so no pair is joined twice.
-    """
-    folder = run_dir(spark, "item_based_recommendations", out_dir)
-    ratings = load(spark, data_dir, "ratings")
-    near = stored(both_directions(strong_pairs(spark, data_dir, min_score, min_strength))
+def _item_based(ratings: DataFrame, min_score: float, min_strength: int, k: int,
+                users: DataFrame | None = None) -> DataFrame:
+    """``(user_id, movie_id, prediction, support, rank)`` for all users, or for those in ``users``."""
+    near = stored(both_directions(strong_pairs(ratings, min_score, min_strength))
                   .select("movie_id", "other_id", "score"), "neighbours")
+    if users is not None:
+        ratings = ratings.join(users, "user_id", "left_semi")
     offered = (latest_per_pair(ratings).join(bounded_broadcast(near), "movie_id")
                .select("user_id", F.col("other_id").alias("movie_id"), "score",
                        (F.col("score") * F.col("rating")).alias("weighted")))
@@ -97,7 +92,19 @@ def item_based_recommendations(spark: SparkSession, data_dir: str, min_score: fl
                   F.max("seen").alias("seen"))
              .where(F.col("seen").isNull()))
     order = [F.round("prediction", 6).desc(), F.col("support").desc(), F.col("movie_id").asc()]
-    ranked = top_k_per_group(found, ["user_id"], order, k)
+    return top_k_per_group(found.drop("seen"), ["user_id"], order, k)
+
+
+def item_based_recommendations(spark: SparkSession, data_dir: str, min_score: float = 0.97,
+                               min_strength: int = 50, k: int = 10, out_dir: str | None = None) -> DataFrame:
+    """``(user_id, rank, movie_id, title, prediction, support)``: unseen movies like those a user rated, written.
+
+    A prediction is the mean of the user's current ratings of similar movies,
+    weighted by similarity; ``support`` is their number. Predictions and the
+    movies a user has seen meet in one aggregate, so no pair is joined twice.
+    """
+    folder = run_dir(spark, "item_based_recommendations", out_dir)
+    ranked = _item_based(load(spark, data_dir, "ratings"), min_score, min_strength, k)
     named = attach_names(ranked, load(spark, data_dir, "movies", "movie_id", "title"))
     write_table(named.select("user_id", F.col("rank").cast("int"), "movie_id", "title", "prediction", "support"),
                 f"{folder}/recommendations")
@@ -120,6 +127,20 @@ FROM r LEFT JOIN movies m USING (movie_id) WHERE rank <= 10
 """
 
 
+def _stored_codes(pairs: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """The tables ``users`` and ``movies`` below ``folder``: a 32-bit code for every id of ``pairs``."""
+    spark = pairs.sparkSession
+    return {column: spark.read.parquet(write_table(dense_codes(pairs.select(column), column), f"{folder}/{name}"))
+            for column, name in (("user_id", "users"), ("movie_id", "movies"))}
+
+
+def _coded(rows: DataFrame, codes: dict[str, DataFrame]) -> DataFrame:
+    """``rows`` with codes in place of ids."""
+    for column, table in codes.items():
+        rows = rows.join(bounded_broadcast(table), column).drop(column).withColumnRenamed("code", column)
+    return rows
+
+
 def tune_recommender(spark: SparkSession, data_dir: str, ranks: tuple[int, ...] = (4, 8),
                      regs: tuple[float, ...] = (0.01, 0.1, 0.3), iterations: int = 10, held_out_percent: int = 20,
                      seed: int = 0, out_dir: str | None = None) -> DataFrame:
@@ -133,19 +154,10 @@ def tune_recommender(spark: SparkSession, data_dir: str, ranks: tuple[int, ...]
     folder = run_dir(spark, "tune_recommender", out_dir)
     current = latest_per_pair(load(spark, data_dir, "ratings")).select("user_id", "movie_id", "rating")
     held, train = (stored(part, "tuning") for part in split_by_hash(current, ["user_id", "movie_id"], held_out_percent))
-    codes = {}
-    for column, name in (("user_id", "users"), ("movie_id", "movies")):
-        write_table(dense_codes(train.select(column).unionByName(held.select(column)), column), f"{folder}/{name}")
-        codes[column] = spark.read.parquet(f"{folder}/{name}")
-
-    def coded(ratings: DataFrame) -> DataFrame:
-        for column, table in codes.items():
-            ratings = ratings.join(bounded_broadcast(table), column).drop(column).withColumnRenamed("code", column)
-        return ratings
-
+    codes = _stored_codes(train.select("user_id", "movie_id").unionByName(held.select("user_id", "movie_id")), folder)
     known = held.join(train.select("user_id").distinct(), "user_id", "left_semi").join(
         train.select("movie_id").distinct(), "movie_id", "left_semi")
-    test, fit = stored(coded(known), "tuning"), stored(coded(train), "tuning")
+    test, fit = stored(_coded(known, codes), "tuning"), stored(_coded(train, codes), "tuning")
     mean = fit.agg(F.avg("rating")).first()[0]
     baseline = test.agg(F.sqrt(F.avg((F.col("rating") - F.lit(mean)) ** 2))).first()[0]
     tried = []
@@ -154,6 +166,84 @@ def tune_recommender(spark: SparkSession, data_dir: str, ranks: tuple[int, ...]
             error = rmse(train_recommender(fit, rank, iterations, reg, seed), test).first()
             tried.append((rank, reg, error["n"], error["rmse"], baseline))
     best = min(tried, key=lambda row: (row[3] is None, row[3]))
-    train_recommender(fit.unionByName(coded(held)), best[0], iterations, best[1], seed).save(f"{folder}/model")
+    train_recommender(fit.unionByName(_coded(held, codes)), best[0], iterations, best[1], seed).save(f"{folder}/model")
     return spark.createDataFrame([(*row, row is best) for row in tried],
                                  "rank int, reg double, n_test long, rmse double, baseline_rmse double, chosen boolean")
+
+
+def _popular_hits(known: DataFrame, seen: DataFrame, liked: DataFrame, k: int) -> DataFrame:
+    """The ``liked`` pairs whose movie is among the k most rated ones that its user has not seen.
+
+    That place is the movie's place among all movies, less the better placed ones
+    that the user has seen, so no list of popular movies is made for anybody.
+    """
+    counts = known.groupBy("movie_id").agg(F.sum("n").alias("n"))
+    places = ordered_positions(counts, [F.col("n").desc(), F.col("movie_id").desc()], "place").select("movie_id", "place")
+    both = seen.withColumn("seen", F.lit(1)).unionByName(liked.withColumn("seen", F.lit(0)))
+    better = Window.partitionBy("user_id").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    return (both.join(bounded_broadcast(places), "movie_id").withColumn("better", F.sum("seen").over(better))
+            .where((F.col("seen") == 0) & (F.col("place") - F.col("better") <= k)).select("user_id", "movie_id"))
+
+
+def recommender_backtest(spark: SparkSession, data_dir: str, cutoff: str = "2024-01-01T00:00:00Z", k: int = 10,
+                         liked_from: float = 4.0, min_score: float = 0.97, min_strength: int = 50, rank: int = 8,
+                         iterations: int = 10, reg: float = 0.01, seed: int = 0,
+                         out_dir: str | None = None) -> DataFrame:
+    """``(user_id, liked, item_hits, popular_hits, model_hits)``: do personal recommendations find more liked movies?
+
+    Three methods see the ratings before ``cutoff`` and recommend k movies that a user
+    has not rated by then: those similar to what the user rated, the most rated ones, and those that a factor
+    model rates highest. Hits are the recommended movies that the user rates
+    ``liked_from`` or more afterwards; ``liked`` counts all such movies. Users who rated
+    nothing before or like nothing new afterwards are left out. The
+    mean hits of each method are written as ``means`` next to the table.
+    """
+    folder = run_dir(spark, "recommender_backtest", out_dir)
+    ratings, moment = load(spark, data_dir, "ratings"), F.lit(cutoff).cast("timestamp")
+    pair = ["user_id", "movie_id"]
+    past = ratings.where(F.col("rated_at") < moment)
+    known = stored(past.groupBy(*pair).agg(F.count(F.lit(1)).alias("n"), F.count("rating").alias("rated")), "backtest")
+    later = ratings.where((F.col("rated_at") >= moment) & (F.col("rating") >= liked_from)).select(*pair).distinct()
+    raters = known.where("rated > 0").select("user_id").distinct()
+    liked = stored(later.join(known, pair, "left_anti").join(raters, "user_id", "left_semi"), "backtest")
+    users = stored(liked.select("user_id").distinct(), "backtest")
+    seen = stored(known.select(*pair).join(users, "user_id", "left_semi"), "backtest")
+    found = {"item_hits": _item_based(past, min_score, min_strength, k, users),
+             "popular_hits": _popular_hits(known, seen, liked, k)}
+    if not liked.isEmpty():
+        codes = _stored_codes(known.select(*pair), folder)
+        model = train_recommender(stored(_coded(latest_per_pair(past), codes), "backtest"), rank, iterations, reg, seed)
+        best = recommend_unseen(model, stored(_coded(seen, codes), "backtest"), k)
+        for column, table in codes.items():
+            best = (best.withColumnRenamed(column, "code").join(bounded_broadcast(table), "code").drop("code"))
+        found["model_hits"] = best
+    marked = liked.withColumn("liked", F.lit(1))
+    for name, rows in found.items():
+        marked = marked.unionByName(rows.select(*pair, F.lit(1).alias(name)), allowMissingColumns=True)
+    methods = ["item_hits", "popular_hits", "model_hits"]
+    marked = marked.withColumns({m: F.lit(None).cast("int") for m in methods if m not in found})
+    hits = (marked.groupBy(*pair).agg(*[F.max(c).alias(c) for c in ["liked", *methods]]).where("liked = 1")
+            .groupBy("user_id").agg(*[F.count(c).alias(c) for c in ["liked", *methods]]))
+    table = spark.read.parquet(write_table(hits, f"{folder}/hits"))
+    write_table(table.agg(F.count(F.lit(1)).alias("users"), *[F.avg(m).alias(m) for m in methods]), f"{folder}/means")
+    return table
+
+
+RECOMMENDER_BACKTEST_SQL = """
+WITH everything AS (SELECT * FROM ratings),
+past AS (SELECT * FROM everything WHERE rated_at < TIMESTAMPTZ '2024-01-01 00:00:00+00'),
+liked AS (SELECT DISTINCT user_id, movie_id FROM everything e
+          WHERE rated_at >= TIMESTAMPTZ '2024-01-01 00:00:00+00' AND rating >= 4
+            AND NOT EXISTS (SELECT 1 FROM past p WHERE p.user_id = e.user_id AND p.movie_id = e.movie_id)
+            AND user_id IN (SELECT user_id FROM past WHERE rating IS NOT NULL)),
+item AS (WITH ratings AS (SELECT * FROM past) SELECT * FROM (""" + ITEM_BASED_RECOMMENDATIONS_SQL + """)),
+counts AS (SELECT movie_id, count(*) AS n FROM past GROUP BY movie_id),
+popular AS (SELECT user_id, movie_id FROM (
+  SELECT u.user_id, c.movie_id, row_number() OVER (PARTITION BY u.user_id ORDER BY c.n DESC, c.movie_id DESC) AS place
+  FROM (SELECT DISTINCT user_id FROM liked) u CROSS JOIN counts c
+  WHERE NOT EXISTS (SELECT 1 FROM past p WHERE p.user_id = u.user_id AND p.movie_id = c.movie_id)) WHERE place <= 10)
+SELECT l.user_id, count(*)::BIGINT AS liked, count(i.movie_id)::BIGINT AS item_hits,
+       count(p.movie_id)::BIGINT AS popular_hits
+FROM liked l LEFT JOIN item i USING (user_id, movie_id) LEFT JOIN popular p USING (user_id, movie_id)
+GROUP BY l.user_id
+"""

@@ -95,13 +95,13 @@ def pair_similarities(spark: SparkSession, data_dir: str,
     return cosine_similarity(co_ratings(ratings, hot_user_rows=hot_user_rows))
 
 
-def strong_pairs(spark: SparkSession, data_dir: str, min_score: float, min_strength: int,
+def strong_pairs(ratings: DataFrame, min_score: float, min_strength: int,
                  hot_user_rows: int = DEFAULT_HOT_USER_ROWS) -> DataFrame:
     """``(item_a, item_b, score, strength)`` of the pairs above both thresholds.
 
     Movies with too few ratings to reach ``min_strength`` go before any pair is made.
     """
-    ratings = with_enough_rows(load(spark, data_dir, "ratings", "user_id", "movie_id", "rating"), min_strength)
+    ratings = with_enough_rows(ratings.select("user_id", "movie_id", "rating"), min_strength)
     return strong_matches(cosine_similarity(co_ratings(ratings, hot_user_rows=hot_user_rows)), min_score, min_strength)
 
 
@@ -133,7 +133,7 @@ def similar_movies_all(spark: SparkSession, data_dir: str, min_score: float = 0.
     Only strong pairs are mirrored and ranked.
     """
     folder = run_dir(spark, "similar_movies_all", out_dir)
-    strong = strong_pairs(spark, data_dir, min_score, min_strength, hot_user_rows)
+    strong = strong_pairs(load(spark, data_dir, "ratings"), min_score, min_strength, hot_user_rows)
     ranked = top_k_per_group(both_directions(strong), ["movie_id"],
                              [F.col("score").desc(), F.col("strength").desc(),
                               F.col("other_id").asc()], k)

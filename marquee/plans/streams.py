@@ -22,7 +22,7 @@ from marquee.plans.common import load, run_dir
 from marquee.sources.tables import SCHEMAS
 from marquee.streaming.sinks import BatchLog, RunningTable, output, run_stream
 from marquee.streaming.sources import read_table_stream
-from marquee.streaming.windows import PaneWindows
+from marquee.streaming.windows import PaneBursts, PaneWindows
 
 HOUR = 3600
 DAY = 86400
@@ -87,6 +87,23 @@ def trending_hashtags_panes(spark: SparkSession, data_dir: str, lateness_seconds
         F.timestamp_micros("pane_start").alias("pane_start"), "tag", F.col("c").alias("n")), processing_time)
 
 
+def bursting_hashtags(spark: SparkSession, data_dir: str, window_seconds: int = 300, windows_before: int = 12,
+                      min_count: int = 10, rise: int = 3, lateness_seconds: int = 3 * HOUR,
+                      state_dir: str | None = None, max_files_per_trigger: int | None = None,
+                      processing_time: str | None = None) -> DataFrame | RunningTable:
+    """``(window_start, tag, n, n_before)``: tags used far above their own usual level, from the post stream.
+
+    A burst is a window with at least ``min_count`` uses of a tag and more than
+    ``rise`` times its mean over the ``windows_before`` before; those hold
+    ``n_before`` uses together. A window's bursts are written once it closes.
+    """
+    bursts = PaneBursts(spark, run_dir(spark, "bursting_hashtags", state_dir), "created_at", "tag",
+                        window_seconds * (windows_before + 1), window_seconds, lateness_seconds,
+                        _tag_events("created_at"), min_count=min_count, rise=rise)
+    query = bursts.run(read_table_stream(spark, data_dir, "posts", max_files_per_trigger), processing_time)
+    return output(query, lambda: bursts.all_windows().drop("window_end"), processing_time)
+
+
 _WINDOW_TAGS_SQL = """
 WITH p AS (SELECT DISTINCT ON (post_id) post_id, {t} AS t, text FROM posts),
 tags AS (SELECT t, tag FROM (SELECT t, unnest(string_split(text, ' ')) AS tag FROM p) WHERE starts_with(tag, '#')),
@@ -107,6 +124,13 @@ TRENDING_HASHTAGS_SQL = _WINDOW_TAGS_SQL.format(t="created_at", w=300, s=1) + _R
 TRENDING_HASHTAGS_ARRIVAL_SQL = _WINDOW_TAGS_SQL.format(t="received_at", w=300, s=1) + _RANKED_SQL
 TRENDING_HASHTAGS_PANES_SQL = (_WINDOW_TAGS_SQL.format(t="created_at", w=1, s=1)
                                + "SELECT window_start AS pane_start, tag, n FROM c")
+BURSTING_HASHTAGS_SQL = _WINDOW_TAGS_SQL.format(t="created_at", w=300, s=300) + """
+SELECT window_start, tag, n, n_before FROM (
+  SELECT *, coalesce(sum(n) OVER (PARTITION BY tag ORDER BY window_start
+                                  RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND INTERVAL 1 SECOND PRECEDING), 0)::BIGINT
+              AS n_before FROM c)
+WHERE n >= 10 AND 4 * n > n_before
+"""
 HASHTAG_COUNTS_PER_MINUTE_SQL = _WINDOW_TAGS_SQL.format(t="created_at", w=60, s=60) + "SELECT * FROM c"
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -204,3 +204,35 @@ class PaneWindows:
         # A batch that is being written may have stored windows beyond this frontier already.
         final = self.windows.read().where(F.unix_micros("window_end") <= F.lit(frontier))
         return final.drop("batch_id").unionByName(still_open)
+
+
+@dataclass
+class PaneBursts(PaneWindows):
+    """Panes in which a key is found far more often than in the panes before, maintained from a stream.
+
+    A window is a pane together with those it is compared with, so it becomes
+    final with that pane. ``n`` is the key's count in the pane and ``n_before`` in
+    the others; a burst has at least ``min_count`` and more than ``rise`` times the
+    mean of the others. Panes without the key count as zero.
+    """
+
+    min_count: int = 10
+    rise: int = 3
+
+    def _logs(self, key_type: str):
+        super()._logs(key_type)
+        self.windows = BatchLog(self.spark, f"{self.state_dir}/windows", "window_start timestamp, "
+                                f"window_end timestamp, {self.key} {key_type}, n long, n_before long")
+
+    def _windows(self, panes: DataFrame, end_after: int | None, end_upto: int | None) -> DataFrame:
+        step, before = self.slide_seconds * US, self.window_seconds // self.slide_seconds - 1
+        earlier = Window.partitionBy(self.key).orderBy("pane_start").rangeBetween(-before * step, -1)
+        end = F.col("pane_start") + F.lit(step)
+        found = (panes.withColumn("n_before", F.coalesce(F.sum("c").over(earlier), F.lit(0)))
+                 .where((F.col("c") >= self.min_count) & (F.col("c") * before > F.col("n_before") * self.rise)))
+        if end_after is not None:
+            found = found.where(end > F.lit(end_after))
+        if end_upto is not None:
+            found = found.where(end <= F.lit(end_upto))
+        return found.select(F.timestamp_micros("pane_start").alias("window_start"),
+                            F.timestamp_micros(end).alias("window_end"), self.key, F.col("c").alias("n"), "n_before")

@@ -237,3 +237,41 @@ def test_every_community_is_connected_to_more_inside_than_by_chance(spark, small
     for r in found:
         sizes[r["community"]] = sizes.get(r["community"], 0) + 1
     assert all(r["members"] == sizes[r["community"]] and r["community"] <= r["id"] for r in found)
+
+
+def _exact_closeness(ids, pairs, max_hops):
+    """The definition, one search from every id."""
+    near = {v: set() for v in ids}
+    for a, b in pairs:
+        near[a].add(b)
+    found = {}
+    for v in ids:
+        seen, level, found[v] = {v}, {v}, 0.0
+        for hops in range(1, max_hops + 1):
+            level = set().union(*(near[u] for u in level)) - seen
+            seen |= level
+            found[v] += len(level) / hops
+    return found
+
+
+@pytest.mark.parametrize("max_hops", [1, 10])
+def test_closeness_is_near_the_exact_sum(spark, data_dir, duck, max_hops):
+    ids = [r[0] for r in duck.sql(GP._EDGES_SQL + "SELECT id FROM adj UNION SELECT dst FROM edges").fetchall()]
+    want = _exact_closeness(ids, duck.sql(GP.EDGE_LIST_SQL).fetchall(), max_hops)
+    got = {r["id"]: r["closeness"] for r in GP.graph_closeness(spark, data_dir, max_hops).collect()}
+    assert got == pytest.approx(want, rel=0.05) and any(want.values())
+
+
+def test_closeness_on_sets_beyond_the_exact_range(spark, tmp_path):
+    from marquee.operators.closeness import closeness
+
+    # A ring of 300 hubs with 20 leaves each, and an edge back from every leaf: 6300 vertices.
+    hubs = [(h, (h + 1) % 300) for h in range(300)]
+    leaves = [(h, 300 + 20 * h + i) for h in range(300) for i in range(20)]
+    pairs = hubs + leaves + [(b, a) for a, b in leaves] + [(h, (h * 7 + 3) % 300) for h in range(300)]
+    vertices, edges = spark.range(6301).select("id"), spark.createDataFrame(pairs, "src long, dst long")
+    want, state = _exact_closeness(range(6301), pairs, 10), str(tmp_path / "s")
+    part = closeness(vertices, edges, 3, state_dir=state)
+    assert part.count() == 6301
+    got = {r["id"]: r["closeness"] for r in closeness(vertices, edges, 10, state_dir=state).collect()}
+    assert got == pytest.approx(want, rel=0.05) and got[6300] == 0

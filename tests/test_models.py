@@ -176,3 +176,37 @@ def test_tuning_stores_the_best_model_and_takes_large_ids(spark, tmp_path, small
     model, users = ALSModel.load(f"{out}/model"), spark.read.parquet(f"{out}/users")
     assert model.rank == chosen[0]["rank"] and model.userFactors.count() == current["user_id"].nunique()
     assert users.where(F.col("user_id") > far).count() == current["user_id"].nunique()
+
+
+def test_backtest_matches_reference_sql(spark, data_dir, duck, tmp_path):
+    out = str(tmp_path / "run")
+    rows = RC.recommender_backtest(spark, data_dir, iterations=3, out_dir=out)
+    assert_same_rows(rows.drop("model_hits"), duck.sql(RC.RECOMMENDER_BACKTEST_SQL))
+    assert rows.where("model_hits < 0 or model_hits > least(liked, 10)").isEmpty()
+    means = spark.read.parquet(f"{out}/means").first()
+    counted = rows.toPandas()
+    assert means["users"] == len(counted)
+    assert means["model_hits"] == pytest.approx(counted["model_hits"].mean()) and means["model_hits"] > 0
+
+
+def test_unseen_recommendations_are_the_best_of_the_rest(spark, small_dir):
+    import numpy as np
+
+    ratings = RC.latest_per_pair(spark.read.parquet(f"{small_dir}/ratings.parquet"))
+    model = RC.train_recommender(ratings, iterations=2)
+    pairs = ratings.select("user_id", "movie_id").checkpoint()
+    items = {r["id"]: np.array(r["features"]) for r in model.itemFactors.collect()}
+    users = {r["id"]: np.array(r["features"]) for r in model.userFactors.collect()}
+    seen, got = {}, {}
+    for u, m in pairs.collect():
+        seen.setdefault(u, set()).add(m)
+    for r in RC.recommend_unseen(model, pairs, 5).orderBy("user_id", "rank").collect():
+        got.setdefault(r["user_id"], []).append((r["movie_id"], r["score"]))
+    for u, known in seen.items():
+        want = sorted((float(users[u] @ f) for m, f in items.items() if m not in known), reverse=True)[:5]
+        assert [s for _, s in got.get(u, [])] == pytest.approx(want, abs=1e-4)
+        assert not known & {m for m, _ in got.get(u, [])}
+
+
+def test_backtest_without_later_ratings_is_empty(spark, small_dir):
+    assert RC.recommender_backtest(spark, small_dir, cutoff="2100-01-01T00:00:00Z").count() == 0

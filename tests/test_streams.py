@@ -40,6 +40,7 @@ CASES = [
     ("hashtag_counts_per_minute", "posts", "received_at"),
     ("trending_hashtags_panes", "posts", "received_at"),
     ("trending_hashtags_arrival", "posts", "received_at"),
+    ("bursting_hashtags", "posts", "received_at"),
     ("trending_movies_stream", "ratings", None),
     ("rating_counts_stream", "ratings", None),
     ("purchase_totals_stream", "purchases", None),
@@ -245,3 +246,20 @@ def test_a_running_job_takes_new_files_until_it_is_stopped(spark, tmp_path, smal
     finally:
         job.stop()
     assert not job.query.isActive
+
+
+def test_bursts_are_measured_against_the_hour_before(spark, tmp_path):
+    import datetime as dt
+
+    # Made-up posts: a tag at 4 uses in each of twelve windows, then at 12 (no burst) or 13 (a burst).
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    uses = [("#steady", w, 4) for w in range(12)] + [("#steady", 12, 12)]
+    uses += [("#rising", w, 4) for w in range(12)] + [("#rising", 12, 13), ("#Rising", 12, 9), ("#late", 30, 10)]
+    times = sorted((start + dt.timedelta(seconds=300 * w + i), tag) for tag, w, n in uses for i in range(n))
+    rows = [(i, 1, at, at, f"so {tag}") for i, (at, tag) in enumerate(times)]
+    schema = "post_id long, author_id long, created_at timestamp, received_at timestamp, text string"
+    source, state = str(tmp_path / "posts.parquet"), str(tmp_path / "state")
+    for part in (rows[:60], rows[60:90], rows[90:]):
+        spark.createDataFrame(part + part[:3], schema).coalesce(1).write.mode("append").parquet(source)
+        got = ST.bursting_hashtags(spark, str(tmp_path), lateness_seconds=600, state_dir=state)
+    assert sorted((r["tag"], r["n"], r["n_before"]) for r in got.collect()) == [("#late", 10, 0), ("#rising", 13, 48)]
