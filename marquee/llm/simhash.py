@@ -111,7 +111,8 @@ def links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
                               F.col("fingerprint").bitwiseAND(F.lit(_signed(kept))).alias("key"))
                      for i, (first, kept) in enumerate(_chain_keys(max_distance))])
     keyed = distinct.select("fingerprint", F.explode(keys).alias("k")).select("fingerprint", "k.*")
-    other = keyed.select(F.col("fingerprint").alias("dst"), "slot", "key")
+    # Spark takes the table for as small as before its keys were made, and would send them all through the driver.
+    other = keyed.select(F.col("fingerprint").alias("dst"), "slot", "key").hint("merge")
     difference = F.col("fingerprint").bitwiseXOR(F.col("dst"))
     return (keyed.join(other, ["slot", "key"])
             .where(F.col("fingerprint") < F.col("dst"))

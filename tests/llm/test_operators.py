@@ -117,6 +117,11 @@ def test_links_find_every_close_pair(spark, distance):
     assert {tuple(r) for r in simhash.links(prints, distance).collect()} == want
 
 
+def test_keys_of_fingerprints_are_not_broadcast(spark):
+    prints = spark.range(100).select(F.xxhash64("id").alias("fingerprint"))
+    assert "Broadcast" not in simhash.links(prints)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_chains_keep_to_their_budgets(spark):
     # Differing bits in the ring's fifth, first and eighth segment of eight.
     bits = [(1 << 32, True), (3 << 32, False), (1, False), (3 << 56, True)]
