@@ -110,6 +110,19 @@ def test_holdout_error_beats_mean(spark, tmp_path):
     assert row["rmse"] < row["baseline_rmse"] / 2
 
 
+def test_factor_model_jobs_take_large_ids(spark, tmp_path):
+    far = 2**40
+    # Made-up ratings that follow from one trait of the user and one of the movie.
+    rows = [(far + u, far + m, float((1 + u % 3) * (1 + m % 2))) for u in range(30) for m in range(20)]
+    (spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+     .selectExpr("*", "timestamp'2020-01-01' AS rated_at").write.parquet(str(tmp_path / "ratings.parquet")))
+    spark.createDataFrame([(far + m, f"Movie {m}", "Drama") for m in range(20)],
+                          "movie_id long, title string, genres string").write.parquet(str(tmp_path / "movies.parquet"))
+    everyone = RC.recommendations_all_users(spark, str(tmp_path), k=3, iterations=3).collect()
+    assert {(r["user_id"], r["rank"]) for r in everyone} == {(far + u, n) for u in range(30) for n in (1, 2, 3)}
+    assert all(r["title"] == f"Movie {r['movie_id'] - far}" for r in everyone)
+
+
 def test_recommendation_scores_are_factor_products(spark, data_dir):
     from pyspark.sql import functions as F
 
