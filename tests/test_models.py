@@ -118,6 +118,8 @@ def test_factor_model_jobs_take_large_ids(spark, tmp_path):
      .selectExpr("*", "timestamp'2020-01-01' AS rated_at").write.parquet(str(tmp_path / "ratings.parquet")))
     spark.createDataFrame([(far + m, f"Movie {m}", "Drama") for m in range(20)],
                           "movie_id long, title string, genres string").write.parquet(str(tmp_path / "movies.parquet"))
+    error = RC.als_holdout_error(spark, str(tmp_path), iterations=3).first()
+    assert error["test_rows"] > 0 and error["rmse"] < error["baseline_rmse"]
     everyone = RC.recommendations_all_users(spark, str(tmp_path), k=3, iterations=3).collect()
     assert {(r["user_id"], r["rank"]) for r in everyone} == {(far + u, n) for u in range(30) for n in (1, 2, 3)}
     assert all(r["title"] == f"Movie {r['movie_id'] - far}" for r in everyone)
