@@ -120,6 +120,9 @@ def test_factor_model_jobs_take_large_ids(spark, tmp_path):
                           "movie_id long, title string, genres string").write.parquet(str(tmp_path / "movies.parquet"))
     error = RC.als_holdout_error(spark, str(tmp_path), iterations=3).first()
     assert error["test_rows"] > 0 and error["rmse"] < error["baseline_rmse"]
+    one = RC.user_recommendations(spark, str(tmp_path), user_id=far + 1, k=5, iterations=3).collect()
+    assert [r["rank"] for r in sorted(one, key=lambda r: r["rank"])] == [1, 2, 3, 4, 5]
+    assert all(r["title"] == f"Movie {r['movie_id'] - far}" and r["movie_id"] % 2 for r in one)
     everyone = RC.recommendations_all_users(spark, str(tmp_path), k=3, iterations=3).collect()
     assert {(r["user_id"], r["rank"]) for r in everyone} == {(far + u, n) for u in range(30) for n in (1, 2, 3)}
     assert all(r["title"] == f"Movie {r['movie_id'] - far}" for r in everyone)
