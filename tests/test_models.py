@@ -168,6 +168,16 @@ def test_item_based_recommendations_leave_out_what_was_seen(spark, tmp_path):
     assert got == [(100, 1, 2, "Two (1999)", 2.0, 1)]
 
 
+def test_item_based_offers_are_not_shuffled_and_slices_change_nothing(spark, small_dir):
+    ratings = spark.read.parquet(f"{small_dir}/ratings.parquet")
+    whole, sliced = (RC._item_based(ratings, 0.5, 2, 5, slice_rows=rows) for rows in (10**6, 500))
+    plan = whole._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    want, got = ({(r["user_id"], r["rank"]): (r["movie_id"], r["support"], round(r["prediction"], 5)) for r in rows.collect()}
+                 for rows in (whole, sliced))
+    assert want and got == want
+
+
 def test_tuning_stores_the_best_model_and_takes_large_ids(spark, tmp_path, small_dir):
     from pyspark.ml.recommendation import ALSModel
     from pyspark.sql import functions as F
