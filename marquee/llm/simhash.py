@@ -131,7 +131,7 @@ def _classes(prints: DataFrame, max_distance: int) -> tuple[DataFrame, DataFrame
     groups = connected_components(linked, found)
     row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
     classes = (prints.groupBy("fingerprint").agg(F.min(row).alias("least"))
-               .join(groups.withColumnRenamed("id", "fingerprint"), "fingerprint", "left")
+               .join(groups.withColumnRenamed("id", "fingerprint").hint("merge"), "fingerprint", "left")
                .withColumn("component", F.coalesce("component", "fingerprint")))
     named = written(classes.select("fingerprint", "component", "least"), "classes")
     return named.select("fingerprint", "component"), named.groupBy("component").agg(F.min("least").alias("least"))
@@ -149,8 +149,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3,
     """
     prints = written(fingerprints(docs, shingle_words), "fingerprints")
     classes, lowest = _classes(prints, max_distance)
-    names = classes.join(lowest, "component").select("fingerprint", F.col("least.doc_id").alias("component_id"))
-    return prints.join(names, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    # Both sides grow with the documents, and files full of copies look far smaller than the rows that a broadcast holds.
+    names = (classes.join(lowest.hint("merge"), "component")
+             .select("fingerprint", F.col("least.doc_id").alias("component_id")))
+    return prints.join(names.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3,
@@ -165,5 +167,5 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3,
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
                        F.col("doc_id").cast("long").alias("doc_id"), text_key(F.col("text")).alias("text_key"))
     same = (F.col("r.doc_id").eqNullSafe(F.col("k.doc_id"))) & (F.col("r.text_key") == F.col("k.text_key"))
-    return (rows.alias("r").join(kept, same, "left_semi")
+    return (rows.alias("r").join(kept.hint("merge"), same, "left_semi")
             .dropDuplicates(["doc_id", "text_key"]).select("doc.*"))

@@ -122,6 +122,13 @@ def test_keys_of_fingerprints_are_not_broadcast(spark):
     assert "Broadcast" not in simhash.links(prints)._jdf.queryExecution().executedPlan().toString()
 
 
+def test_rows_of_documents_are_not_broadcast(spark):
+    docs = spark.range(100).select(F.col("id").alias("doc_id"), F.concat(F.lit("text number "), "id").alias("text"))
+    for found in (simhash.near_duplicate_groups(docs), simhash.drop_near_duplicates(docs)):
+        assert found.count() == 100
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_chains_keep_to_their_budgets(spark):
     # Differing bits in the ring's fifth, first and eighth segment of eight.
     bits = [(1 << 32, True), (3 << 32, False), (1, False), (3 << 56, True)]
