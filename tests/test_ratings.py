@@ -120,3 +120,17 @@ def test_no_task_gets_all_rows_of_a_very_active_user(spark, tmp_path, monkeypatc
     assert [(r["n_ratings"], r["n_movies"]) for r in sessions.collect()] == [(4000, 4000)]
     sessions.explain("formatted")
     assert "Sessions" not in capsys.readouterr().out
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_history_of_busy_movies_and_users(spark, small_dir):
+    def rows(df):
+        return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect())
+
+    found = R.rating_history_features(spark, small_dir)
+    # No shuffle only to drop repeated rows, and none that brings rows and their totals together again.
+    assert _plan(found).count("Exchange hashpartitioning") <= 8
+    assert rows(found) == rows(R.rating_history_features(spark, small_dir, busy_rows=20))
