@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from marquee.plans import ratings as R
@@ -126,6 +128,21 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_sessions_over_several_days_count_a_movie_once(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    day = 86400
+    rows = [(1, 5, day - 10), (1, 5, day + 10), (1, 6, day + 20), (1, 5, 2 * day + 15), (1, 7, 9 * day), (2, 5, 3)]
+    (spark.createDataFrame(rows, "user_id long, movie_id long, s long")
+     .select("user_id", "movie_id", F.lit(3.0).alias("rating"), F.timestamp_seconds("s").alias("rated_at"))
+     .write.parquet(str(tmp_path / "ratings.parquet")))
+    found = R.rating_sessions(spark, str(tmp_path))
+    got = found.select("user_id", F.unix_seconds("started_at"), F.unix_seconds("ended_at"), "n_ratings", "n_movies")
+    assert sorted(map(tuple, got.collect())) == [(1, day - 10, 2 * day + 15, 4, 2), (1, 9 * day, 9 * day, 1, 1), (2, 3, 3, 1, 1)]
+    # The ratings lie in their slots' buckets and are not shuffled again.
+    assert not re.search(r"Exchange hashpartitioning\(user_id#\d+L, slot#", _plan(found))
+
+
 def test_history_of_busy_movies_and_users(spark, small_dir):
     def rows(df):
         return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect())
