@@ -11,12 +11,13 @@ user with 10^5 rows is only a few MB of input, yet 10^10 pairs), so users
 above ``hot_user_rows`` are salted: their left-side rows are spread over
 ``ceil(rows / hot_user_rows)`` buckets by item hash and their right-side rows
 are replicated once per bucket, splitting that user's pairs over as many
-tasks. Other users keep one bucket and are not replicated.
+tasks. Other users keep one bucket and are not replicated. For the same reason the
+number of tasks follows the number of pairs, so what a task sums fits its memory.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from marquee.operators.joins import bounded_broadcast
@@ -47,19 +48,23 @@ def with_enough_rows(ratings: DataFrame, min_strength: int, user: str = "user_id
 
 def co_ratings(ratings: DataFrame, user: str = "user_id", item: str = "movie_id",
                rating: str = "rating", hot_user_rows: int = DEFAULT_HOT_USER_ROWS,
-               max_broadcast_rows: int = 2_000_000) -> DataFrame:
+               max_broadcast_rows: int = 2_000_000, task_pairs: int = 2_000_000) -> DataFrame:
     """Every co-rating ``(user_id, item_a, item_b, rating_a, rating_b)`` with ``item_a < item_b``.
 
     Rows with a null rating are skipped; repeated rows are not removed, so
-    repeats multiply. A user's two rows of one item never pair.
+    repeats multiply. A user's two rows of one item never pair. A task makes about
+    ``task_pairs`` co-ratings.
     """
     rated = _rated(ratings, user, item, rating)
     # Users heavy enough to need salting: at most (rows / hot_user_rows) of them.
+    made = Observation()
     hot = (rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("rows"))
+           .observe(made, F.sum(F.col("rows") * (F.col("rows") - 1) / 2).alias("pairs"))
            .where(F.col("rows") > hot_user_rows)
            .select("user_id",
                    F.ceil(F.col("rows") / F.lit(hot_user_rows)).cast("int").alias("salts")))
     hot = bounded_broadcast(hot, max_broadcast_rows, materialize=True)
+    tasks = max(rated.sparkSession.sparkContext.defaultParallelism, int((made.get["pairs"] or 0) // task_pairs) + 1)
     marked = (rated.join(hot, "user_id", "left")
               .withColumn("salts", F.coalesce("salts", F.lit(1))))
     left = marked.select(
@@ -70,7 +75,8 @@ def co_ratings(ratings: DataFrame, user: str = "user_id", item: str = "movie_id"
         "user_id",
         F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("bucket"),
         F.col("item").alias("item_b"), F.col("rating").alias("rating_b"))
-    return (left.join(right, ["user_id", "bucket"])
+    keys = ["user_id", "bucket"]
+    return (left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), keys)
             .where(F.col("item_a") < F.col("item_b"))
             .drop("bucket"))
 

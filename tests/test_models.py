@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.operators import similarity as S
 from marquee.operators.models import elastic_net_line, fit_linear
@@ -59,6 +60,15 @@ def test_salting_keeps_every_pair(spark, data_dir):
     assert all(a[k][1] == b[k][1] and math.isclose(a[k][0], b[k][0], rel_tol=1e-9, abs_tol=1e-12) for k in a)
 
 
+def test_tasks_follow_the_number_of_co_ratings(spark):
+    ratings = spark.range(2000).select((F.col("id") % 50).alias("user_id"), F.col("id").alias("movie_id"),
+                                       F.lit(3.0).alias("rating"))
+    pairs = S.co_ratings(ratings, task_pairs=1000)
+    assert pairs.count() == 50 * 40 * 39 // 2
+    # 39,000 pairs are made in 40 tasks, though the ratings themselves would fit one.
+    assert "user_id" in pairs.columns and pairs.rdd.getNumPartitions() == 40
+
+
 def test_target_path_equals_all_pairs(spark, data_dir):
     ratings = spark.read.parquet(f"{data_dir}/ratings.parquet")
     target = SM.most_rated_movie(ratings)
