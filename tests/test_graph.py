@@ -275,3 +275,17 @@ def test_closeness_on_sets_beyond_the_exact_range(spark, tmp_path):
     assert part.count() == 6301
     got = {r["id"]: r["closeness"] for r in closeness(vertices, edges, 10, state_dir=state).collect()}
     assert got == pytest.approx(want, rel=0.05) and got[6300] == 0
+
+
+def test_closeness_keeps_little_for_each_vertex(spark, tmp_path):
+    from marquee.operators.closeness import closeness
+
+    # A dense part of 4000 vertices, and 50 chains of three that don't belong to it.
+    n, state = 4000, tmp_path / "s"
+    pairs = [(v, (v * 3 + i * i * 17 + 1) % n) for v in range(n) for i in range(8)]
+    pairs += [(b, a) for a, b in pairs] + [(n + 3 * c + i, n + 3 * c + i + 1) for c in range(50) for i in range(2)]
+    vertices, edges = spark.range(n + 150).select("id"), spark.createDataFrame(pairs, "src long, dst long")
+    got = {r["id"]: r["closeness"] for r in closeness(vertices, edges, 10, state_dir=str(state)).collect()}
+    assert got == pytest.approx(_exact_closeness(range(n + 150), pairs, 10), rel=0.05)
+    rounds = [sum(f.stat().st_size for f in t.rglob("*.parquet")) for t in state.rglob("tables/*")]
+    assert max(rounds) < 1024 * n
