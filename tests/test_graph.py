@@ -289,3 +289,31 @@ def test_closeness_keeps_little_for_each_vertex(spark, tmp_path):
     assert got == pytest.approx(_exact_closeness(range(n + 150), pairs, 10), rel=0.05)
     rounds = [sum(f.stat().st_size for f in t.rglob("*.parquet")) for t in state.rglob("tables/*")]
     assert max(rounds) < 1024 * n
+
+
+def test_importance_takes_few_rounds_and_settles_on_one_way_links(spark, tmp_path):
+    from marquee.operators.importance import importance
+
+    def found(name, n, pairs):
+        edges = spark.createDataFrame(pairs, "src long, dst long")
+        return {r["id"]: r["importance"] for r in
+                importance(spark.range(n), edges, tolerance=5e-4, state_dir=str(tmp_path / name)).collect()}
+
+    def exact(n, pairs):
+        out, value = [0] * n, [1.0] * n
+        for a, _ in pairs:
+            out[a] += 1
+        for _ in range(150):
+            new = [0.15 + 0.85 * sum(v for v, o in zip(value, out) if not o) / n] * n
+            for a, b in pairs:
+                new[b] += 0.85 * value[a] / out[a]
+            value = new
+        return dict(enumerate(value))
+
+    # Mutual links between two sides, which plain rounds even out slowly.
+    mutual = [(a, 20 + (a * 7 + i) % 80) for a in range(20) for i in range(6 + a)]
+    mutual += [(b, a) for a, b in mutual]
+    assert found("mutual", 100, mutual) == pytest.approx(exact(100, mutual), rel=1e-3)
+    assert len(list((tmp_path / "mutual" / "tables").iterdir())) <= 30
+    ring = [(v, (v + 1) % 9) for v in range(9)] + [(0, 3), (10, 0), (3, 9)]
+    assert found("ring", 11, ring) == pytest.approx(exact(11, ring), rel=1e-3)
