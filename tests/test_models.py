@@ -248,3 +248,22 @@ def test_unseen_recommendations_are_the_best_of_the_rest(spark, small_dir):
 
 def test_backtest_without_later_ratings_is_empty(spark, small_dir):
     assert RC.recommender_backtest(spark, small_dir, cutoff="2100-01-01T00:00:00Z").count() == 0
+
+
+def test_settings_are_tried_at_the_same_time(spark, tmp_path, monkeypatch):
+    from itertools import count
+    from threading import Barrier
+
+    rows = [(u, m, float(1 + (u * m) % 5)) for u in range(1, 13) for m in range(1, 9)]
+    (spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+     .withColumn("rated_at", F.lit("2024-01-01").cast("timestamp")).write.parquet(str(tmp_path / "ratings.parquet")))
+    both, calls, train = Barrier(2, timeout=60), count(), RC.train_recommender
+
+    def meet(*args):
+        if next(calls) < 2:
+            both.wait()
+        return train(*args)
+
+    monkeypatch.setattr(RC, "train_recommender", meet)
+    found = RC.tune_recommender(spark, str(tmp_path), ranks=(2,), regs=(0.1, 0.3), iterations=1).collect()
+    assert [(r["rank"], r["reg"]) for r in found] == [(2, 0.1), (2, 0.3)] and sum(r["chosen"] for r in found) == 1
