@@ -22,7 +22,10 @@ def split_table(source_dir: str, target_dir: str, name: str, parts: int, sort_by
     os.makedirs(folder, exist_ok=True)
     step = -(-table.num_rows // parts)
     for i in range(parts if first is None else first):
-        pq.write_table(table.slice(i * step, step), os.path.join(folder, f"part-{i:05d}.parquet"))
+        part = os.path.join(folder, f"part-{i:05d}.parquet")
+        pq.write_table(table.slice(i * step, step), part)
+        # Files with equal time stamps may arrive in any order, and then hold late rows.
+        os.utime(part, (1_700_000_000 + i, 1_700_000_000 + i))
 
 
 def stage(tmp_path, data_dir, name, sort_by, parts, first):
