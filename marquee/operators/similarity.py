@@ -5,19 +5,22 @@ one for each item. Scores are folded into sums during one hash aggregate per
 item pair (map-side partial sums, then a final merge); the co-ratings of a
 pair are never collected into a list.
 
-The pair generation is a self-join on the user, whose cost is quadratic in
-a user's row count. Input-size skew detection cannot see that blow-up (a
-user with 10^5 rows is only a few MB of input, yet 10^10 pairs), so users
-above ``hot_user_rows`` are salted: their left-side rows are spread over
-``ceil(rows / hot_user_rows)`` buckets by item hash and their right-side rows
-are replicated once per bucket, splitting that user's pairs over as many
-tasks. Other users keep one bucket and are not replicated. For the same reason the
-number of tasks follows the number of pairs, so what a task sums fits its memory.
+All co-ratings of an item pair are made in one task, that of the item with fewer
+ratings, so their sums need no further shuffle. What is shuffled instead are the
+users' lists of items: a user's list goes once to every task that holds one of its
+items, and only from that item on, with the least-rated items first. A list is thus
+never sent more often than the user has items, however many pairs they make, and an item
+that very many rated meets only those that even more rated.
+
+A user's pairs are quadratic in their row count. The lists of users above
+``hot_user_rows`` are therefore sent by ``ceil(rows / hot_user_rows)`` tasks, each to its share
+of the receivers. For the same reason the number of tasks follows the number of pairs, so
+what a task sums fits its memory.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, GroupedData, Observation, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.joins import bounded_broadcast
@@ -38,10 +41,10 @@ def with_enough_rows(ratings: DataFrame, min_strength: int, user: str = "user_id
     Repeated rows multiply, so an item's bound is the sum over its rows of the
     most rows that their user gave any one item.
     """
-    counts = (ratings.where(F.col(rating).isNotNull()).groupBy(user, item).agg(F.count(F.lit(1)).alias("rows")))
-    repeats = (counts.where(F.col("rows") > 1).groupBy(user).agg(F.max("rows").alias("most")))
-    bound = F.sum(F.col("rows") * F.coalesce("most", F.lit(1)))
-    kept = (counts.join(repeats, user, "left").groupBy(item).agg(bound.alias("bound"))
+    counts = (ratings.where(F.col(rating).isNotNull()).select(user, item).repartition(user)
+              .groupBy(user, item).agg(F.count(F.lit(1)).alias("rows")))
+    most = F.max("rows").over(Window.partitionBy(user))
+    kept = (counts.withColumn("most", most).groupBy(item).agg(F.sum(F.col("rows") * F.col("most")).alias("bound"))
             .where(F.col("bound") > min_strength).select(item))
     return ratings.join(bounded_broadcast(kept, materialize=True), item, "left_semi")
 
@@ -49,42 +52,62 @@ def with_enough_rows(ratings: DataFrame, min_strength: int, user: str = "user_id
 def co_ratings(ratings: DataFrame, user: str = "user_id", item: str = "movie_id",
                rating: str = "rating", hot_user_rows: int = DEFAULT_HOT_USER_ROWS,
                max_broadcast_rows: int = 2_000_000, task_pairs: int = 2_000_000) -> DataFrame:
-    """Every co-rating ``(user_id, item_a, item_b, rating_a, rating_b)`` with ``item_a < item_b``.
+    """Every co-rating ``(user_id, item_a, item_b, rating_a, rating_b, task)`` with ``item_a < item_b``.
 
     Rows with a null rating are skipped; repeated rows are not removed, so
     repeats multiply. A user's two rows of one item never pair. A task makes about
-    ``task_pairs`` co-ratings.
+    ``task_pairs`` co-ratings, and all those of an item pair; :func:`by_pair` groups them there.
     """
-    rated = _rated(ratings, user, item, rating)
-    # Users heavy enough to need salting: at most (rows / hot_user_rows) of them.
+    rated = _rated(ratings, user, item, rating).where(F.col("user_id").isNotNull())
+    # Users heavy enough to be spread: at most (rows / hot_user_rows) of them.
     made = Observation()
     hot = (rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("rows"))
            .observe(made, F.sum(F.col("rows") * (F.col("rows") - 1) / 2).alias("pairs"))
            .where(F.col("rows") > hot_user_rows)
            .select("user_id",
-                   F.ceil(F.col("rows") / F.lit(hot_user_rows)).cast("int").alias("salts")))
+                   F.ceil(F.col("rows") / F.lit(hot_user_rows)).cast("int").alias("senders")))
     hot = bounded_broadcast(hot, max_broadcast_rows, materialize=True)
     tasks = max(rated.sparkSession.sparkContext.defaultParallelism, int((made.get["pairs"] or 0) // task_pairs) + 1)
-    marked = (rated.join(hot, "user_id", "left")
-              .withColumn("salts", F.coalesce("salts", F.lit(1))))
-    left = marked.select(
-        "user_id",
-        F.pmod(F.xxhash64("item"), F.col("salts")).cast("int").alias("bucket"),
-        F.col("item").alias("item_a"), F.col("rating").alias("rating_a"))
-    right = marked.select(
-        "user_id",
-        F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("bucket"),
-        F.col("item").alias("item_b"), F.col("rating").alias("rating_b"))
-    keys = ["user_id", "bucket"]
-    return (left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), keys)
-            .where(F.col("item_a") < F.col("item_b"))
-            .drop("bucket"))
+    raters = bounded_broadcast(rated.groupBy("item").agg(F.count(F.lit(1)).alias("raters")), max_broadcast_rows,
+                               materialize=True)
+
+    def task_of(item: Column) -> Column:
+        return F.pmod(F.hash(item), F.lit(tasks))
+
+    lists = (rated.join(raters, "item").join(hot, "user_id", "left")
+             .withColumn("senders", F.coalesce("senders", F.lit(1)))
+             .select("user_id", "senders", F.explode(F.sequence(F.lit(0), F.col("senders") - 1)).alias("sender"),
+                     F.struct("raters", "item", "rating").alias("row"))
+             .repartition(tasks, "user_id", "sender").groupBy("user_id", "senders", "sender")
+             .agg(F.sort_array(F.collect_list("row")).alias("rows"))
+             .select("user_id", "senders", "sender", F.col("rows.item").alias("items"),
+                     F.col("rows.rating").alias("ratings"), F.transform("rows.item", task_of).alias("tasks")))
+    first, length = F.array_position("tasks", F.col("task")).cast("int"), F.size("items")
+    sent = (lists.select("*", F.explode(F.array_distinct("tasks")).alias("task"))
+            .where((F.pmod("task", "senders") == F.col("sender")) & (first < length))
+            .select("user_id", "task", F.slice("items", first, length).alias("items"),
+                    F.slice("ratings", first, length).alias("ratings"))
+            .repartitionById(tasks, "task"))
+    one = (sent.select("*", F.posexplode("items").alias("i", "item")).where(task_of(F.col("item")) == F.col("task")))
+    both = (one.select("user_id", "task", "item", "i", "ratings",
+                       F.posexplode(F.slice("items", F.col("i") + 2, length)).alias("j", "other"))
+            .where(F.col("item") != F.col("other")))
+    x, y = F.get("ratings", F.col("i")), F.get("ratings", F.col("i") + F.col("j") + 1)
+    ordered = F.col("item") < F.col("other")
+    return both.select("user_id", F.least("item", "other").alias("item_a"), F.greatest("item", "other").alias("item_b"),
+                       F.when(ordered, x).otherwise(y).alias("rating_a"),
+                       F.when(ordered, y).otherwise(x).alias("rating_b"), "task")
+
+
+def by_pair(pairs: DataFrame, a: str = "item_a", b: str = "item_b") -> GroupedData:
+    """Co-ratings grouped by item pair, in the tasks that made them if they come from :func:`co_ratings`."""
+    return pairs.groupBy(*[c for c in ("task", a, b) if c in pairs.columns])
 
 
 def cosine_similarity(pairs: DataFrame, a: str = "item_a", b: str = "item_b",
                       x: str = "rating_a", y: str = "rating_b") -> DataFrame:
     """``(a, b, score, strength)``: cosine over co-raters only, 0 for a zero norm."""
-    sums = pairs.groupBy(a, b).agg(
+    sums = by_pair(pairs, a, b).agg(
         F.sum(F.col(x) * F.col(y)).alias("sxy"),
         F.sum(F.col(x) * F.col(x)).alias("sxx"),
         F.sum(F.col(y) * F.col(y)).alias("syy"),
@@ -103,7 +126,7 @@ def pearson_similarity(pairs: DataFrame, a: str = "item_a", b: str = "item_b",
     population covariance and variances, which Spark merges exactly across
     partial aggregates, and returns 0 instead of failing on a zero variance.
     """
-    stats = pairs.groupBy(a, b).agg(
+    stats = by_pair(pairs, a, b).agg(
         F.covar_pop(x, y).alias("cov"),
         F.var_pop(x).alias("vx"),
         F.var_pop(y).alias("vy"),
@@ -142,8 +165,7 @@ def strong_matches(scores: DataFrame, min_score: float, min_strength: int) -> Da
 
 def both_directions(sims: DataFrame) -> DataFrame:
     """``(movie_id, other_id, score, strength)`` with each pair listed from both ends."""
-    ab = sims.select(F.col("item_a").alias("movie_id"), F.col("item_b").alias("other_id"),
-                     "score", "strength")
-    ba = sims.select(F.col("item_b").alias("movie_id"), F.col("item_a").alias("other_id"),
-                     "score", "strength")
-    return ab.unionByName(ba)
+    ends = [F.struct(F.col(x).alias("movie_id"), F.col(y).alias("other_id"))
+            for x, y in (("item_a", "item_b"), ("item_b", "item_a"))]
+    # One pass: a union would compute the scores once for each end.
+    return sims.select(F.explode(F.array(*ends)).alias("ends"), "score", "strength").select("ends.*", "score", "strength")

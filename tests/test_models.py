@@ -69,6 +69,19 @@ def test_tasks_follow_the_number_of_co_ratings(spark):
     assert "user_id" in pairs.columns and pairs.rdd.getNumPartitions() == 40
 
 
+def test_co_ratings_of_an_item_pair_share_a_task(spark):
+    rows = [(u, m, float(1 + (u + m) % 5)) for u in range(60) for m in range(12) if (u * m) % 7 < 5]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    pairs = S.co_ratings(ratings, hot_user_rows=5, task_pairs=200)
+    places = (pairs.groupBy("item_a", "item_b", F.spark_partition_id().alias("place")).count()
+              .groupBy("item_a", "item_b").agg(F.count("place").alias("places"), F.sum("count").alias("n")).collect())
+    assert len(places) == 12 * 11 // 2 and {r["places"] for r in places} == {1}
+    of = {}
+    for u, m, _ in rows:
+        of.setdefault(m, set()).add(u)
+    assert all(r["n"] == len(of[r["item_a"]] & of[r["item_b"]]) for r in places)
+
+
 def test_target_path_equals_all_pairs(spark, data_dir):
     ratings = spark.read.parquet(f"{data_dir}/ratings.parquet")
     target = SM.most_rated_movie(ratings)
