@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.formatting import plain_decimal
 from marquee.operators.joins import bounded_broadcast
-from marquee.operators.similarity import co_ratings
+from marquee.operators.similarity import by_pair, co_ratings
 from marquee.operators.summaries import ordered_positions, top_k, total_by_key
 from marquee.plans.common import load, log, run_dir
 from marquee.sources.sinks import stored, write_lines, write_table
@@ -152,7 +152,7 @@ def products_bought_together(spark: SparkSession, data_dir: str, min_customers:
     buyers = stored(baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
                     .where(F.col("buyers") >= min_customers), "buyers")
     often = baskets.join(bounded_broadcast(buyers), "product_id").withColumn("bought", F.lit(1))
-    pairs = (co_ratings(often, "customer_id", "product_id", "bought").groupBy("item_a", "item_b")
+    pairs = (by_pair(co_ratings(often, "customer_id", "product_id", "bought"))
              .agg(F.count(F.lit(1)).alias("customers")).where(F.col("customers") >= min_customers))
     both = pairs.select(F.explode(F.array(
         F.struct(F.col("item_a").alias("product_id"), F.col("item_b").alias("other_id")),

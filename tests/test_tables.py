@@ -126,3 +126,9 @@ def test_customer_spend_reports_null_amounts(spark, data_dir, duck, tmp_path):
     U.customer_spend(spark, data_dir, out_dir=str(tmp_path / "run"))
     reported = spark.read.parquet(str(tmp_path / "run" / "report")).first()["null_amounts"]
     assert reported == duck.sql("SELECT count(*) FROM purchases WHERE amount IS NULL").fetchall()[0][0]
+
+
+def test_product_pairs_are_counted_where_they_are_made(spark, small_dir):
+    plan = U.products_bought_together(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "direct_shuffle_partition_id(task" in plan
+    assert "hashpartitioning(item_a" not in plan
