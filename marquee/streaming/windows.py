@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.operators.summaries import top_k_per_group
+from marquee.session import checkpoint_root
 from marquee.streaming.sinks import BatchLog, run_stream
 
 US = 1_000_000
@@ -35,37 +36,46 @@ def pane_start(ts: Column, pane_seconds: int) -> Column:
 def windows_from_panes(panes: DataFrame, key: str, window_seconds: int, slide_seconds: int,
                        end_after: int | None, end_upto: int | None,
                        order: Sequence[Column] | None = None, k: int | None = None,
-                       block_seconds: int | None = None) -> DataFrame:
+                       block_seconds: int | None = None, task_panes: int = 5_000) -> DataFrame:
     """``(window_start, window_end, [rank,] key, n)`` for windows ending in ``(end_after, end_upto]``.
 
     ``panes`` holds ``(pane_start long micros, key, c)``. Window starts are
     cut into blocks (an hour, or one window if longer, by default) and each
-    pane is routed to the one or two blocks whose windows it feeds. One
-    shuffle on ``(block, key)`` lets every task spread its panes over their
-    windows and sum them locally: all contributions to a ``(window, key)``
-    share its block and key, and one key has at most one pane per slide in a
-    block, so no task holds more than ``block / slide`` panes of one key even
-    when a burst puts most rows in one hour. With ``k``, each task keeps its
+    pane is routed to the one or two blocks whose windows it feeds. A key's count
+    changes only where a pane enters or leaves the window, so it is summed there and then
+    repeated for the windows up to the next change. The keys of a block are split
+    over as many tasks as its panes need, about ``task_panes`` for each, so a burst that
+    puts most rows in one hour is shared. With ``k``, each task keeps its
     k best keys per window before the rows are shuffled by window for the
-    final ranking.
+    final ranking; few tasks for a block thus mean few rows to rank.
     """
     width, step = window_seconds * US, slide_seconds * US
     block = (block_seconds or max(3600, window_seconds) // slide_seconds * slide_seconds) * US
     if block % step or block < width:
         raise ValueError("a block must be a multiple of the slide and at least one window long")
     parts = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(panes.sparkSession)
     first = F.col("pane_start") - F.lit(width - step)
-    routed = (panes.select(key, "c", "pane_start", F.explode(F.sequence(
-        F.floor(first / F.lit(block)), F.floor(F.col("pane_start") / F.lit(block)))).alias("block"))
-        .repartition(parts, "block", key))
+    routed = (panes.checkpoint(eager=True).select(key, "c", "pane_start", F.explode(F.sequence(
+        F.floor(first / F.lit(block)), F.floor(F.col("pane_start") / F.lit(block)))).alias("block")))
+    most = routed.groupBy("block").count().agg(F.max("count")).first()[0] or 0
+    shares = F.pmod(F.xxhash64(key), F.lit(1 + most // task_panes))
     low = F.greatest(first, F.col("block") * F.lit(block))
     high = F.least(F.col("pane_start"), (F.col("block") + 1) * F.lit(block) - F.lit(step))
-    spread = routed.select("block", key, "c", F.explode(F.sequence(low, high, F.lit(step))).alias("ws"))
+    changes = F.array(F.struct(low.alias("ws"), F.col("c").alias("change")),
+                      F.struct((high + F.lit(step)).alias("ws"), (-F.col("c")).alias("change")))
+    by_key = Window.partitionBy("block", "share", key).orderBy("ws")
+    levels = (routed.withColumn("share", shares).repartition(parts, "block", "share")
+              .select("block", "share", key, F.inline(changes))
+              .groupBy("block", "share", key, "ws").agg(F.sum("change").alias("change"))
+              .select("block", key, "ws", F.sum("change").over(by_key).cast("bigint").alias("n"),
+                      F.lead("ws").over(by_key).alias("next")).where(F.col("n") > 0))
+    counts = levels.select("block", key, "n", F.explode(
+        F.sequence("ws", F.col("next") - F.lit(step), F.lit(step))).alias("ws"))
     if end_after is not None:
-        spread = spread.where(F.col("ws") + F.lit(width) > F.lit(end_after))
+        counts = counts.where(F.col("ws") + F.lit(width) > F.lit(end_after))
     if end_upto is not None:
-        spread = spread.where(F.col("ws") + F.lit(width) <= F.lit(end_upto))
-    counts = spread.groupBy("block", "ws", key).agg(F.sum("c").cast("bigint").alias("n"))
+        counts = counts.where(F.col("ws") + F.lit(width) <= F.lit(end_upto))
     cols = [F.timestamp_micros("ws").alias("window_start"),
             F.timestamp_micros(F.col("ws") + F.lit(width)).alias("window_end")]
     if k:

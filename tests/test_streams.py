@@ -7,6 +7,7 @@ import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.plans import streams as ST
 from tests.compare import assert_same_rows
@@ -79,6 +80,23 @@ def duck_for_split(folder: str):
     return con
 
 
+def test_a_small_block_of_windows_is_counted_in_one_task(spark):
+    from marquee.streaming.windows import US, windows_from_panes
+
+    rows = [(t, f"#{tag}", 1 + (t + tag) % 3) for t in range(3600, 3640) for tag in range(30) if (t * tag) % 4 < 3]
+    panes = spark.createDataFrame([(t * US, tag, c) for t, tag, c in rows], "pane_start long, tag string, c long")
+    expected = {}
+    for t, tag, c in rows:
+        for start in range(t - 4, t + 1):
+            expected[start, tag] = expected.get((start, tag), 0) + c
+    for task_panes in (5000, 100):
+        found = windows_from_panes(panes, "tag", 5, 1, None, None, task_panes=task_panes).select(
+            F.unix_seconds("window_start").alias("start"), "tag", "n", F.spark_partition_id().alias("task")).collect()
+        assert {(r["start"], r["tag"]): r["n"] for r in found} == expected and len(found) == len(expected)
+        tasks = {r["task"] for r in found if r["start"] >= 3600}
+        assert len(tasks) == 1 if task_panes == 5000 else len(tasks) > 1
+
+
 def test_sliding_counts_fixture(spark):
     from pyspark.sql import functions as F
 
