@@ -128,7 +128,13 @@ def test_customer_spend_reports_null_amounts(spark, data_dir, duck, tmp_path):
     assert reported == duck.sql("SELECT count(*) FROM purchases WHERE amount IS NULL").fetchall()[0][0]
 
 
-def test_product_pairs_are_counted_where_they_are_made(spark, small_dir):
-    plan = U.products_bought_together(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
-    assert "direct_shuffle_partition_id(task" in plan
-    assert "hashpartitioning(item_a" not in plan
+def test_product_pairs_are_counted_where_they_are_made(spark, tmp_path):
+    # Made-up purchases: product p is bought by the customers that p + 2 does not divide.
+    rows = [(c, p) for c in range(40) for p in range(6) if c % (p + 2)]
+    (spark.createDataFrame(rows, "customer_id long, product_id long").selectExpr("*", "cast(1 AS decimal(18, 2)) AS amount")
+     .write.parquet(str(tmp_path / "purchases.parquet")))
+    found = U.products_bought_together(spark, str(tmp_path))
+    assert {(r["product_id"], r["other_id"]): r["customers"] for r in found.collect()} == {
+        (p, o): sum(1 for c in range(40) if c % (p + 2) and c % (o + 2)) for p in range(6) for o in range(6) if p != o}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "direct_shuffle_partition_id(task" in plan and "hashpartitioning(item_a" not in plan
